@@ -24,6 +24,7 @@ from supportlens.functions.ratios import is_true
 from supportlens.operators.periods import date_lit, month_start
 from supportlens.operators.threads import with_thread_gaps, with_thread_history
 from supportlens.plans.common import current_contacts
+from supportlens.workspace import checkpoint_root
 
 CATEGORIES = ("interaction_channel", "classification_product", "agent_company", "merchant_country", "mcc_group")
 
@@ -45,6 +46,7 @@ def recontact_risk_model(
 ) -> DataFrame:
     """Score each resolving contact of ``month`` with its risk of a recontact
     within ``window_days``, trained on resolving contacts of earlier months."""
+    checkpoint_root(spark)
     start = month_start(month)
     cols = [*CATEGORIES, "merchant_code", "is_resolving_interaction", "interaction_handling_time",
             "interaction_response_time"]
@@ -93,6 +95,7 @@ def recontact_risk_model(
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(score)
+    inputs_only = ["interaction_id", "label", *inputs]
+    model = pipeline.fit(train.select(*inputs_only).checkpoint())
+    scored = model.transform(score.select("interaction_id", *inputs).checkpoint())
     return scored.select("interaction_id", vector_to_array("probability")[1].alias("risk")).orderBy("interaction_id")

@@ -15,16 +15,18 @@ from supportlens.config import RECONTACT_WINDOW_DAYS, RESPONSE_TARGET_SECONDS
 from supportlens.operators.periods import with_periods
 from supportlens.operators.recontact import resolving_anchors
 from supportlens.operators.threads import with_next_contact
-from supportlens.sources.tables import table_path
 from supportlens.streaming.current_table import read_current_table, start_current_table
 from supportlens.streaming.daily_counts import read_daily_counts, start_daily_counts
 from supportlens.workspace import run_folder
 
+# Contact files in the tables folder that the streams read.
+SOURCE_FILES = "interactions*.parquet"
+
 
 def _run_current_table(spark: SparkSession, tables_dir: str, work_dir: str | None, job: str) -> str:
     work = work_dir or run_folder(spark, job)
     table = f"{work}/current"
-    query = start_current_table(spark, table_path(tables_dir, "interactions"), table, f"{work}/stream")
+    query = start_current_table(spark, tables_dir, table, f"{work}/stream", file_glob=SOURCE_FILES)
     query.awaitTermination()
     return table
 
@@ -90,7 +92,7 @@ def stream_daily_channel_counts(
     arrived after the grace period."""
     work = work_dir or run_folder(spark, "stream_daily_channel_counts")
     query = start_daily_counts(
-        spark, table_path(tables_dir, "interactions"), f"{work}/out", f"{work}/stream", grace_hours
+        spark, tables_dir, f"{work}/out", f"{work}/stream", file_glob=SOURCE_FILES, grace_hours=grace_hours
     )
     query.awaitTermination()
     return read_daily_counts(spark, f"{work}/out").orderBy("day", "interaction_channel")

@@ -20,12 +20,20 @@ from supportlens.sources.schemas import INTERACTIONS
 BUCKET = "_bucket"
 
 
-def contact_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Contact rows arriving as Parquet files under ``source``, declared schema."""
+def contact_stream(
+    spark: SparkSession,
+    source_dir: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Contact rows arriving as Parquet files in ``source_dir`` (optionally only
+    files whose name matches ``file_glob``), read with the declared schema."""
     reader = spark.readStream.schema(INTERACTIONS)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(source_dir)
 
 
 def bucket_of(col: str, buckets: int):
@@ -53,9 +61,10 @@ def merge_batch(batch: DataFrame, table_dir: str, staging_dir: str, buckets: int
 
 def start_current_table(
     spark: SparkSession,
-    source: str,
+    source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
+    file_glob: str | None = None,
     buckets: int = 64,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -67,7 +76,7 @@ def start_current_table(
         merge_batch(batch, table_dir, staging, buckets)
 
     writer = (
-        contact_stream(spark, source, max_files_per_trigger)
+        contact_stream(spark, source_dir, file_glob, max_files_per_trigger)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{checkpoint_dir}/progress")
     )

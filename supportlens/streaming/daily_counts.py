@@ -55,9 +55,10 @@ def daily_counts(arrived: DataFrame) -> DataFrame:
 
 def start_daily_counts(
     spark: SparkSession,
-    source: str,
+    source_dir: str,
     out_dir: str,
     checkpoint_dir: str,
+    file_glob: str | None = None,
     grace_hours: int = 48,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -85,7 +86,7 @@ def start_daily_counts(
             write_table(daily_counts(stored), daily_dir, ["day"])
 
     writer = (
-        contact_stream(spark, source, max_files_per_trigger)
+        contact_stream(spark, source_dir, file_glob, max_files_per_trigger)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{checkpoint_dir}/progress")
     )
