@@ -18,11 +18,12 @@ from supportlens.sources.tables import read_table
 ID = "interaction_id"
 ORIGINAL = "original_interaction_id"
 
-# Validation rules of contact rows, in the order they are checked.
-INTERACTION_RULES = (
-    ("negative_handling_time", F.col("interaction_handling_time") < 0),
-    ("negative_response_time", F.col("interaction_response_time") < 0),
-)
+def interaction_rules() -> tuple:
+    """Validation rules of contact rows, in the order they are checked."""
+    return (
+        ("negative_handling_time", F.col("interaction_handling_time") < 0),
+        ("negative_response_time", F.col("interaction_response_time") < 0),
+    )
 
 
 def first_failing_rule(rules) -> Column:
@@ -43,7 +44,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def split_interactions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows, rejected distinct rows with ``reject_reason``)."""
-    tagged = raw.withColumn("reject_reason", first_failing_rule(INTERACTION_RULES))
+    tagged = raw.withColumn("reject_reason", first_failing_rule(interaction_rules()))
     valid = tagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = tagged.where(F.col("reject_reason").isNotNull()).distinct()
     return valid, rejected
@@ -65,12 +66,13 @@ def ingest_interactions(spark: SparkSession, tables_dir: str, output_dir: str) -
     return paths
 
 
-# Validation rules of survey responses, in the order they are checked; the
-# unknown-contact rule is applied by a join.
-RESPONSE_RULES = (
-    ("csat_out_of_range", ~F.col("csat_score").between(1, 5)),
-    ("nps_out_of_range", ~F.col("nps_score").between(0, 10)),
-)
+def response_rules() -> tuple:
+    """Validation rules of survey responses, in the order they are checked; the
+    unknown-contact rule is applied by a join."""
+    return (
+        ("csat_out_of_range", ~F.col("csat_score").between(1, 5)),
+        ("nps_out_of_range", ~F.col("nps_score").between(0, 10)),
+    )
 
 
 def ingest_csat_responses(spark: SparkSession, tables_dir: str, output_dir: str) -> dict[str, str]:
@@ -78,7 +80,7 @@ def ingest_csat_responses(spark: SparkSession, tables_dir: str, output_dir: str)
     unknown contacts, and write the clean table."""
     responses = read_table(spark, tables_dir, "csat_responses")
     ids = read_table(spark, tables_dir, "interactions", [ID]).distinct().withColumn("_known", F.lit(True))
-    rules = (*RESPONSE_RULES, ("unknown_interaction", F.col("_known").isNull()))
+    rules = (*response_rules(), ("unknown_interaction", F.col("_known").isNull()))
     tagged = responses.join(ids, ID, "left").withColumn("reject_reason", first_failing_rule(rules)).drop("_known")
     paths = {"clean": f"{output_dir}/csat_responses_clean", "rejects": f"{output_dir}/csat_responses_rejects"}
     write_table(tagged.where(F.col("reject_reason").isNotNull()), paths["rejects"])
