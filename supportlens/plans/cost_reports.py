@@ -179,7 +179,7 @@ def agent_daily_workload(
         F.coalesce(F.sum(h / F.lit(3600.0) / concurrency_of(F.col(CHANNEL), CHANNEL_CONCURRENCY)), F.lit(0.0)).alias(
             "eff_hours"
         ),
-    ).orderBy("agent_id", "day")
+    )
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:

@@ -192,7 +192,7 @@ def merchant_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         MERCHANT, "contacts", "first_day", "last_day", "main_country", "main_mcc",
         F.coalesce("main_country_seen", F.lit(0)).cast("long").alias("countries_seen"),
         F.coalesce("main_mcc_seen", F.lit(0)).cast("long").alias("mcc_seen"),
-    ).orderBy(MERCHANT)
+    )
 
 
 def merchant_mcc_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +204,7 @@ def merchant_mcc_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = value_runs(contacts, MERCHANT, "created_at", "interaction_id", "mcc_group")
     return runs.select(
         MERCHANT, "mcc_group", "valid_from", "valid_to", F.col("events").alias("contacts")
-    ).orderBy(MERCHANT, "valid_from")
+    )
 
 
 def merchant_contact_sessions(spark: SparkSession, tables_dir: str, max_gap_hours: float = 72.0) -> DataFrame:
@@ -214,7 +214,7 @@ def merchant_contact_sessions(spark: SparkSession, tables_dir: str, max_gap_hour
     return out.select(
         MERCHANT, "session_start", "session_end", F.col("events").alias("contacts"),
         F.col("distinct_values").alias("products"),
-    ).orderBy(MERCHANT, "session_start")
+    )
 
 
 def approx_distinct_merchants(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -28,7 +28,7 @@ def interaction_rejects(spark: SparkSession, tables_dir: str, output_dir: str |
     paths = ingest.ingest_interactions(spark, tables_dir, out)
     return spark.read.parquet(paths["rejects"]).select(
         "interaction_id", "loaded_at", "reject_reason"
-    ).orderBy("interaction_id", "loaded_at")
+    )
 
 
 def ingest_csat_responses(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def ingest_csat_responses(spark: SparkSession, tables_dir: str, output_dir: str
     out = output_dir or run_folder(spark, "ingest_csat_responses")
     paths = ingest.ingest_csat_responses(spark, tables_dir, out)
     cols = ["response_id", "interaction_id", "submitted_at", "csat_score", "nps_score", "locale", "comment"]
-    return spark.read.parquet(paths["clean"]).select(*cols).orderBy("response_id")
+    return spark.read.parquet(paths["clean"]).select(*cols)
 
 
 def ingest_followup_links(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,4 +45,4 @@ def ingest_followup_links(spark: SparkSession, tables_dir: str, output_dir: str
     paths = ingest.ingest_followup_links(spark, tables_dir, out)
     return spark.read.parquet(paths["clean"]).select(
         "interaction_id", "original_interaction_id", "linked_at", F.col("link_source")
-    ).orderBy("interaction_id", "original_interaction_id")
+    )

@@ -80,22 +80,26 @@ def recontact_risk_model(
         "interaction_id",
         F.coalesce(F.col("days_to_next") <= F.lit(window_days), F.lit(False)).cast("double").alias("label"),
     )
-    train = features.where(F.col("created_day") < date_lit(start)).join(labels, "interaction_id")
-    score = features.where(F.col("created_day") >= date_lit(start))
-    prior = train.agg(F.avg("label")).first()[0] or 0.0
-    for col in CATEGORIES:
-        train = _encoded(train, train, col, prior)
-        score = _encoded(train.select(col, "label"), score, col, prior)
+    is_train = F.col("created_day") < date_lit(start)
     inputs = ["f_prior", "f_recent", "f_gap", "f_m_prior", "f_m_gap", "f_handling", "f_response", "f_no_merchant",
               "f_dom", *[f"te_{c}" for c in CATEGORIES]]
+    base = features.select("interaction_id", "created_day", *CATEGORIES, *[c for c in inputs if c.startswith("f_")])
+    # Scored rows never see a label: it is attached to training rows only.
+    table = base.join(labels, "interaction_id", "left").withColumn(
+        "label", F.when(is_train, F.col("label"))
+    ).checkpoint()
+    train = table.where(is_train)
+    prior = train.agg(F.avg("label")).first()[0] or 0.0
+    for col in CATEGORIES:
+        table = _encoded(train, table, col, prior)
+    table = table.select("interaction_id", "label", is_train.alias("_train"), *inputs).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
         ]
     )
-    inputs_only = ["interaction_id", "label", *inputs]
-    model = pipeline.fit(train.select(*inputs_only).checkpoint())
-    scored = model.transform(score.select("interaction_id", *inputs).checkpoint())
-    return scored.select("interaction_id", vector_to_array("probability")[1].alias("risk")).orderBy("interaction_id")
+    model = pipeline.fit(table.where("_train"))
+    scored = model.transform(table.where(~F.col("_train")))
+    return scored.select("interaction_id", vector_to_array("probability")[1].alias("risk"))

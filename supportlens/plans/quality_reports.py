@@ -271,7 +271,7 @@ def interaction_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_first.loaded_at").alias("first_loaded_at"),
         F.col("_last.loaded_at").alias("last_loaded_at"),
         changed.alias("changed_fields"),
-    ).orderBy("interaction_id")
+    )
 
 
 def handling_time_outliers(spark: SparkSession, tables_dir: str, min_seconds: float = 86_400.0) -> DataFrame:
@@ -280,7 +280,7 @@ def handling_time_outliers(spark: SparkSession, tables_dir: str, min_seconds: fl
     h = F.col("interaction_handling_time")
     return contacts.where(h > F.lit(min_seconds)).select(
         "interaction_id", "month", CHANNEL, h.alias("handling_time"), (h / F.lit(86_400.0)).alias("handling_days")
-    ).orderBy("interaction_id")
+    )
 
 
 def agent_roster_check(spark: SparkSession, tables_dir: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
@@ -310,6 +310,4 @@ def agent_roster_check(spark: SparkSession, tables_dir: str, max_broadcast_rows:
             F.lit("inactive_agent"),
         )
     )
-    return joined.select("interaction_id", "agent_id", issue.alias("issue")).where(F.col("issue").isNotNull()).orderBy(
-        "interaction_id"
-    )
+    return joined.select("interaction_id", "agent_id", issue.alias("issue")).where(F.col("issue").isNotNull())

@@ -24,4 +24,4 @@ def contact_sequence(spark: SparkSession, tables_dir: str, output_dir: str | Non
     out = output_dir or run_folder(spark, "contact_sequence")
     seq = sequenced_contacts(spark, tables_dir, None).select(*SEQUENCE_COLUMNS)
     write_table(seq, out, ["month"])
-    return spark.read.parquet(out).select(*SEQUENCE_COLUMNS).orderBy("interaction_id")
+    return spark.read.parquet(out).select(*SEQUENCE_COLUMNS)

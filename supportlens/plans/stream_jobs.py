@@ -34,7 +34,7 @@ def _run_current_table(spark: SparkSession, tables_dir: str, work_dir: str | Non
 def stream_interactions_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Upsert streamed contact rows by id into the current table (latest load wins)."""
     table = _run_current_table(spark, tables_dir, work_dir, "stream_interactions_upsert")
-    return read_current_table(spark, table).orderBy("interaction_id")
+    return read_current_table(spark, table)
 
 
 def stream_sla_breaches(
@@ -53,7 +53,7 @@ def stream_sla_breaches(
     rt = F.col("interaction_response_time")
     return current.where(rt > F.lit(target_seconds)).select(
         "interaction_id", "interaction_channel", "created_at", rt.alias("response_time")
-    ).orderBy("interaction_id")
+    )
 
 
 def stream_recontact_alerts(
@@ -79,7 +79,7 @@ def stream_recontact_alerts(
         F.col("created_day").alias("anchor_day"),
         "next_interaction_id",
         "days_to_next",
-    ).orderBy("interaction_id")
+    )
 
 
 def stream_daily_channel_counts(

@@ -8,9 +8,12 @@ Parquet scan.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supportlens.operators.current import latest_version
 from supportlens.operators.periods import with_periods
@@ -55,10 +58,30 @@ def read_table(
     return df.select(*wanted)
 
 
+# Optional materialised table of current contact versions, partitioned by month.
+CURRENT_TABLE = "interactions_current"
+
+
+def current_table_path(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{CURRENT_TABLE}"
+
+
+def _read_materialised(spark: SparkSession, tables_dir: str) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(current_table_path(tables_dir))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+    check_schema(df, "interactions")
+    return df
+
+
 def read_current_interactions(
     spark: SparkSession,
     tables_dir: str,
     columns: Iterable[str] | None = None,
+    months: tuple[datetime.date, datetime.date] | None = None,
 ) -> DataFrame:
     """Current version of every contact, with ``created_day`` and ``month``.
 
@@ -66,6 +89,11 @@ def read_current_interactions(
     deliveries collapse into one. ``columns`` limits the stored columns carried
     along (the key and ``created_at`` are always kept), so the scan reads only
     what the report needs.
+
+    When ``tables_dir`` holds a materialised current table (see
+    ``materialise_current_table``), it is read instead of de-duplicating the raw
+    deliveries, and ``months`` (first and last month wanted, inclusive) prunes
+    its month partitions. Callers still apply their exact day filter.
     """
     if columns is None:
         cols = DECLARED["interactions"].fieldNames()
@@ -73,5 +101,35 @@ def read_current_interactions(
         cols = ["interaction_id", "created_at", "loaded_at"] + [
             c for c in columns if c not in ("interaction_id", "created_at", "loaded_at")
         ]
+    stored = _read_materialised(spark, tables_dir)
+    if stored is not None:
+        if months is not None:
+            first, last = months
+            stored = stored.where(
+                (F.col("month") >= F.lit(first.isoformat()).cast("date"))
+                & (F.col("month") <= F.lit(last.isoformat()).cast("date"))
+            )
+        return stored.select(*cols, F.col("created_day").cast("date"), F.col("month").cast("date"))
     raw = read_table(spark, tables_dir, "interactions", cols)
     return with_periods(latest_version(raw))
+
+
+def materialise_current_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> str:
+    """Write the current version of every contact, partitioned by month.
+
+    Reports reading ``tables_dir`` then prune to the months they need and skip
+    the de-duplication shuffle. Rerun it (or keep it fresh with the streaming
+    upsert) whenever new deliveries land. The whole table is replaced, since a
+    corrected version can move a contact to another month. Returns the path
+    written.
+    """
+    path = output_dir or current_table_path(tables_dir)
+    raw = read_table(spark, tables_dir, "interactions")
+    (
+        with_periods(latest_version(raw))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("month")
+        .parquet(path)
+    )
+    return path

@@ -95,3 +95,27 @@ def test_forecast_matches_least_squares(spark, sf001):
         if len(x) >= 2 and np.ptp(x) > 0:
             slope, intercept = np.polyfit(x, y, 1)
             assert fc[key]["forecast_contacts"] == pytest.approx(max(intercept, 0.0), rel=1e-6, abs=1e-6)
+
+
+def test_materialised_current_table_gives_same_reports(spark, sf001, tmp_path):
+    import shutil
+
+    from supportlens.plans import quality_reports, recontact_reports
+    from supportlens.sources.tables import materialise_current_table
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("interactions", "agents", "csat_responses", "followup_links"):
+        shutil.copy(f"{sf001}/{name}.parquet", folder / f"{name}.parquet")
+    reports = (
+        recontact_reports.channel_performance_by_country,
+        recontact_reports.recontact_with_lookahead,
+        cost_reports.channel_cost_allocation,
+        quality_reports.monthly_data_checks,
+    )
+    before = [sorted(str(tuple(r)) for r in f(spark, str(folder)).collect()) for f in reports]
+    materialise_current_table(spark, str(folder))
+    after = [sorted(str(tuple(r)) for r in f(spark, str(folder)).collect()) for f in reports]
+    assert before == after
+    plan = recontact_reports.channel_performance_by_country(spark, str(folder))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "SortAggregate" not in plan
