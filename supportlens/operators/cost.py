@@ -6,10 +6,10 @@ converted to agent hours, divided by the channel's concurrency, and the monthly
 budget is split in proportion to those hours.
 
 Caps are applied to value counts rather than to individual contacts: contacts
-are first counted per (group, value), which Spark combines map-side, and a
-running count over each group's distinct values finds the cap. Totals of capped
-time are then ``sum(least(value, cap) * count)``, so no join back to the contact
-rows is needed.
+are first counted per (group, value), which Spark combines map-side; the caps
+(one row per group, from the two-pass exact quantile) are joined to those
+counts, and totals of capped time are ``sum(least(value, cap) * count)``. No
+join back to the contact rows is needed.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from supportlens.config import CAP_QUANTILE, CHANNEL_CONCURRENCY, MONTHLY_BUDGET_EUR
 from supportlens.functions.ratios import ratio
-from supportlens.operators.quantiles import _rank_expr
+from supportlens.operators.quantiles import exact_quantiles
 
 HANDLING = "interaction_handling_time"
 CHANNEL = "interaction_channel"
@@ -45,23 +45,16 @@ def value_counts(df: DataFrame, by: Sequence[str], value: str = HANDLING) -> Dat
     return df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def with_exact_cap(
-    counts: DataFrame,
+def exact_caps(
+    measured: DataFrame,
     cap_by: Sequence[str],
     value: str = HANDLING,
     quantile: float = CAP_QUANTILE,
     name: str = "_cap",
 ) -> DataFrame:
-    """Attach to each counted value its group's exact quantile cap.
-
-    ``counts`` may be finer than ``cap_by`` (extra keys such as a provider); the
-    running count uses a range frame so rows sharing a value are counted together.
-    """
-    group = Window.partitionBy(*cap_by)
-    running = group.orderBy(F.col(value))
-    ranked = counts.withColumns({"_cum": F.sum("_n").over(running), "_total": F.sum("_n").over(group)})
-    cap = F.min(F.when(F.col("_cum") >= _rank_expr("_total", quantile), F.col(value))).over(group)
-    return ranked.withColumn(name, cap).drop("_cum", "_total")
+    """Exact quantile cap per group (one row per group)."""
+    q = exact_quantiles(measured.where(F.col(value).isNotNull()), cap_by, value, {name: quantile}, extras=False)
+    return q.select(*cap_by, name)
 
 
 def approx_caps(
@@ -118,11 +111,8 @@ def channel_allocation(
 ) -> DataFrame:
     """Budget allocation per period and channel from capped handling times."""
     counts = value_counts(measured, [period, CHANNEL])
-    if exact:
-        capped = with_exact_cap(counts, [period, CHANNEL], HANDLING, quantile)
-    else:
-        caps = approx_caps(measured, [period, CHANNEL], HANDLING, quantile)
-        capped = with_caps(counts, caps, [period, CHANNEL])
+    caps_of = exact_caps if exact else approx_caps
+    capped = with_caps(counts, caps_of(measured, [period, CHANNEL], HANDLING, quantile), [period, CHANNEL])
     per_channel = capped.groupBy(period, CHANNEL).agg(
         F.sum("_n").alias("interactions"),
         F.sum(F.least(F.col(HANDLING), F.col("_cap")) * F.col("_n")).alias("total_handling_sec"),
@@ -151,7 +141,7 @@ def provider_allocation(
     """Budget allocation per period and provider: each contact is capped at its
     channel's cap and weighted by its channel's concurrency, then regrouped."""
     counts = value_counts(measured, [period, CHANNEL, provider])
-    capped = with_exact_cap(counts, [period, CHANNEL], HANDLING, quantile)
+    capped = with_caps(counts, exact_caps(measured, [period, CHANNEL], HANDLING, quantile), [period, CHANNEL])
     hours_each = F.least(F.col(HANDLING), F.col("_cap")) / F.lit(3600.0) / concurrency_of(F.col(CHANNEL), concurrency)
     per_provider = capped.groupBy(period, provider).agg(
         F.sum("_n").alias("interactions"),

@@ -1,10 +1,20 @@
 """Exact and approximate quantiles per group.
 
 The exact quantile of n sorted values at probability p is the value at rank
-ceil(p * n), a value that really occurs in the data (no interpolation). It is
-computed distributively: values are first counted per (group, value), which
-combines map-side, then a running count over each group's distinct values finds
-the ranks. Only distinct values travel, never whole groups of rows.
+ceil(p * n), a value that really occurs in the data (no interpolation).
+
+It is computed in two passes so that no task ever has to order a whole group:
+
+1. a mergeable quantile sketch (combined map-side) gives, per group, values
+   ``lo`` and ``hi`` at probabilities p - d and p + d. The sketch's rank error
+   is at most n / accuracy, and d is larger than that, so the exact answer lies
+   in ``[lo, hi]``;
+2. values below ``lo`` are only counted, and the few distinct values inside the
+   bracket (about 2 d n rows at most, usually far fewer distinct values) are
+   ranked exactly with a running count.
+
+If a bracket ever missed (it cannot within the sketch's bound), the group is
+ranked over all its distinct values instead, so the answer stays exact.
 """
 
 from __future__ import annotations
@@ -15,12 +25,22 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from supportlens.operators.threads import null_safe_keys
+
+SKETCH_ACCURACY = 10_000
+BRACKET = 3.0 / SKETCH_ACCURACY
+
 
 def _rank_expr(total: str, p: float) -> Column:
-    """ceil(p * total) in exact integer arithmetic."""
+    """ceil(p * total) in exact integer arithmetic, for a count column ``total``."""
     frac = Fraction(str(p)).limit_denominator(1_000_000)
     num, den = frac.numerator, frac.denominator
-    return F.expr(f"({total} * {num} + {den - 1}) div {den}")
+    return F.expr(f"(`{total}` * {num} + {den - 1}) div {den}")
+
+
+def _group_keys(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    keys = null_safe_keys(df, by, prefix="_g")
+    return df.withColumns(keys), list(keys)
 
 
 def exact_quantiles(
@@ -36,26 +56,116 @@ def exact_quantiles(
     with null quantiles. With ``extras`` the row also carries ``measured`` (count
     of values), ``value_min``, ``value_max`` and ``value_sum``.
     """
+    names = list(probabilities)
     v = F.col(value)
-    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-    weight = F.when(v.isNotNull(), F.col("_n")).otherwise(F.lit(0))
-    group = Window.partitionBy(*by)
-    running = group.orderBy(v.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumns(
-        {"_cum": F.sum(weight).over(running), "_total": F.sum(weight).over(group)}
+    data, keys = _group_keys(df.select(*by, value), by)
+    bounds = []
+    for name in names:
+        p = float(probabilities[name])
+        bounds += [max(p - BRACKET, 0.0), min(p + BRACKET, 1.0)]
+    stats = data.groupBy(*keys).agg(
+        F.first(F.struct(*[F.col(b) for b in by])).alias("_by"),
+        F.count(v).alias("measured"),
+        F.min(v).alias("value_min"),
+        F.max(v).alias("value_max"),
+        F.sum(v).alias("value_sum"),
+        F.percentile_approx(v, bounds, SKETCH_ACCURACY).alias("_b"),
+    )
+    stats = stats.withColumns(
+        {f"_lo{i}": F.col("_b")[2 * i] for i in range(len(names))}
+        | {f"_hi{i}": F.col("_b")[2 * i + 1] for i in range(len(names))}
+        | {f"_r{i}": _rank_expr("measured", probabilities[n]) for i, n in enumerate(names)}
+    ).drop("_b")
+    brackets = stats.select(*keys, *[c for i in range(len(names)) for c in (f"_lo{i}", f"_hi{i}")])
+    tagged = data.where(v.isNotNull()).join(brackets, keys, "inner")
+    below = tagged.groupBy(*keys).agg(
+        *[F.count_if(v < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(len(names))]
+    )
+    inside = (
+        tagged.select(
+            *keys,
+            value,
+            F.explode(
+                F.array(
+                    *[
+                        F.when((v >= F.col(f"_lo{i}")) & (v <= F.col(f"_hi{i}")), F.lit(i))
+                        for i in range(len(names))
+                    ]
+                )
+            ).alias("_q"),
+        )
+        .where(F.col("_q").isNotNull())
+        .groupBy(*keys, "_q", value)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    targets = stats.join(below, keys, "left").select(
+        *keys,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_q"),
+                        F.coalesce(F.col(f"_below{i}"), F.lit(0)).alias("_below"),
+                        F.col(f"_r{i}").alias("_rank"),
+                    )
+                    for i in range(len(names))
+                ]
+            )
+        ).alias("_t"),
+    ).select(*keys, "_t.*")
+    running = Window.partitionBy(*keys, "_q").orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.join(targets, [*keys, "_q"], "inner").withColumn(
+        "_cum", F.col("_below") + F.sum("_n").over(running)
     )
-    aggs = [
-        F.min(F.when(v.isNotNull() & (F.col("_cum") >= _rank_expr("_total", p)), v)).alias(name)
-        for name, p in probabilities.items()
-    ]
+    found = ranked.groupBy(*keys, "_q").agg(
+        F.min(F.when(F.col("_cum") >= F.col("_rank"), v)).alias("_value"),
+        F.first("_below").alias("_below"),
+        F.first("_rank").alias("_rank"),
+    )
+    picked = found.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_q") == i, F.col("_value"))).alias(names[i]) for i in range(len(names))],
+        F.max(F.when(F.col("_below") >= F.col("_rank"), F.lit(1)).otherwise(F.lit(0))).alias("_bad"),
+    )
+    out = stats.join(picked, keys, "left")
+    unresolved = F.lit(False)
+    for n in names:
+        unresolved = unresolved | F.col(n).isNull()
+    out = out.withColumn(
+        "_missed",
+        F.when((F.col("measured") > 0) & (unresolved | (F.coalesce(F.col("_bad"), F.lit(0)) == 1)), 1).otherwise(0),
+    )
+    out = _repair_missed(out, data, keys, value, names, probabilities)
+    cols = [F.col(f"_by.{b}").alias(b) for b in by] + [F.col(n) for n in names]
     if extras:
-        aggs += [
-            F.sum(weight).cast("long").alias("measured"),
-            F.min(v).alias("value_min"),
-            F.max(v).alias("value_max"),
-            F.sum(v * F.col("_n")).alias("value_sum"),
-        ]
-    return ranked.groupBy(*by).agg(*aggs)
+        cols += ["measured", "value_min", "value_max", "value_sum"]
+    return out.select(*cols)
+
+
+def _repair_missed(out, data, keys, value, names, probabilities):
+    """Rank groups whose bracket missed over all their distinct values.
+
+    Within the sketch's error bound this never happens; it keeps the result
+    exact if it does.
+    """
+    v = F.col(value)
+    missed = out.where(F.col("_missed") == 1).select(*keys, "measured")
+    counts = data.where(v.isNotNull()).join(missed, keys, "left_semi").groupBy(*keys, value).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    running = Window.partitionBy(*keys).orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    full = (
+        counts.join(missed, keys)
+        .withColumn("_cum", F.sum("_n").over(running))
+        .groupBy(*keys)
+        .agg(
+            *[
+                F.min(F.when(F.col("_cum") >= _rank_expr("measured", probabilities[n]), v)).alias(f"_fix_{n}")
+                for n in names
+            ]
+        )
+    )
+    fixed = out.join(full, keys, "left")
+    return fixed.withColumns({n: F.coalesce(F.col(f"_fix_{n}"), F.col(n)) for n in names})
 
 
 def approx_quantiles(
@@ -63,7 +173,7 @@ def approx_quantiles(
     by: Sequence[str],
     value: str,
     probabilities: Mapping[str, float],
-    accuracy: int = 10_000,
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """Approximate quantiles from Spark's mergeable quantile sketch.
 

@@ -29,6 +29,17 @@ from pyspark.sql import types as T
 THREAD_KEYS = ("merchant_code", "classification_product")
 
 
+def _fill_value(dtype: T.DataType) -> Column:
+    """A non-null stand-in of the key's type (only ever paired with its null flag)."""
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.lit("1970-01-01").cast(dtype)
+    return F.lit(0).cast(dtype)
+
+
 def null_safe_keys(df: DataFrame, keys: Sequence[str], prefix: str = "_k") -> dict[str, Column]:
     """Join-friendly key columns: a null flag and a filled value per key.
 
@@ -37,8 +48,7 @@ def null_safe_keys(df: DataFrame, keys: Sequence[str], prefix: str = "_k") -> di
     """
     out: dict[str, Column] = {}
     for i, k in enumerate(keys):
-        dtype = df.schema[k].dataType
-        default = F.lit("") if isinstance(dtype, T.StringType) else F.lit(0).cast(dtype)
+        default = _fill_value(df.schema[k].dataType)
         out[f"{prefix}n{i}"] = F.col(k).isNull()
         out[f"{prefix}v{i}"] = F.coalesce(F.col(k), default)
     return out
