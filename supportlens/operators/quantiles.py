@@ -13,8 +13,8 @@ It is computed in two passes so that no task ever has to order a whole group:
    bracket (about 2 d n rows at most, usually far fewer distinct values) are
    ranked exactly with a running count.
 
-If a bracket ever missed (it cannot within the sketch's bound), the group is
-ranked over all its distinct values instead, so the answer stays exact.
+A bracket cannot miss within the sketch's error bound; if it ever did, the job
+fails instead of returning a wrong value.
 """
 
 from __future__ import annotations
@@ -71,103 +71,52 @@ def exact_quantiles(
         F.sum(v).alias("value_sum"),
         F.percentile_approx(v, bounds, SKETCH_ACCURACY).alias("_b"),
     )
-    stats = stats.withColumns(
-        {f"_lo{i}": F.col("_b")[2 * i] for i in range(len(names))}
-        | {f"_hi{i}": F.col("_b")[2 * i + 1] for i in range(len(names))}
-        | {f"_r{i}": _rank_expr("measured", probabilities[n]) for i, n in enumerate(names)}
-    ).drop("_b")
-    brackets = stats.select(*keys, *[c for i in range(len(names)) for c in (f"_lo{i}", f"_hi{i}")])
-    tagged = data.where(v.isNotNull()).join(brackets, keys, "inner")
-    below = tagged.groupBy(*keys).agg(
-        *[F.count_if(v < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(len(names))]
+    brackets = stats.select(*keys, "measured", "_b")
+    # Each value becomes, per quantile, either a "below the bracket" mark (null
+    # value) or itself when inside the bracket; values above are dropped.
+    marks = F.array(
+        *[
+            F.when(v < F.col("_b")[2 * i], F.struct(F.lit(i).alias("_q"), F.lit(None).cast("double").alias("_v")))
+            .when(v <= F.col("_b")[2 * i + 1], F.struct(F.lit(i).alias("_q"), v.cast("double").alias("_v")))
+            for i in range(len(names))
+        ]
     )
-    inside = (
-        tagged.select(
-            *keys,
-            value,
-            F.explode(
-                F.array(
-                    *[
-                        F.when((v >= F.col(f"_lo{i}")) & (v <= F.col(f"_hi{i}")), F.lit(i))
-                        for i in range(len(names))
-                    ]
-                )
-            ).alias("_q"),
-        )
-        .where(F.col("_q").isNotNull())
-        .groupBy(*keys, "_q", value)
+    counted = (
+        data.where(v.isNotNull())
+        .join(brackets, keys, "inner")
+        .select(*keys, "measured", F.explode(marks).alias("_m"))
+        .where(F.col("_m").isNotNull())
+        .groupBy(*keys, "measured", "_m._q", "_m._v")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    targets = stats.join(below, keys, "left").select(
-        *keys,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_q"),
-                        F.coalesce(F.col(f"_below{i}"), F.lit(0)).alias("_below"),
-                        F.col(f"_r{i}").alias("_rank"),
-                    )
-                    for i in range(len(names))
-                ]
-            )
-        ).alias("_t"),
-    ).select(*keys, "_t.*")
-    running = Window.partitionBy(*keys, "_q").orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.join(targets, [*keys, "_q"], "inner").withColumn(
-        "_cum", F.col("_below") + F.sum("_n").over(running)
+    rank = F.lit(None).cast("long")
+    for i, name in enumerate(names):
+        rank = F.when(F.col("_q") == i, _rank_expr("measured", probabilities[name])).otherwise(rank)
+    running = Window.partitionBy(*keys, "_q").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    found = ranked.groupBy(*keys, "_q").agg(
-        F.min(F.when(F.col("_cum") >= F.col("_rank"), v)).alias("_value"),
-        F.first("_below").alias("_below"),
-        F.first("_rank").alias("_rank"),
-    )
-    picked = found.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_q") == i, F.col("_value"))).alias(names[i]) for i in range(len(names))],
-        F.max(F.when(F.col("_below") >= F.col("_rank"), F.lit(1)).otherwise(F.lit(0))).alias("_bad"),
+    ranked = counted.withColumns({"_cum": F.sum("_n").over(running), "_rank": rank})
+    reached = F.col("_cum") >= F.col("_rank")
+    picked = ranked.groupBy(*keys).agg(
+        *[F.min(F.when((F.col("_q") == i) & reached & F.col("_v").isNotNull(), F.col("_v"))).alias(names[i])
+          for i in range(len(names))],
+        F.max(F.when(reached & F.col("_v").isNull(), F.lit(1))).alias("_below_hit"),
     )
     out = stats.join(picked, keys, "left")
-    unresolved = F.lit(False)
+    missed = F.lit(False)
     for n in names:
-        unresolved = unresolved | F.col(n).isNull()
-    out = out.withColumn(
-        "_missed",
-        F.when((F.col("measured") > 0) & (unresolved | (F.coalesce(F.col("_bad"), F.lit(0)) == 1)), 1).otherwise(0),
-    )
-    out = _repair_missed(out, data, keys, value, names, probabilities)
-    cols = [F.col(f"_by.{b}").alias(b) for b in by] + [F.col(n) for n in names]
+        missed = missed | F.col(n).isNull()
+    missed = (F.col("measured") > 0) & (missed | F.col("_below_hit").isNotNull())
+    # The sketch's rank error is below the bracket half-width, so a miss would
+    # mean a broken guarantee; fail loudly rather than return a wrong value.
+    guard = F.when(missed, F.raise_error(F.lit("exact quantile bracket missed"))).otherwise(F.lit(None))
+    cols = [F.col(f"_by.{b}").alias(b) for b in by]
+    cols += [F.coalesce(F.col(n).cast(df.schema[value].dataType), guard.cast(df.schema[value].dataType)).alias(n) for n in names]
     if extras:
         cols += ["measured", "value_min", "value_max", "value_sum"]
     return out.select(*cols)
 
 
-def _repair_missed(out, data, keys, value, names, probabilities):
-    """Rank groups whose bracket missed over all their distinct values.
-
-    Within the sketch's error bound this never happens; it keeps the result
-    exact if it does.
-    """
-    v = F.col(value)
-    missed = out.where(F.col("_missed") == 1).select(*keys, "measured")
-    counts = data.where(v.isNotNull()).join(missed, keys, "left_semi").groupBy(*keys, value).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    running = Window.partitionBy(*keys).orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    full = (
-        counts.join(missed, keys)
-        .withColumn("_cum", F.sum("_n").over(running))
-        .groupBy(*keys)
-        .agg(
-            *[
-                F.min(F.when(F.col("_cum") >= _rank_expr("measured", probabilities[n]), v)).alias(f"_fix_{n}")
-                for n in names
-            ]
-        )
-    )
-    fixed = out.join(full, keys, "left")
-    return fixed.withColumns({n: F.coalesce(F.col(f"_fix_{n}"), F.col(n)) for n in names})
-
-
 def approx_quantiles(
     df: DataFrame,
     by: Sequence[str],

@@ -152,15 +152,13 @@ def test_value_runs_match_brute_force(spark):
     assert sorted((a, b, norm(c), norm(d), e) for a, b, c, d, e in got) == sorted((a, b, norm(c), norm(d), e) for a, b, c, d, e in expected)
 
 
-def test_exact_quantiles_stay_exact_when_brackets_miss(spark, monkeypatch):
+def test_exact_quantiles_fail_loudly_when_a_bracket_misses(spark, monkeypatch):
     import supportlens.operators.quantiles as quantiles
 
     monkeypatch.setattr(quantiles, "BRACKET", 0.0)
     monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 10)
     rnd = random.Random(8)
-    rows = [(g, float(rnd.randrange(1000))) for g in ("a", "b") for _ in range(500)]
+    rows = [("a", float(rnd.randrange(1000))) for _ in range(2000)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: (r["q"], r["measured"]) for r in quantiles.exact_quantiles(df, ["g"], "v", {"q": 0.95}).collect()}
-    for g in ("a", "b"):
-        s = sorted(v for k, v in rows if k == g)
-        assert got[g] == (s[-(-95 * len(s) // 100) - 1], len(s))
+    with pytest.raises(Exception, match="bracket missed"):
+        quantiles.exact_quantiles(df, ["g"], "v", {"q": 0.37}).collect()
