@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from supportlens.workspace import checkpoint_root
+
 THREAD_KEYS = ("merchant_code", "classification_product")
 
 
@@ -82,37 +84,102 @@ def with_thread_gaps(
     )
 
 
+# A thread-day with more contacts than this is split into ordered parts for the
+# same-day step of ``with_next_contact``.
+HOT_DAY_ROWS = 1_000_000
+# Number of parts a hot thread-day is split into, and the accuracy of the sketch
+# that places the split points (parts stay within about rows / accuracy of even).
+DAY_PARTS = 1024
+PART_ACCURACY = 100_000
+# Split-point tables up to this many thread-days are broadcast; larger ones join
+# by a shuffle.
+MAX_BROADCAST_SPLIT_ROWS = 4096
+
+
+def _day_split_points(
+    base: DataFrame, names: Sequence[str], day: str, order: str, hot_rows: int, parts: int
+) -> DataFrame | None:
+    """Split points of ``order`` for thread-days holding more than ``hot_rows``
+    contacts, or None when there are none.
+
+    Counting per thread-day combines map-side; only the hot thread-days feed the
+    sketch, whose memory is bounded however large they are. The points are
+    checkpointed so every later use sees the same values.
+    """
+    counts = base.groupBy(*names, day).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > F.lit(hot_rows)).select(*names, day)
+    probs = [i / parts for i in range(1, parts)]
+    points = (
+        base.join(hot, [*names, day], "left_semi")
+        .groupBy(*names, day)
+        .agg(F.percentile_approx(F.col(order), probs, PART_ACCURACY).alias("_points"))
+    )
+    checkpoint_root(base.sparkSession)
+    points = points.checkpoint()
+    size = points.count()
+    if size == 0:
+        return None
+    return F.broadcast(points) if size <= MAX_BROADCAST_SPLIT_ROWS else points
+
+
 def with_next_contact(
     df: DataFrame,
     carry: Sequence[str],
     keys: Sequence[str] = THREAD_KEYS,
     day: str = "created_day",
     order: str = "interaction_id",
+    hot_rows: int = HOT_DAY_ROWS,
+    parts: int = DAY_PARTS,
 ) -> DataFrame:
     """Like ``with_thread_gaps`` and also carry columns of the next contact.
 
-    Adds ``next_<order>`` and ``next_<c>`` for each ``c`` in ``carry``. The next
-    contact on the same day comes from a window over (thread, day); the first
-    contact of the following day comes from the thread-day table.
+    Adds ``next_<order>`` and ``next_<c>`` for each ``c`` in ``carry``. ``order``
+    must be unique and numeric.
+
+    The next contact on the same day comes from a window over (thread, day,
+    part). A part is the whole thread-day unless the thread-day holds more than
+    ``hot_rows`` contacts; then it is cut into about ``parts`` ranges of
+    ``order`` so no task has to order the whole hot day. The last contact of a
+    part takes the first contact of the next part, and the last contact of a
+    day the first contact of the thread's next day, both from small tables with
+    one row per (thread, day, part) and per (thread, day).
     """
     kc = null_safe_keys(df, keys)
     names = list(kc)
     base = df.withColumns(kc)
+    points = _day_split_points(base, names, day, order, hot_rows, parts)
+    if points is None:
+        rows = base.withColumn("_part", F.lit(0))
+    else:
+        below = F.size(F.filter(F.col("_points"), lambda p: p < F.col(order)))
+        rows = (
+            base.join(points, [*names, day], "left")
+            .withColumn("_part", F.when(F.col("_points").isNull(), F.lit(0)).otherwise(below))
+            .drop("_points")
+        )
     packed = F.struct(F.col(order), *[F.col(c) for c in carry])
-    within_day = Window.partitionBy(*names, day).orderBy(order)
+    within_part = Window.partitionBy(*names, day, "_part").orderBy(order)
+    by_day = Window.partitionBy(*names, day).orderBy("_part")
     by_thread = Window.partitionBy(*names).orderBy(day)
-    thread_days = (
-        base.groupBy(*names, day)
-        .agg(F.min(packed).alias("_first_on_day"))
-        .withColumn("_next_first", F.lead("_first_on_day").over(by_thread))
+    part_firsts = rows.groupBy(*names, day, "_part").agg(F.min(packed).alias("_part_first"))
+    day_links = (
+        part_firsts.groupBy(*names, day)
+        .agg(F.min("_part_first").alias("_day_first"))
+        .withColumn("_next_first", F.lead("_day_first").over(by_thread))
         .withColumn("_next_day", F.lead(day).over(by_thread))
-        .drop("_first_on_day")
+        .drop("_day_first")
+    )
+    part_links = (
+        part_firsts.withColumn("_next_part_first", F.lead("_part_first").over(by_day))
+        .drop("_part_first")
+        .join(day_links, [*names, day], "inner")
     )
-    seq = base.withColumn("_within", F.lead(packed).over(within_day)).join(
-        thread_days, on=[*names, day], how="inner"
+    seq = rows.withColumn("_within", F.lead(packed).over(within_part)).join(
+        part_links, on=[*names, day, "_part"], how="inner"
     )
-    nxt = F.coalesce(F.col("_within"), F.col("_next_first"))
-    next_day = F.when(F.col("_within").isNotNull(), F.col(day)).otherwise(F.col("_next_day"))
+    same_day = F.coalesce(F.col("_within"), F.col("_next_part_first"))
+    nxt = F.coalesce(same_day, F.col("_next_first"))
+    next_day = F.when(same_day.isNotNull(), F.col(day)).otherwise(F.col("_next_day"))
     return (
         seq.withColumn("_next", nxt)
         .withColumn("next_created_date", next_day)

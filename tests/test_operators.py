@@ -50,6 +50,17 @@ def test_thread_gaps_match_brute_force_with_a_hot_thread(spark, seed):
     assert nxt == expected
 
 
+@pytest.mark.parametrize("hot_rows,parts", [(5, 4), (0, 3), (2, 64)])
+def test_next_contact_with_split_hot_days_matches_brute_force(spark, hot_rows, parts):
+    pdf = _contacts(600, 4, hot_share=0.7)
+    expected = _brute_next(pdf)
+    df = spark.createDataFrame(pdf)
+    got = with_next_contact(df, ["interaction_channel"], hot_rows=hot_rows, parts=parts)
+    nxt = {r["interaction_id"]: (r["next_created_date"], r["next_interaction_id"], r["next_interaction_channel"])
+           for r in got.collect()}
+    assert nxt == expected
+
+
 def test_thread_plan_shuffles_contacts_by_thread_and_day(spark):
     df = spark.createDataFrame(_contacts(50, 3))
     plan = with_thread_gaps(df)._jdf.queryExecution().executedPlan().toString()
