@@ -30,6 +30,9 @@ CAP_QUANTILE = 0.95
 # Contacts an agent handles at once, per channel; channels not listed handle one.
 CHANNEL_CONCURRENCY = {"chat": 3.0}
 
+# Concurrency values tried for one channel by the cost sensitivity report.
+CONCURRENCY_RANGE = (1.0, 2.0, 3.0, 4.0, 5.0)
+
 # First-response target in seconds.
 RESPONSE_TARGET_SECONDS = 120.0
 

@@ -28,10 +28,15 @@ def is_true(col: str) -> Column:
 
 
 def wilson_bounds(k: Column, n: Column, z: float = 1.96) -> tuple[Column, Column]:
-    """Lower and upper Wilson score interval of k successes in n trials."""
+    """Lower and upper Wilson score interval of k successes in n trials.
+
+    The bounds are exactly 0 when k is 0 and exactly 1 when k is n (their
+    closed-form values), so rounding never splits ties when ranking on them."""
     p = k.cast("double") / n
     z2 = z * z
     centre = p + F.lit(z2) / (F.lit(2.0) * n)
     spread = F.lit(z) * F.sqrt(p * (F.lit(1.0) - p) / n + F.lit(z2) / (F.lit(4.0) * n * n))
     scale = F.lit(1.0) + F.lit(z2) / n
-    return (centre - spread) / scale, (centre + spread) / scale
+    low = F.when(k == F.lit(0), F.lit(0.0)).otherwise((centre - spread) / scale)
+    high = F.when(k == n, F.lit(1.0)).otherwise((centre + spread) / scale)
+    return low, high

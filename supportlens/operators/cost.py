@@ -101,22 +101,33 @@ def allocate(
     ).withColumn("cost_per_interaction", ratio("allocated_cost", contacts_col))
 
 
-def channel_allocation(
+def capped_channel_totals(
     measured: DataFrame,
     period: str = "month",
     quantile: float = CAP_QUANTILE,
-    budget: float = MONTHLY_BUDGET_EUR,
-    concurrency: Mapping[str, float] = CHANNEL_CONCURRENCY,
     exact: bool = True,
 ) -> DataFrame:
-    """Budget allocation per period and channel from capped handling times."""
+    """Per period and channel: measured contacts (``interactions``) and their
+    handling seconds capped at the channel's quantile (``total_handling_sec``)."""
     counts = value_counts(measured, [period, CHANNEL])
     caps_of = exact_caps if exact else approx_caps
     capped = with_caps(counts, caps_of(measured, [period, CHANNEL], HANDLING, quantile), [period, CHANNEL])
-    per_channel = capped.groupBy(period, CHANNEL).agg(
+    return capped.groupBy(period, CHANNEL).agg(
         F.sum("_n").alias("interactions"),
         F.sum(F.least(F.col(HANDLING), F.col("_cap")) * F.col("_n")).alias("total_handling_sec"),
     )
+
+
+def channel_allocation(
+    measured: DataFrame,
+    period: str = "month",
+    quantile: float = CAP_QUANTILE,
+    budget: float = MONTHLY_BUDGET_EUR,
+    concurrency: Mapping[str, float] = CHANNEL_CONCURRENCY,
+    exact: bool = True,
+) -> DataFrame:
+    """Budget allocation per period and channel from capped handling times."""
+    per_channel = capped_channel_totals(measured, period, quantile, exact)
     hours = per_channel.withColumns(
         {
             "avg_handling_sec": ratio("total_handling_sec", "interactions"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from supportlens.config import (
     CAP_QUANTILE,
     CHANNEL_CONCURRENCY,
+    CONCURRENCY_RANGE,
     DEFAULT_MONTH,
     MIN_DEMAND_SHARE,
     MONTHLY_BUDGET_EUR,
@@ -18,6 +19,7 @@ from supportlens.config import (
 from supportlens.functions.ratios import ratio
 from supportlens.operators.cost import (
     HANDLING,
+    capped_channel_totals,
     channel_allocation,
     concurrency_of,
     measured_contacts,
@@ -85,6 +87,40 @@ def provider_cost_allocation(
     return out.orderBy("month", F.desc("cost_per_interaction"), COMPANY)
 
 
+def channel_concurrency_sensitivity(
+    spark: SparkSession,
+    tables_dir: str,
+    month: Month = DEFAULT_MONTH,
+    channel: str = "chat",
+    values: tuple[float, ...] = CONCURRENCY_RANGE,
+    budget: float = MONTHLY_BUDGET_EUR,
+    quantile: float = CAP_QUANTILE,
+) -> DataFrame:
+    """The channel budget allocation recomputed for each assumed concurrency of
+    one channel (chat by default); other channels keep their configured values.
+
+    Shows how far each channel's cost per contact rests on the concurrency
+    assumption. Capped totals are computed once; each assumed value only
+    re-weights the few per-channel rows, so the range costs nothing extra per
+    contact.
+    """
+    if not values or any(v <= 0 for v in values):
+        raise ValueError("concurrency values must be positive")
+    contacts = month_contacts(spark, tables_dir, month, [CHANNEL, HANDLING])
+    totals = capped_channel_totals(measured_contacts(contacts), quantile=quantile)
+    tried = totals.withColumn("assumed_concurrency", F.explode(F.array(*[F.lit(float(v)) for v in values])))
+    conc = F.when(F.col(CHANNEL) == F.lit(channel), F.col("assumed_concurrency")).otherwise(concurrency_of(F.col(CHANNEL)))
+    hours = tried.withColumn("eff_agent_hours", F.col("total_handling_sec") / F.lit(3600.0) / conc)
+    total = F.sum("eff_agent_hours").over(Window.partitionBy("month", "assumed_concurrency"))
+    out = hours.withColumn("share_of_eff_hours", ratio(F.col("eff_agent_hours"), total))
+    out = out.withColumn("allocated_cost", F.col("share_of_eff_hours") * F.lit(float(budget)))
+    out = out.withColumn("cost_per_interaction", ratio("allocated_cost", "interactions"))
+    return out.select(
+        "month", "assumed_concurrency", CHANNEL, "interactions", "total_handling_sec", "eff_agent_hours",
+        "share_of_eff_hours", "allocated_cost", "cost_per_interaction",
+    ).orderBy("month", "assumed_concurrency", CHANNEL)
+
+
 def handling_time_caps(spark: SparkSession, tables_dir: str, quantile: float = CAP_QUANTILE) -> DataFrame:
     """The exact p95 handling time per month and channel, the cap used for cost."""
     contacts = current_contacts(spark, tables_dir, [CHANNEL, HANDLING]).where(F.col(HANDLING).isNotNull())

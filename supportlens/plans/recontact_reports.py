@@ -376,6 +376,31 @@ def agent_kpis(
     return out.withColumn(f"rate_{window_days}d", ratio(f"recontacted_{window_days}d", "anchors")).orderBy("agent_id")
 
 
+def agent_resolution_quality(
+    spark: SparkSession,
+    tables_dir: str,
+    month: Month = DEFAULT_MONTH,
+    window_days: int = RECONTACT_WINDOW_DAYS,
+    z: float = 1.96,
+) -> DataFrame:
+    """Per agent: resolutions flagged in the month, how many held (no contact of
+    the same merchant on the same product within the window), the hold rate with
+    a Wilson score interval, and a dense rank within the agent's provider by the
+    interval's lower bound, so an agent with few resolutions is not ranked on
+    luck. Rank 1 is the most reliable resolver."""
+    anchors = month_anchors(spark, tables_dir, month, ["agent_id", COMPANY])
+    gap = F.col("days_to_next")
+    held_col = f"held_{window_days}d"
+    per_agent = anchors.groupBy(COMPANY, "agent_id").agg(
+        F.count(F.lit(1)).alias("resolutions"),
+        F.count_if(gap.isNull() | (gap > F.lit(window_days))).alias(held_col),
+    )
+    low, high = wilson_bounds(F.col(held_col), F.col("resolutions"), z)
+    out = per_agent.withColumns({"hold_rate": ratio(held_col, "resolutions"), "ci_low": low, "ci_high": high})
+    rank = F.dense_rank().over(Window.partitionBy(COMPANY).orderBy(F.desc("ci_low"))).cast("long")
+    return out.withColumn("rank", rank).orderBy(COMPANY, "rank", "agent_id")
+
+
 def recommend_resolution_window(
     spark: SparkSession,
     tables_dir: str,
