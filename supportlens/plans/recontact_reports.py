@@ -23,7 +23,7 @@ from supportlens.operators.recontact import (
     resolving_anchors,
 )
 from supportlens.operators.threads import with_next_contact
-from supportlens.plans.common import Month, current_contacts, month_anchors, sequenced_contacts
+from supportlens.plans.common import Month, current_contacts, month_anchors, months_spanned, sequenced_contacts
 
 COUNTRY = "merchant_country"
 CHANNEL = "interaction_channel"
@@ -310,6 +310,61 @@ def channel_switching_matrix(
     return pairs.withColumn("share_of_from", ratio(F.col("recontacts"), total)).orderBy("from_channel", "to_channel")
 
 
+def merchant_journey_paths(
+    spark: SparkSession,
+    tables_dir: str,
+    month: Month = DEFAULT_MONTH,
+    window_days: int = RECONTACT_WINDOW_DAYS,
+) -> DataFrame:
+    """The most common three-contact channel paths inside issue threads.
+
+    A path is a contact of the month followed by the next two contacts of its
+    thread (same merchant and product, ordered by day then id), each coming
+    back within ``window_days`` of the one before: the channels a merchant
+    moved through while the issue stayed open. Every contact of the month that
+    starts such a run counts once, so a longer run contributes each of its
+    three-contact windows. Follow-ups up to two windows after the month end are
+    read so late-month paths can complete.
+
+    Per path: ``paths`` (runs), ``threads`` (distinct threads showing it), the
+    share of all runs of the month, and a dense ``rank`` by ``paths``
+    (1 = most common). The second step comes from the thread-ordered next
+    contact; the third from joining that contact's own next step on the unique
+    contact id, so no thread is ever gathered into one task.
+    """
+    lookahead = 2 * window_days
+    cols = ["merchant_code", PRODUCT, CHANNEL]
+    contacts = month_slice(current_contacts(spark, tables_dir, cols, months_spanned(month, lookahead)), month, lookahead)
+    steps = with_next_contact(contacts, [CHANNEL]).select(
+        "interaction_id", "merchant_code", PRODUCT, "created_day", "month", CHANNEL,
+        "days_to_next", "next_interaction_id", f"next_{CHANNEL}",
+    )
+    onward = steps.select(
+        F.col("interaction_id").alias("next_interaction_id"),
+        F.col("days_to_next").alias("_gap_2"),
+        F.col(f"next_{CHANNEL}").alias("third_channel"),
+    ).where(F.col("_gap_2") <= F.lit(window_days))
+    starts = month_slice(steps, month).where(F.col("days_to_next") <= F.lit(window_days))
+    runs = starts.join(onward, "next_interaction_id", "inner").select(
+        "month", "merchant_code", PRODUCT,
+        F.col(CHANNEL).alias("first_channel"),
+        F.col(f"next_{CHANNEL}").alias("second_channel"),
+        "third_channel",
+    )
+    path = ["first_channel", "second_channel", "third_channel"]
+    per_path = runs.groupBy("month", *path).agg(
+        F.count(F.lit(1)).alias("paths"),
+        F.count_distinct(F.struct("merchant_code", PRODUCT)).alias("threads"),
+    )
+    total = F.sum("paths").over(Window.partitionBy("month"))
+    rank = F.dense_rank().over(Window.partitionBy("month").orderBy(F.desc("paths"))).cast("long")
+    return (
+        per_path.withColumn("share_of_paths", ratio(F.col("paths"), total))
+        .withColumn("rank", rank)
+        .orderBy("month", "rank", *path)
+    )
+
+
 def merchant_thread_summary(
     spark: SparkSession,
     tables_dir: str,

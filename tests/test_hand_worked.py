@@ -141,3 +141,24 @@ def test_thread_gaps_with_periods_directly(spark):
     df = spark.createDataFrame(interaction_frame(HAND_WORKED))
     seq = with_thread_gaps(with_periods(df))
     assert seq.count() == len(HAND_WORKED)
+
+
+def test_journey_paths(spark, hand):
+    got = {(r["first_channel"], r["second_channel"], r["third_channel"]): (r["paths"], r["threads"], r["rank"])
+           for r in rows(recontact_reports.merchant_journey_paths(spark, hand))}
+    # M1 hardware runs 2 > 3 > 4 (gaps 0, 2) and 3 > 4 > 5 (gaps 2, 7); 4 > 5 > 6 breaks on the 8-day gap.
+    assert got == {("call", "chat", "email"): (1, 1, 1), ("chat", "email", "chat"): (1, 1, 1)}
+
+
+def test_journey_paths_cross_month_end_and_keep_null_steps(spark, tmp_path):
+    extra = [
+        (20, None, 1, "IE", None, "chat", "misc2", "2024-12-28 09:00:00", True, 10, 100),
+        (21, None, 1, "IE", None, None, "misc2", "2024-12-30 09:00:00", True, 10, 100),
+        (22, None, 1, "IE", None, "call", "misc2", "2025-01-05 09:00:00", True, 10, 100),
+        (23, None, 1, "IE", None, "email", "misc2", "2025-01-06 09:00:00", True, 10, 100),
+    ]
+    folder = write_tables(tmp_path / "journeys", interaction_frame(HAND_WORKED + extra))
+    got = {(r["first_channel"], r["second_channel"], r["third_channel"]): r["paths"]
+           for r in rows(recontact_reports.merchant_journey_paths(spark, folder))}
+    # 20 and 21 start in December and finish in January; 22 starts in January and is not counted.
+    assert got == {("call", "chat", "email"): 1, ("chat", "email", "chat"): 1, ("chat", None, "call"): 1, (None, "call", "email"): 1}
