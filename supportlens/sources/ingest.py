@@ -35,7 +35,15 @@ def first_failing_rule(rules) -> Column:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write Parquet, replacing only the partitions present in ``df``."""
+    """Write Parquet, replacing only the partitions present in ``df``.
+
+    A partitioned write is rebalanced on its partition columns first, so each
+    partition folder gets a few files of reasonable size instead of one small
+    file per task; adaptive execution splits a partition value holding very
+    many rows over several tasks and merges small ones.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

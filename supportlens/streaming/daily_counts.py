@@ -2,11 +2,13 @@
 
 A row is on time when it reaches the warehouse at most ``grace_hours`` after the
 end of its creation day. Each micro-batch writes its distinct (day, channel,
-contact, on-time) arrivals into a table partitioned by day and batch id, so a
-replayed batch overwrites its own output instead of adding to it. Days whose
-grace period has passed (relative to the latest load time seen) are final for
-on-time counts and are (re)emitted to the daily table whenever a batch touches
-them; late arrivals keep being counted as ``late_only``.
+contact, on-time) arrivals into a table partitioned by creation month and batch
+id, so a replayed batch overwrites its own output instead of adding to it, and a
+batch adds at most one folder per month it touches (not one per day). Days
+whose grace period has passed (relative to the latest load time seen) are final
+for on-time counts; whenever a batch touches a month, all closed days of that
+month are recomputed from the arrivals and replace the month in the daily
+table. Late arrivals keep being counted as ``late_only``.
 """
 
 from __future__ import annotations
@@ -28,6 +30,14 @@ def on_time(grace_hours: int):
     return deadline_micros <= F.lit(grace_hours * 3_600_000_000)
 
 
+def day_closed(day, seen, grace_hours: int):
+    """True when the grace period of ``day`` ended before ``seen``, the latest
+    load time observed so far."""
+    seen_at = F.lit(seen.isoformat(sep=" ")).cast("timestamp_ntz")
+    passed = F.timestamp_diff("MICROSECOND", F.date_add(day, 1).cast("timestamp_ntz"), seen_at)
+    return passed > F.lit(grace_hours * 3_600_000_000)
+
+
 def arrivals(batch: DataFrame, batch_id: int, grace_hours: int) -> DataFrame:
     return (
         batch.select(
@@ -69,21 +79,18 @@ def start_daily_counts(
     horizon_dir = f"{out_dir}/horizon"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = arrivals(batch, batch_id, grace_hours).persist()
-        write_table(rows, arrivals_dir, ["day", "_batch"])
+        rows = arrivals(batch, batch_id, grace_hours).withColumn("month", F.trunc("day", "month")).persist()
+        touched = [r[0] for r in rows.select("month").distinct().collect()]
+        if not touched:
+            rows.unpersist()
+            return
+        write_table(rows, arrivals_dir, ["month", "_batch"])
         write_table(rows.groupBy("_batch").agg(F.max("loaded_at").alias("seen")), horizon_dir, ["_batch"])
-        seen = spark.read.parquet(horizon_dir).agg(F.max("seen")).first()[0]
-        closes = F.expr("timestampdiff(MICROSECOND, CAST(date_add(day, 1) AS TIMESTAMP_NTZ), _seen)")
-        closed = [
-            r[0]
-            for r in rows.select("day").distinct().withColumn("_seen", F.lit(seen.isoformat(sep=" ")).cast("timestamp_ntz"))
-            .where(closes > F.lit(grace_hours * 3_600_000_000))
-            .collect()
-        ]
         rows.unpersist()
-        if closed:
-            stored = spark.read.parquet(arrivals_dir).where(F.col("day").isin(closed))
-            write_table(daily_counts(stored), daily_dir, ["day"])
+        seen = spark.read.parquet(horizon_dir).agg(F.max("seen")).first()[0]
+        stored = spark.read.parquet(arrivals_dir).where(F.col("month").isin(touched))
+        closed = stored.where(day_closed(F.col("day"), seen, grace_hours))
+        write_table(daily_counts(closed).withColumn("month", F.trunc("day", "month")), daily_dir, ["month"])
 
     writer = (
         contact_stream(spark, source_dir, file_glob, max_files_per_trigger)
@@ -94,6 +101,13 @@ def start_daily_counts(
     return writer.start()
 
 
+def read_closed_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The daily table: counts of the days whose grace period has passed."""
+    return spark.read.parquet(f"{out_dir}/daily").select(
+        F.col("day").cast("date").alias("day"), CHANNEL, "contacts", "late_only"
+    )
+
+
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Counts over everything that has arrived, closed days and open ones."""
     return daily_counts(spark.read.parquet(f"{out_dir}/arrivals")).select(

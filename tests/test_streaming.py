@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from supportlens.operators.current import latest_version
 from supportlens.sources.tables import read_table
 from supportlens.streaming.current_table import read_current_table, start_current_table
-from supportlens.streaming.daily_counts import read_daily_counts, start_daily_counts
+from supportlens.streaming.daily_counts import day_closed, read_closed_days, read_daily_counts, start_daily_counts
 
 
 def _split(source_file, folder, parts):
@@ -72,3 +72,14 @@ def test_daily_counts_survive_restart(spark, sf0001, tmp_path):
     one_run_out, one_run_ckpt = str(tmp_path / "out1"), str(tmp_path / "ckpt1")
     start_daily_counts(spark, str(source), one_run_out, one_run_ckpt).awaitTermination()
     assert _rows(read_daily_counts(spark, out)) == _rows(read_daily_counts(spark, one_run_out))
+    assert _rows(read_closed_days(spark, out)) == _rows(read_closed_days(spark, one_run_out))
+
+
+def test_daily_table_holds_the_closed_days(spark, sf0001, tmp_path):
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    start_daily_counts(spark, sf0001, out, ckpt, file_glob="interactions*.parquet", grace_hours=48).awaitTermination()
+    seen = spark.read.parquet(f"{sf0001}/interactions.parquet").agg(F.max("loaded_at")).first()[0]
+    everything = read_daily_counts(spark, out)
+    closed = everything.where(day_closed(F.col("day"), seen, 48))
+    assert _rows(read_closed_days(spark, out)) == _rows(closed)
+    assert 0 < closed.count() <= everything.count()
