@@ -77,6 +77,11 @@ def _read_materialised(spark: SparkSession, tables_dir: str) -> DataFrame | None
     return df
 
 
+def has_current_table(spark: SparkSession, tables_dir: str) -> bool:
+    """Whether ``tables_dir`` holds a materialised current table."""
+    return _read_materialised(spark, tables_dir) is not None
+
+
 def read_current_interactions(
     spark: SparkSession,
     tables_dir: str,
@@ -127,6 +132,7 @@ def materialise_current_table(spark: SparkSession, tables_dir: str, output_dir:
     raw = read_table(spark, tables_dir, "interactions")
     (
         with_periods(latest_version(raw))
+        .hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("month")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from supportlens.plans import cost_reports, demand_reports, ingest_jobs, model_jobs, report_run
 from supportlens.plans.common import sequenced_contacts
 from supportlens.sources.tables import SchemaMismatch, read_table
+from oracle import compare_rows
 from tables import HAND_WORKED, interaction_frame, write_tables
 
 
@@ -44,6 +45,16 @@ def test_monthly_run_replaces_month_on_rerun(spark, sf0001, tmp_path):
     assert first == second and len(first) == 6
 
 
+def test_monthly_run_matches_reports_on_raw_deliveries(spark, sf001, tmp_path):
+    month = "2024-12-01"
+    paths = report_run.run_month(spark, sf001, str(tmp_path / "reports"), month)
+    for name, build in report_run.STANDARD_REPORTS.items():
+        direct = build(spark, sf001, month)
+        stored = spark.read.parquet(paths[name]).drop("report_month").select(*direct.columns)
+        problems = compare_rows(direct.columns, stored.collect(), direct.columns, direct.collect(), rel=1e-9)
+        assert not problems, f"{name}: {problems}"
+
+
 def test_approx_distinct_within_five_percent(spark, sf001):
     approx = demand_reports.approx_distinct_merchants(spark, sf001)
     exact = cost_reports.month_contacts(spark, sf001, None, ["merchant_code", "interaction_channel"]).groupBy(
