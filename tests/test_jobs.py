@@ -64,6 +64,34 @@ def test_approx_distinct_within_five_percent(spark, sf001):
         assert abs(r["distinct_merchants_estimate"] - r["exact"]) <= 0.05 * r["exact"] + 1e-9
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_approx_quantiles_within_rank_bound(spark, request, which):
+    tables = request.getfixturevalue(which)
+    approx = cost_reports.approx_handling_time_quantiles(spark, tables).collect()
+    values = (
+        cost_reports.month_contacts(spark, tables, None, ["interaction_channel", "interaction_handling_time"])
+        .where(F.col("interaction_handling_time").isNotNull())
+        .groupBy("month", "interaction_channel")
+        .agg(F.sort_array(F.collect_list(F.col("interaction_handling_time").cast("double"))).alias("v"))
+        .collect()
+    )
+    exact = {(r["month"], r["interaction_channel"]): np.array(r["v"]) for r in values}
+    assert len(approx) == len(exact)
+    for r in approx:
+        v = exact[(r["month"], r["interaction_channel"])]
+        n = len(v)
+        assert r["measured"] == n
+        qs = [r["p50"], r["p90"], r["p95"], r["p99"]]
+        assert qs == sorted(qs)
+        for q, p in zip(qs, (0.5, 0.9, 0.95, 0.99)):
+            first = int(np.searchsorted(v, q, "left")) + 1
+            last = int(np.searchsorted(v, q, "right"))
+            assert first <= last, f"{q} is not a value of the group"
+            target = -(-int(round(p * 100)) * n // 100)
+            gap = 0 if first <= target <= last else min(abs(first - target), abs(last - target))
+            assert gap <= 0.01 * n
+
+
 def test_approx_cost_within_two_percent(spark, sf001):
     exact = {r["interaction_channel"]: r for r in cost_reports.channel_cost_allocation(spark, sf001).collect()}
     for r in cost_reports.channel_cost_allocation_approx(spark, sf001).collect():
