@@ -24,6 +24,7 @@ from supportlens.operators.recontact import (
 )
 from supportlens.operators.threads import with_next_contact
 from supportlens.plans.common import Month, current_contacts, month_anchors, months_spanned, sequenced_contacts
+from supportlens.sources.tables import read_table
 
 COUNTRY = "merchant_country"
 CHANNEL = "interaction_channel"
@@ -103,6 +104,44 @@ def agent_company_performance(
     return dense_rank_by(rates, f"recontact_rate_{window_days}d").orderBy("rank", COMPANY)
 
 
+def home_channel_recontact(
+    spark: SparkSession,
+    tables_dir: str,
+    month: Month = DEFAULT_MONTH,
+    window_days: int = RECONTACT_WINDOW_DAYS,
+    max_broadcast_rows: int = 1_000_000,
+) -> DataFrame:
+    """Recontact rate per support provider, split by whether the resolving agent
+    was working one of their home channels on the roster.
+
+    ``channel_fit`` is ``home`` when the contact's channel (exact spelling) is a
+    home channel of any roster row of its agent, ``off_home`` when the agent is on
+    the roster but not for that channel (a null channel included), and
+    ``unrostered`` when the agent id is null or absent from the roster. The roster
+    is reduced to distinct (agent, home channel) pairs and distinct agents, so a
+    repeated roster row never duplicates a contact; each is broadcast after a
+    row-count check and joined by a shuffle when larger.
+    """
+    anchors = month_anchors(spark, tables_dir, month, ["agent_id", COMPANY, CHANNEL])
+    roster = read_table(spark, tables_dir, "agents", ["agent_id", "home_channel"]).where(F.col("agent_id").isNotNull())
+    homes = (
+        roster.where(F.col("home_channel").isNotNull())
+        .select("agent_id", F.col("home_channel").alias(CHANNEL), F.lit(True).alias("_home"))
+        .distinct()
+    )
+    rostered = roster.select("agent_id", F.lit(True).alias("_rostered")).distinct()
+    if roster.count() <= max_broadcast_rows:
+        homes, rostered = F.broadcast(homes), F.broadcast(rostered)
+    joined = anchors.join(homes, ["agent_id", CHANNEL], "left").join(rostered, "agent_id", "left")
+    fit = (
+        F.when(F.col("_rostered").isNull(), F.lit("unrostered"))
+        .when(F.col("_home").isNotNull(), F.lit("home"))
+        .otherwise(F.lit("off_home"))
+    )
+    rates = _ranking_rates(joined.withColumn("channel_fit", fit), [COMPANY, "channel_fit"], window_days)
+    return rates.orderBy(COMPANY, "channel_fit")
+
+
 def _best_worst(rates: DataFrame, metric: str, within: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*within) if within else Window.partitionBy()
     marked = rates.withColumns(

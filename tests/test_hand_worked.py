@@ -162,3 +162,31 @@ def test_journey_paths_cross_month_end_and_keep_null_steps(spark, tmp_path):
            for r in rows(recontact_reports.merchant_journey_paths(spark, folder))}
     # 20 and 21 start in December and finish in January; 22 starts in January and is not counted.
     assert got == {("call", "chat", "email"): 1, ("chat", "email", "chat"): 1, ("chat", None, "call"): 1, (None, "call", "email"): 1}
+
+
+def test_home_channel_fit(spark, tmp_path):
+    contacts = [
+        (1, "M1", 1, "NL", "x", "call", "p", "2024-12-02 10:00:00", True, 1, 60),
+        (2, "M1", 1, "NL", "x", "call", "p", "2024-12-04 10:00:00", False, 1, 60),
+        (3, "M2", 1, "NL", "x", "chat", "p", "2024-12-02 10:00:00", True, 1, 60),
+        (4, "M3", 1, "NL", "x", "email", "p", "2024-12-02 10:00:00", True, 1, 60),
+        (5, "M4", 1, "NL", "x", "call", "p", "2024-12-02 10:00:00", True, 1, 60),
+        (6, "M5", 1, "NL", "x", "call", "p", "2024-12-02 10:00:00", True, 1, 60),
+        (7, "M6", 1, "NL", "x", "call", "p", "2024-12-02 10:00:00", True, 1, 60),
+        (8, "M7", 1, "NL", "x", None, "p", "2024-12-02 10:00:00", True, 1, 60),
+    ]
+    frame = interaction_frame(contacts)
+    frame["agent_id"] = ["A1", "A1", "A1", "A1", "A2", "A9", None, "A1"]
+    day = pd.Timestamp("2024-01-01").date()
+    # A1 is listed twice for calls and once for chat; A2 has no home channel; A9 is not listed.
+    roster = pd.DataFrame(
+        [("A1", "COMPANY_1", "call", "NL", day, None), ("A1", "COMPANY_1", "call", "NL", day, None),
+         ("A1", "COMPANY_1", "chat", "NL", day, None), ("A2", "COMPANY_1", None, "NL", day, None)],
+        columns=["agent_id", "agent_company", "home_channel", "desk_country", "active_from", "active_to"],
+    )
+    folder = write_tables(tmp_path / "fit", frame, agents=roster)
+    got = {r["channel_fit"]: (r["resolving_interactions"], r["resolving_with_recontact_7d"])
+           for r in rows(recontact_reports.home_channel_recontact(spark, folder))}
+    # home: 1 (recontacted by 2) and 3; off_home: 4 (email), 5 (no home channel) and 8 (null channel);
+    # unrostered: 6 (unknown agent) and 7 (null agent).
+    assert got == {"home": (2, 1), "off_home": (3, 0), "unrostered": (2, 0)}

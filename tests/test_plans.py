@@ -31,6 +31,7 @@ BATCH_REPORTS = [
     recontact_reports.channel_switching_matrix,
     recontact_reports.merchant_journey_paths,
     recontact_reports.agent_resolution_quality,
+    recontact_reports.home_channel_recontact,
     cost_reports.channel_cost_allocation,
     cost_reports.provider_cost_allocation,
     cost_reports.channel_concurrency_sensitivity,
