@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from supportlens.config import DEFAULT_MONTH, RECONTACT_WINDOW_DAYS
 from supportlens.functions.ratios import ratio
+from supportlens.operators.quantiles import exact_quantiles
 from supportlens.plans.common import Month, current_contacts, month_anchors
 from supportlens.sources.tables import read_table
 
@@ -91,3 +92,40 @@ def comment_profile_by_locale(spark: SparkSession, tables_dir: str) -> DataFrame
         F.max(chars).cast("long").alias("max_comment_chars"),
     ).orderBy("locale")
 
+
+
+def survey_response_delay(spark: SparkSession, tables_dir: str, answer_days: int = 7) -> DataFrame:
+    """How long after a contact its survey answers arrive, per contact month and channel.
+
+    Every response row with a submission time that belongs to a current contact
+    counts. The delay is the whole seconds from ``created_at`` to
+    ``submitted_at``; the median and 95th percentile are exact (the value at rank
+    ceil(p * n)) and reported in hours. ``before_contact`` counts answers dated
+    before their contact (clock or load errors), and ``answered_within_share`` is
+    the share answered from zero up to ``answer_days`` days after the contact.
+    Stale answers say more about the whole support journey than about the
+    contact they are attached to.
+    """
+    responses = read_table(spark, tables_dir, "csat_responses", [ID, "submitted_at"]).where(
+        F.col("submitted_at").isNotNull()
+    )
+    contacts = current_contacts(spark, tables_dir, [CHANNEL, "created_at"])
+    delay = F.timestamp_diff("SECOND", F.col("created_at"), F.col("submitted_at"))
+    joined = responses.join(contacts, ID).select("month", CHANNEL, delay.alias("_delay"))
+    q = exact_quantiles(joined, ["month", CHANNEL], "_delay", {"_p50": 0.5, "_p95": 0.95}, extras=True)
+    window = F.col("_delay").between(0, answer_days * 86_400)
+    counts = joined.groupBy("month", CHANNEL).agg(
+        F.count_if(F.col("_delay") < 0).alias("before_contact"),
+        F.count_if(window).alias("_within"),
+    )
+    cond = [q["month"] == counts["month"], q[CHANNEL].eqNullSafe(counts[CHANNEL])]
+    out = q.join(counts, cond).select(
+        q["month"],
+        q[CHANNEL],
+        q["measured"].alias("responses"),
+        (q["_p50"] / F.lit(3600.0)).alias("median_delay_hours"),
+        (q["_p95"] / F.lit(3600.0)).alias("p95_delay_hours"),
+        counts["before_contact"],
+        ratio(counts["_within"], q["measured"]).alias("answered_within_share"),
+    )
+    return out.orderBy("month", CHANNEL)

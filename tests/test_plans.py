@@ -32,6 +32,7 @@ BATCH_REPORTS = [
     recontact_reports.merchant_journey_paths,
     recontact_reports.agent_resolution_quality,
     recontact_reports.home_channel_recontact,
+    survey_reports.survey_response_delay,
     cost_reports.channel_cost_allocation,
     cost_reports.provider_cost_allocation,
     cost_reports.channel_concurrency_sensitivity,
