@@ -200,6 +200,40 @@ def approx_handling_time_quantiles(spark: SparkSession, tables_dir: str, accurac
     return approx_quantiles(contacts, ["month", CHANNEL], HANDLING, probs, accuracy).orderBy("month", CHANNEL)
 
 
+def agent_handling_time_quantiles(
+    spark: SparkSession,
+    tables_dir: str,
+    month: Month = DEFAULT_MONTH,
+) -> DataFrame:
+    """Per provider and agent for the month: exact median and 95th-percentile
+    handling time beside the provider's own, and the agent's p95 over the
+    provider's, to find agents whose long tails drive the capped cost.
+
+    Quantiles are the value at rank ceil(p * n) over non-null handling times; a
+    null agent id or provider is a group of its own. Both levels use the two-pass
+    exact quantile, so a provider holding most contacts is never ranked in one task.
+    """
+    contacts = month_contacts(spark, tables_dir, month, [COMPANY, "agent_id", HANDLING]).where(
+        F.col(HANDLING).isNotNull()
+    )
+    probs = {"median_handling_sec": 0.5, "p95_handling_sec": 0.95}
+    agents = exact_quantiles(contacts, [COMPANY, "agent_id"], HANDLING, probs)
+    provider = exact_quantiles(
+        contacts, [COMPANY], HANDLING, {"provider_median_sec": 0.5, "provider_p95_sec": 0.95}, extras=False
+    )
+    joined = agents.join(provider, agents[COMPANY].eqNullSafe(provider[COMPANY]))
+    return joined.select(
+        agents[COMPANY],
+        agents["agent_id"],
+        agents["measured"].alias("contacts_measured"),
+        "median_handling_sec",
+        "p95_handling_sec",
+        "provider_median_sec",
+        "provider_p95_sec",
+        ratio(F.col("p95_handling_sec"), F.col("provider_p95_sec")).alias("p95_vs_provider"),
+    ).orderBy(COMPANY, "agent_id")
+
+
 def agent_daily_workload(
     spark: SparkSession,
     tables_dir: str,

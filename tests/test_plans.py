@@ -33,6 +33,7 @@ BATCH_REPORTS = [
     recontact_reports.agent_resolution_quality,
     recontact_reports.home_channel_recontact,
     survey_reports.survey_response_delay,
+    cost_reports.agent_handling_time_quantiles,
     cost_reports.channel_cost_allocation,
     cost_reports.provider_cost_allocation,
     cost_reports.channel_concurrency_sensitivity,
