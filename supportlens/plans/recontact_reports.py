@@ -22,7 +22,7 @@ from supportlens.operators.recontact import (
     recontact_rates,
     resolving_anchors,
 )
-from supportlens.operators.threads import with_next_contact
+from supportlens.operators.threads import THREAD_KEYS, with_next_contact
 from supportlens.plans.common import Month, current_contacts, month_anchors, months_spanned, sequenced_contacts
 from supportlens.sources.tables import read_table
 
@@ -142,6 +142,36 @@ def home_channel_recontact(
     return rates.orderBy(COMPANY, "channel_fit")
 
 
+def first_contact_resolution_by_product(
+    spark: SparkSession,
+    tables_dir: str,
+    month: Month = DEFAULT_MONTH,
+    window_days: int = RECONTACT_WINDOW_DAYS,
+) -> DataFrame:
+    """Per product: merchant threads with a contact in the month, and the share
+    whose first contact of the month settled the issue: flagged resolving, and
+    no further contact of the thread within ``window_days`` days.
+
+    Threads end at the month end, as in the other monthly recontact reports. The
+    first contact is the smallest (day, contact id) of the thread, found by a
+    minimum aggregate that combines map-side, so a thread holding a large share
+    of the month (a collapsed merchant code) is reduced before the shuffle.
+    """
+    seq = sequenced_contacts(spark, tables_dir, month)
+    first = seq.groupBy(*THREAD_KEYS).agg(
+        F.min(
+            F.struct("created_day", "interaction_id", "is_resolving_interaction", "days_to_next")
+        ).alias("_first")
+    )
+    gap = F.col("_first.days_to_next")
+    settled = is_true("_first.is_resolving_interaction") & (gap.isNull() | (gap > F.lit(window_days)))
+    out = first.groupBy(PRODUCT).agg(
+        F.count(F.lit(1)).alias("threads"),
+        F.count_if(settled).alias("settled_first_contact"),
+    )
+    return out.withColumn("first_contact_resolution_rate", ratio("settled_first_contact", "threads")).orderBy(PRODUCT)
+
+
 def _best_worst(rates: DataFrame, metric: str, within: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*within) if within else Window.partitionBy()
     marked = rates.withColumns(

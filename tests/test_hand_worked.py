@@ -190,3 +190,11 @@ def test_home_channel_fit(spark, tmp_path):
     # home: 1 (recontacted by 2) and 3; off_home: 4 (email), 5 (no home channel) and 8 (null channel);
     # unrostered: 6 (unknown agent) and 7 (null agent).
     assert got == {"home": (2, 1), "off_home": (3, 0), "unrostered": (2, 0)}
+
+
+def test_first_contact_resolution(spark, hand):
+    got = {r["classification_product"]: (r["threads"], r["settled_first_contact"])
+           for r in rows(recontact_reports.first_contact_resolution_by_product(spark, hand))}
+    # hardware opens with 2, followed the same day by 3; profile opens with 8, back after 3 days;
+    # the two misc threads (M3 and the null merchant) open with gaps of 30 and 14 days.
+    assert got == {"hardware": (1, 0), "banking": (1, 1), "profile": (1, 0), "misc": (2, 2)}

@@ -32,6 +32,7 @@ BATCH_REPORTS = [
     recontact_reports.merchant_journey_paths,
     recontact_reports.agent_resolution_quality,
     recontact_reports.home_channel_recontact,
+    recontact_reports.first_contact_resolution_by_product,
     survey_reports.survey_response_delay,
     cost_reports.agent_handling_time_quantiles,
     cost_reports.channel_cost_allocation,
