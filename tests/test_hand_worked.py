@@ -5,7 +5,7 @@ import pytest
 
 from supportlens.operators.threads import with_thread_gaps
 from supportlens.operators.periods import with_periods
-from supportlens.plans import cost_reports, demand_reports, quality_reports, recontact_reports
+from supportlens.plans import cost_reports, demand_reports, quality_reports, recontact_reports, survey_reports
 from tables import HAND_WORKED, interaction_frame, write_tables
 
 
@@ -198,3 +198,24 @@ def test_first_contact_resolution(spark, hand):
     # hardware opens with 2, followed the same day by 3; profile opens with 8, back after 3 days;
     # the two misc threads (M3 and the null merchant) open with gaps of 30 and 14 days.
     assert got == {"hardware": (1, 0), "banking": (1, 1), "profile": (1, 0), "misc": (2, 2)}
+
+
+def test_survey_response_delay(spark, tmp_path):
+    ts = pd.Timestamp
+    # Answers to December calls 2, 6 and 12, one with no submission time and one to an unknown contact.
+    responses = pd.DataFrame(
+        [(1, 2, ts("2024-12-01 17:00:00.900"), 5, 9, "en", None),
+         (2, 6, ts("2024-12-28 12:00:00"), 4, 8, "en", None),
+         (3, 12, ts("2024-11-30 23:00:00"), 3, 7, "en", None),
+         (4, 2, None, 5, 9, "en", None),
+         (5, 999, ts("2024-12-02 10:00:00"), 5, 9, "en", None)],
+        columns=["response_id", "interaction_id", "submitted_at", "csat_score", "nps_score", "locale", "comment"],
+    )
+    folder = write_tables(tmp_path / "delay", interaction_frame(HAND_WORKED), csat=responses)
+    got = {(str(r["month"]), r["interaction_channel"]): r for r in rows(survey_reports.survey_response_delay(spark, folder))}
+    assert list(got) == [("2024-12-01", "call")]
+    r = got[("2024-12-01", "call")]
+    # Delays of -3,600, 7,200 (7,200.9 truncated) and 864,000 seconds: median is rank 2, p95 rank 3.
+    assert r["responses"] == 3 and r["before_contact"] == 1
+    assert r["median_delay_hours"] == 2.0 and r["p95_delay_hours"] == 240.0
+    assert r["answered_within_share"] == pytest.approx(1 / 3)
