@@ -219,3 +219,20 @@ def test_survey_response_delay(spark, tmp_path):
     assert r["responses"] == 3 and r["before_contact"] == 1
     assert r["median_delay_hours"] == 2.0 and r["p95_delay_hours"] == 240.0
     assert r["answered_within_share"] == pytest.approx(1 / 3)
+
+
+def test_agent_handling_time_quantiles(spark, tmp_path):
+    frame = interaction_frame(HAND_WORKED)
+    frame.loc[frame["interaction_id"].isin([9, 12]), "agent_id"] = "A2"
+    folder = write_tables(tmp_path / "agents", frame)
+    got = {(r["agent_company"], r["agent_id"]): r for r in rows(cost_reports.agent_handling_time_quantiles(spark, folder))}
+    # COMPANY_1 in December: A1 handled 2 and 6 (600, 900 s), A2 handled 9 and 12 (300, 1800 s);
+    # the provider's four values put the median at rank 2 (600) and p95 at rank 4 (1800).
+    a1, a2 = got[("COMPANY_1", "A1")], got[("COMPANY_1", "A2")]
+    assert (a1["contacts_measured"], a1["median_handling_sec"], a1["p95_handling_sec"]) == (2, 600.0, 900.0)
+    assert (a2["contacts_measured"], a2["median_handling_sec"], a2["p95_handling_sec"]) == (2, 300.0, 1800.0)
+    assert (a1["provider_median_sec"], a1["provider_p95_sec"], a1["p95_vs_provider"]) == (600.0, 1800.0, 0.5)
+    assert a2["p95_vs_provider"] == 1.0
+    # The same agent id under another provider is its own group: COMPANY_2 has 900, 1200, 2400 and 5400 s.
+    c2 = got[("COMPANY_2", "A1")]
+    assert (c2["contacts_measured"], c2["median_handling_sec"], c2["p95_handling_sec"]) == (4, 1200.0, 5400.0)
