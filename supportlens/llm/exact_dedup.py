@@ -119,11 +119,10 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.col("keep_id").alias("_id"), F.col("keep_chars").alias("_chars"), F.col("digest").alias("_digest")
     )
     whole = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.withColumns(
-        {
-            "_id": F.col(id_col).cast("long"),
-            "_chars": F.char_length(whole).cast("long"),
-            "_digest": sha256_hex(without_white_space(whole)),
-        }
+    keyed = docs.select(
+        F.struct(*docs.columns).alias("row"),
+        F.col(id_col).cast("long").alias("_id"),
+        F.char_length(whole).cast("long").alias("_chars"),
+        sha256_hex(without_white_space(whole)).alias("_digest"),
     )
-    return one_row_each(keyed, groups, ["_id", "_chars", "_digest"]).select(*[keyed[c] for c in docs.columns])
+    return one_row_each(keyed, groups, ["_id", "_chars", "_digest"]).select("row.*")

@@ -41,7 +41,7 @@ OTHER_PATHS = (
     "footer", "div .footer", "footer p", "aside", "aside p", "aside h", "div .sidebar", "div .widget", "div .related a", "div .ad",
     "div .ads", "div .advert", "div .advertisement", "div .promo", "div .sponsored", "div .banner", "div .cookie", "div .cookie .notice",
     "div .consent", "div .notice", "div .popup", "div .modal", "form", "form label", "form button", "button", "div .newsletter form",
-    "div .subscribe", "div .search form", "div .share a", "div .social", "section .comments", "div .comments", "div .comment p",
+    "div .subscribe", "div .search form", "div .share a", "div .social", "section .comments", "section .comments p", "section .comments h", "div .comments", "div .comment p",
     "ol .comment .list li", "div .comment .body", "section .comments article", "div .copyright", "div .legal", "div .disclaimer",
 )
 
@@ -200,7 +200,7 @@ def fit(pages: Sequence[str | None], seed: int = 7) -> BlockLabeller:
     read = [blocks for page in pages if any(map(marked_label, blocks := page_blocks(page)))]
     plain = Block("text of an article", ("html", "body", "article", "p"), 0)
     read = read or [[plain] * 3]
-    read = (read * -(-64 // len(read))) if len(read) < 64 else read
+    read = read * max(1, TRAINING_PAGES // len(read))
     model = BlockLabeller.fresh(rng)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.parts.items()}
     step = 0
@@ -245,9 +245,10 @@ def main_texts(model: BlockLabeller, pages: Sequence[str | None]) -> list[str]:
 
 def train(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", most: int = TRAINING_PAGES) -> BlockLabeller:
     """Fit a labeller on at most ``most`` pages, drawn by a hash of their ids."""
-    drawn = pages.select(F.col(id_col).alias("_id")).where("_id is not null").distinct().orderBy(F.xxhash64("_id"), "_id").limit(most)
-    rows = pages.join(F.broadcast(drawn), pages[id_col] == drawn["_id"]).select("_id", F.col(html_col).alias("_html")).limit(2 * most).collect()
-    return fit([r["_html"] for r in sorted(rows, key=lambda r: (r["_id"], r["_html"] or ""))])
+    texts = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html"))
+    drawn = texts.select("id").where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(most)
+    rows = texts.join(F.broadcast(drawn), "id").groupBy("id").agg(F.max("html").alias("html")).collect()
+    return fit([r["html"] for r in sorted(rows, key=lambda r: r["id"])])
 
 
 def extract_main_text(pages: DataFrame, model: BlockLabeller, html_col: str = "html") -> DataFrame:

@@ -27,6 +27,12 @@ KMERS_KEPT = 2
 #: Numbers ranked in one step, which bounds the memory that long texts take.
 RANKED_AT_ONCE = 1 << 20
 
+#: Diagonals on either side that an alignment follows at first.
+FIRST_BAND = 6
+
+#: Cells of an alignment's band that are held as a table.
+BAND_CELLS = 1 << 21
+
 _STEP = 0xD1342543DE82EF95
 
 
@@ -77,57 +83,78 @@ def order_minhash(words: np.ndarray, sketches: int = SKETCHES, kept: int = KMERS
 
 
 def word_edits(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
-    """Fewest words to insert, delete or replace between two texts, or None beyond ``most``.
+    """Words to insert, delete or replace between two texts, or None if it takes more than ``most``.
 
-    Banded alignment: for each number of edits it keeps how far every diagonal of the
-    band reaches. Stretches of equal words are jumped over by comparing polynomial
-    hashes, doubling and halving the step, for all diagonals at once.
+    Banded alignment: only diagonals near those of the texts' ends are followed at
+    first, which settles most near-duplicates; the band widens until ``most`` edits
+    can't leave it. A narrow band may count more edits than the best alignment needs,
+    but never turns a pair down.
     """
     if len(a) > len(b):
         a, b = b, a
+    band = min(most, FIRST_BAND)
+    while (found := _edits_in_band(a, b, band, most)) is None and band < most:
+        band = min(most, 6 * band)
+    return found
+
+
+def _edits_in_band(a: np.ndarray, b: np.ndarray, band: int, most: int) -> int | None:
+    """Edits between ``a`` and the longer ``b`` on diagonals at most ``band`` beside those of their ends.
+
+    For each number of edits it keeps how far every diagonal reaches into ``a``, and
+    jumps over stretches of equal words.
+    """
     n, m = len(a), len(b)
-    if m - n > most:
+    goal = m - n
+    if goal > most:
         return None
+    first, last = max(-n, -band), min(m, goal + band)
+    diagonal = np.arange(first, last + 1)
+    slide = _stretches(a, b, first, last) if len(diagonal) * n <= BAND_CELLS else _hashed_stretches(a, b)
+    start, limit = np.maximum(0, -diagonal), np.minimum(n, m - diagonal)
+    # One place more on either side stands for the diagonals outside the band.
+    reach = np.full(len(diagonal) + 2, -2, dtype=np.int64)
+    reach[1 - first] = slide(np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64))[0]
+    for edits in range(most + 1):
+        if reach[1 + goal - first] >= n:
+            return edits
+        best = np.minimum(np.maximum(np.maximum(reach[1:-1], reach[2:]) + 1, reach[:-2]), limit)
+        reach[1:-1] = np.where(best >= start, slide(np.maximum(best, start), diagonal), -2)
+    return None
+
+
+def _stretches(a: np.ndarray, b: np.ndarray, first: int, last: int):
+    """Where the equal words from a place in ``a`` end, looked up in a table of the whole band."""
+    n = len(a)
+    places = np.arange(n, dtype=np.int32)
+    padded = np.concatenate((np.zeros(max(0, -first), b.dtype), b, np.zeros(max(0, last + n - len(b)), b.dtype)))
+    rows = np.lib.stride_tricks.sliding_window_view(padded, n)[first + max(0, -first) :][: last - first + 1]
+    ends = np.full((last - first + 1, n + 1), n, dtype=np.int32)
+    # Read backwards: the nearest place at which the words differ.
+    ends[:, :n] = np.minimum.accumulate(np.where(rows == a, np.int32(n), places)[:, ::-1], axis=1)[:, ::-1]
+    limit = len(b) - np.arange(first, last + 1)
+    return lambda i, diagonal: np.minimum(ends[diagonal - first, i], limit[diagonal - first])
+
+
+def _hashed_stretches(a: np.ndarray, b: np.ndarray):
+    """The same for long texts without the table: polynomial hashes of ever shorter stretches are compared."""
+    n, m = len(a), len(b)
     power = powers(_STEP, m + 1)
     sa, sb = prefix_sums(a * power[:n]), prefix_sums(b * power[:m])
-    top = 1 << max(0, n.bit_length())
 
     def slide(i: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """Move along each diagonal while the words are equal."""
-        step = top
+        step, shift = 1 << n.bit_length(), power[np.abs(diagonal)]
         while step:
             j = i + diagonal
-            ok = (i + step <= n) & (j + step <= m)
-            i2, j2 = np.where(ok, i + step, i), np.where(ok, j + step, j)
-            left, right = sa[i2] - sa[i], sb[j2] - sb[j]
-            shift = power[np.abs(diagonal)]
+            fits = (i + step <= n) & (j + step <= m)
+            to_i, to_j = np.where(fits, i + step, i), np.where(fits, j + step, j)
+            left, right = sa[to_i] - sa[i], sb[to_j] - sb[j]
             same = np.where(diagonal >= 0, left * shift == right, left == right * shift)
-            i = np.where(ok & same, i2, i)
+            i = np.where(fits & same, to_i, i)
             step >>= 1
         return i
 
-    goal = m - n
-    low = high = 0
-    reach = slide(np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64))
-    for edits in range(most + 1):
-        if low <= goal <= high and reach[goal - low] >= n:
-            return edits
-        if edits == most:
-            return None
-        # Diagonals from which the goal can't be reached with the edits left are outside the band.
-        new_low, new_high = max(low - 1, -n, goal - (most - edits - 1)), min(high + 1, m, goal + (most - edits - 1))
-        if new_low > new_high:
-            return None
-        diagonal = np.arange(new_low, new_high + 1)
-        wide = np.full(high - low + 5, -2, dtype=np.int64)
-        wide[2:-2] = reach
-        at = diagonal - low + 2
-        best = np.maximum(np.maximum(wide[at] + 1, wide[at + 1] + 1), wide[at - 1])
-        best = np.minimum(np.minimum(best, n), m - diagonal)
-        valid = (best >= 0) & (best + diagonal >= 0)
-        reach = np.where(valid, slide(np.where(valid, best, np.maximum(0, -diagonal)), diagonal), -2)
-        low, high = new_low, new_high
-    return None
+    return slide
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -138,20 +165,20 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.minimum(mine, sizes - mine).sum())
 
 
-def similar(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float | None:
-    """Share of the longer text's words left unedited by the best alignment, if it is at least ``least``."""
+def similar(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
+    """Whether an alignment leaves at least the share ``least`` of the longer text's words unedited.
+
+    Texts without words are like no other.
+    """
     longer = max(len(a), len(b))
-    if not longer:
-        return None
     most = int(longer * (1 - least) + 1e-9)
-    if abs(len(a) - len(b)) > most or common_words(a, b) < longer - most:
-        return None
-    edits = word_edits(a, b, most)
-    return None if edits is None else 1 - edits / longer
+    if not longer or abs(len(a) - len(b)) > most or common_words(a, b) < longer - most:
+        return False
+    return word_edits(a, b, most) is not None
 
 
 def similar_texts(docs: DataFrame, text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
-    """Links between different texts that are near-duplicates: (a, b, similarity).
+    """Links between different texts that are near-duplicates: (a, b).
 
     ``a`` and ``b`` are MD5 digests of whole texts. Texts that share a sketch form a
     group. Within it every text is compared with two others, those with the smallest
@@ -164,19 +191,22 @@ def similar_texts(docs: DataFrame, text_col: str = "text", least: float = SIMILA
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            keys = [order_minhash(word_hashes(t)) for t in byte_rows(batch.column(1))]
+            words = [word_hashes(t) for t in byte_rows(batch.column(1))]
+            keys = [order_minhash(w) for w in words]
             ends = np.cumsum([0, *map(len, keys)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys), pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["id", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, words), pa.int64()), lists], ["id", "n", "keys"])
 
-    sketched = texts.mapInArrow(sketch, "id binary, keys array<long>").checkpoint()
-    members = sketched.select("id", F.explode("keys").alias("key"))
-    ends = members.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(F.col("first") < F.col("last"))
+    sketched = texts.mapInArrow(sketch, "id binary, n long, keys array<long>").checkpoint()
+    members = sketched.select(F.struct("id", "n").alias("text"), F.explode("keys").alias("key"))
+    ends = members.groupBy("key").agg(F.min("text").alias("first"), F.max("text").alias("last")).where(F.col("first") < F.col("last"))
+    # Every word by which one text is longer is an edit, so lengths alone rule out most chance meetings.
+    near = F.least("text.n", "other.n") >= F.greatest("text.n", "other.n") * (least - 1e-9)
     pairs = (
         members.join(ends, "key")
-        .select("id", F.explode(F.array("first", "last")).alias("other"))
-        .where(F.col("id") != F.col("other"))
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+        .select("text", F.explode(F.array("first", "last")).alias("other"))
+        .where((F.col("text.id") != F.col("other.id")) & near)
+        .select(F.least("text.id", "other.id").alias("a"), F.greatest("text.id", "other.id").alias("b"))
         .distinct()
         .checkpoint()
     )
@@ -188,11 +218,10 @@ def similar_texts(docs: DataFrame, text_col: str = "text", least: float = SIMILA
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 64):
-            found = [similar(word_hashes(x), word_hashes(y), least) for x, y in zip(byte_rows(batch.column(2)), byte_rows(batch.column(3)), strict=True)]
-            out = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())], ["a", "b", "similarity"])
-            yield out.filter(out.column(2).is_valid())
+            alike = [similar(word_hashes(x), word_hashes(y), least) for x, y in zip(byte_rows(batch.column(2)), byte_rows(batch.column(3)), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a binary, b binary, similarity double")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -217,5 +246,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """One row of each class of :func:`near_duplicates`: that with the class's id."""
     classes = near_duplicates(docs, id_col, text_col)
     best = classes.where(F.col("id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("text_id").alias("_text"))
-    keyed = docs.withColumn("_text", F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))).withColumn("_id", F.col(id_col))
-    return one_row_each(keyed, best.withColumnRenamed("class_id", "_id"), ["_id", "_text"]).select(*[keyed[c] for c in docs.columns])
+    keyed = docs.select(
+        F.struct(*docs.columns).alias("row"),
+        F.col(id_col).alias("_id"),
+        F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))).alias("_text"),
+    )
+    return one_row_each(keyed, best.withColumnRenamed("class_id", "_id"), ["_id", "_text"]).select("row.*")

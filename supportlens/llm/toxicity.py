@@ -193,7 +193,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     for label in (0, 1):
         some = known.where(F.col("_label") == label).orderBy(F.xxhash64("_id"), "_id").limit(rows_per_label)
         drawn = some if drawn is None else drawn.unionByName(some)
-    rows = docs.join(F.broadcast(drawn), docs[id_col] == drawn["_id"]).select("_id", F.col(text_col).cast("binary").alias("_text"), "_label")
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("_text"))
+    rows = texts.join(F.broadcast(drawn), "_id")
     rows = sorted(rows.collect(), key=lambda r: (r["_id"], r["_text"] or b""))
     return fit([bytes(r["_text"]) if r["_text"] else None for r in rows], [r["_label"] for r in rows])
 
