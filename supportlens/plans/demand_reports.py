@@ -252,12 +252,12 @@ def contact_volume_forecast(
     spark: SparkSession,
     tables_dir: str,
     forecast_month: datetime.date | str | None = None,
-    history_months: int = 6,
+    history_months: int | None = None,
 ) -> DataFrame:
     """Next month's contacts per channel and country from the monthly history.
 
-    Each series is fitted with a least-squares line over its last
-    ``history_months`` observed months (Spark's ``regr_slope`` and
+    Each series is fitted with a least-squares line over all its earlier months, or over
+    those within ``history_months`` before the forecast month (Spark's ``regr_slope`` and
     ``regr_intercept`` aggregates) and extrapolated one month ahead, floored at
     zero. The forecast month defaults to the month after the default analysis
     month; only earlier months are used.
@@ -269,8 +269,9 @@ def contact_volume_forecast(
         .groupBy(CHANNEL, COUNTRY, "month")
         .agg(F.count(F.lit(1)).alias("contacts"))
         .withColumn("_x", F.months_between("month", F.lit(target.isoformat()).cast("date")).cast("double"))
-        .where(F.col("_x") >= F.lit(-float(history_months)))
     )
+    if history_months is not None:
+        monthly = monthly.where(F.col("_x") >= F.lit(-float(history_months)))
     y = F.col("contacts").cast("double")
     fit = monthly.groupBy(CHANNEL, COUNTRY).agg(
         F.count(F.lit(1)).alias("history_months"),

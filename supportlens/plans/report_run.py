@@ -6,7 +6,7 @@ channel cost allocation, and writes each to its own Parquet table partitioned by
 ``report_month``. Partitions are overwritten dynamically, so rerunning a month
 replaces that month's earlier output and leaves other months alone.
 
-The six reports share one input: unless the tables folder already holds a
+The six reports share one input: unless the caller passes a
 materialised current table, the run writes the current version of every contact
 once (partitioned by month) under ``<output_dir>/inputs`` and all reports read
 it. The raw deliveries are de-duplicated by one shuffle instead of six, and the
@@ -25,7 +25,7 @@ from supportlens.config import DEFAULT_MONTH
 from supportlens.operators.periods import date_lit, month_start
 from supportlens.plans import cost_reports, demand_reports, quality_reports, recontact_reports
 from supportlens.sources.ingest import write_table
-from supportlens.sources.tables import current_table_path, has_current_table, materialise_current_table
+from supportlens.sources.tables import CurrentTable, current_table_path, materialise_current_table
 from supportlens.workspace import run_folder
 
 STANDARD_REPORTS = {
@@ -42,8 +42,8 @@ def run_month(spark: SparkSession, tables_dir: str, output_dir: str, month: date
     """Write the six reports of ``month`` under ``output_dir``; returns their paths."""
     m = month_start(month)
     inputs = tables_dir
-    if not has_current_table(spark, tables_dir):
-        inputs = f"{output_dir}/inputs"
+    if not isinstance(tables_dir, CurrentTable):
+        inputs = CurrentTable(f"{output_dir}/inputs")
         materialise_current_table(spark, tables_dir, current_table_path(inputs))
     paths = {}
     for name, build in STANDARD_REPORTS.items():

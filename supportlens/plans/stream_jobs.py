@@ -19,14 +19,16 @@ from supportlens.streaming.current_table import read_current_table, start_curren
 from supportlens.streaming.daily_counts import read_daily_counts, start_daily_counts
 from supportlens.workspace import run_folder
 
-# Contact files in the tables folder that the streams read.
-SOURCE_FILES = "interactions*.parquet"
+
+def _source(tables_dir: str) -> str:
+    """The stored contacts: one Parquet file, or a folder of them as Spark writes it."""
+    return f"{tables_dir.rstrip('/')}/interactions*.parquet"
 
 
 def _run_current_table(spark: SparkSession, tables_dir: str, work_dir: str | None, job: str) -> str:
     work = work_dir or run_folder(spark, job)
     table = f"{work}/current"
-    query = start_current_table(spark, tables_dir, table, f"{work}/stream", file_glob=SOURCE_FILES)
+    query = start_current_table(spark, _source(tables_dir), table, f"{work}/stream")
     query.awaitTermination()
     return table
 
@@ -92,7 +94,7 @@ def stream_daily_channel_counts(
     arrived after the grace period."""
     work = work_dir or run_folder(spark, "stream_daily_channel_counts")
     query = start_daily_counts(
-        spark, tables_dir, f"{work}/out", f"{work}/stream", file_glob=SOURCE_FILES, grace_hours=grace_hours
+        spark, _source(tables_dir), f"{work}/out", f"{work}/stream", grace_hours=grace_hours
     )
     query.awaitTermination()
     return read_daily_counts(spark, f"{work}/out").orderBy("day", "interaction_channel")

@@ -68,7 +68,7 @@ def ingest_interactions(spark: SparkSession, tables_dir: str, output_dir: str) -
     partitioned by month. Returns the paths written."""
     raw = read_table(spark, tables_dir, "interactions")
     valid, rejected = split_interactions(raw)
-    paths = {"current": f"{output_dir}/interactions_current", "rejects": f"{output_dir}/interaction_rejects"}
+    paths = {"current": f"{output_dir}/interactions_valid", "rejects": f"{output_dir}/interaction_rejects"}
     write_table(rejected.select(ID, "loaded_at", "reject_reason"), paths["rejects"])
     write_table(current_table(valid), paths["current"], ["month"])
     return paths

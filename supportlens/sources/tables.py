@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime
 from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,28 +57,21 @@ def read_table(
     return df.select(*wanted)
 
 
-# Optional materialised table of current contact versions, partitioned by month.
+#: Name of the table of current contact versions, partitioned by month.
 CURRENT_TABLE = "interactions_current"
 
 
-def current_table_path(tables_dir: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{CURRENT_TABLE}"
-
+class CurrentTable(str):
+    """A tables folder whose materialised current table reports should read.
 
-def _read_materialised(spark: SparkSession, tables_dir: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(current_table_path(tables_dir))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    check_schema(df, "interactions")
-    return df
+    Reports given a plain path always work from the raw deliveries, whatever else lies
+    in the folder; wrapping the path says that the table written by
+    :func:`materialise_current_table` is fresh enough.
+    """
 
 
-def has_current_table(spark: SparkSession, tables_dir: str) -> bool:
-    """Whether ``tables_dir`` holds a materialised current table."""
-    return _read_materialised(spark, tables_dir) is not None
+def current_table_path(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{CURRENT_TABLE}"
 
 
 def read_current_interactions(
@@ -95,9 +87,8 @@ def read_current_interactions(
     along (the key and ``created_at`` are always kept), so the scan reads only
     what the report needs.
 
-    When ``tables_dir`` holds a materialised current table (see
-    ``materialise_current_table``), it is read instead of de-duplicating the raw
-    deliveries, and ``months`` (first and last month wanted, inclusive) prunes
+    When ``tables_dir`` is a :class:`CurrentTable`, its materialised table is read
+    instead of de-duplicating the raw deliveries, and ``months`` (first and last month wanted, inclusive) prunes
     its month partitions. Callers still apply their exact day filter.
     """
     if columns is None:
@@ -106,8 +97,9 @@ def read_current_interactions(
         cols = ["interaction_id", "created_at", "loaded_at"] + [
             c for c in columns if c not in ("interaction_id", "created_at", "loaded_at")
         ]
-    stored = _read_materialised(spark, tables_dir)
-    if stored is not None:
+    if isinstance(tables_dir, CurrentTable):
+        stored = spark.read.parquet(current_table_path(tables_dir))
+        check_schema(stored, "interactions")
         if months is not None:
             first, last = months
             stored = stored.where(
@@ -122,7 +114,7 @@ def read_current_interactions(
 def materialise_current_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> str:
     """Write the current version of every contact, partitioned by month.
 
-    Reports reading ``tables_dir`` then prune to the months they need and skip
+    Reports given ``CurrentTable(tables_dir)`` then prune to the months they need and skip
     the de-duplication shuffle. Rerun it (or keep it fresh with the streaming
     upsert) whenever new deliveries land. The whole table is replaced, since a
     corrected version can move a contact to another month. Returns the path

@@ -1,24 +1,21 @@
 """Keep a current-contact table up to date from a stream of contact rows.
 
-Each micro-batch is reduced to its latest version per contact and merged into a
-table partitioned by a hash bucket of ``interaction_id``: only the buckets the
-batch touches are read, merged (latest ``loaded_at`` wins) and overwritten.
-Merging is idempotent, so a micro-batch replayed after a failure or restart
-leaves the same table; progress is tracked in the stream's checkpoint.
+Each micro-batch is reduced to its latest version per contact and written to a folder
+of its own, so a small batch costs little however large the table is. A batch replayed
+after a failure or restart replaces only its own folder; stopping at any point loses
+nothing that earlier batches wrote. Readers take the latest version over all batches.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from supportlens.operators.current import latest_version
-from supportlens.sources.ingest import write_table
 from supportlens.sources.schemas import INTERACTIONS
 
-BUCKET = "_bucket"
-
 
 def contact_stream(
     spark: SparkSession,
@@ -36,27 +33,10 @@ def contact_stream(
     return reader.parquet(source_dir)
 
 
-def bucket_of(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def merge_batch(batch: DataFrame, table_dir: str, staging_dir: str, buckets: int) -> None:
-    """Merge one batch of contact rows into the bucketed current table."""
-    spark = batch.sparkSession
-    incoming = latest_version(batch.select(*INTERACTIONS.fieldNames())).withColumn(BUCKET, bucket_of("interaction_id", buckets))
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    merged = incoming.drop(BUCKET)
-    try:
-        existing = spark.read.parquet(table_dir).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        merged = existing.unionByName(merged)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    result = latest_version(merged).withColumn(BUCKET, bucket_of("interaction_id", buckets))
-    write_table(result, staging_dir)
-    write_table(spark.read.parquet(staging_dir), table_dir, [BUCKET])
+def write_batch(batch: DataFrame, table_dir: str, name: str) -> None:
+    """Write the latest versions in one batch to its folder, replacing an earlier attempt."""
+    rows = latest_version(batch.select(*INTERACTIONS.fieldNames()))
+    rows.write.mode("overwrite").parquet(f"{table_dir}/batch={name}")
 
 
 def start_current_table(
@@ -65,15 +45,14 @@ def start_current_table(
     table_dir: str,
     checkpoint_dir: str,
     file_glob: str | None = None,
-    buckets: int = 64,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the upsert stream; ``available_now`` processes what is there and stops."""
-    staging = f"{checkpoint_dir}/staging"
+    stream = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]  # several streams may feed one table
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, table_dir, staging, buckets)
+        write_batch(batch, table_dir, f"{stream}-{batch_id}")
 
     writer = (
         contact_stream(spark, source_dir, file_glob, max_files_per_trigger)
@@ -85,5 +64,5 @@ def start_current_table(
 
 
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The merged current table, one row per contact, stored columns only."""
-    return spark.read.parquet(table_dir).select(*INTERACTIONS.fieldNames())
+    """The current table, one row per contact with the latest ``loaded_at``, stored columns only."""
+    return latest_version(spark.read.parquet(table_dir).select(*INTERACTIONS.fieldNames()))

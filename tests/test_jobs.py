@@ -125,7 +125,7 @@ def test_risk_model_beats_chance_on_held_out_month(spark, sf001):
 def test_forecast_matches_least_squares(spark, sf001):
     fc = {(r["interaction_channel"], r["merchant_country"]): r for r in demand_reports.contact_volume_forecast(spark, sf001).collect()}
     monthly = cost_reports.month_contacts(spark, sf001, None, ["interaction_channel", "merchant_country"]).where(
-        (F.col("month") >= F.lit("2024-07-01").cast("date")) & (F.col("month") < F.lit("2025-01-01").cast("date"))
+        F.col("month") < F.lit("2025-01-01").cast("date")
     ).groupBy("interaction_channel", "merchant_country", "month").count().toPandas()
     for (ch, co), g in monthly.groupby(["interaction_channel", "merchant_country"], dropna=False):
         key = (None if pd.isna(ch) else ch, None if pd.isna(co) else co)
@@ -140,7 +140,7 @@ def test_materialised_current_table_gives_same_reports(spark, sf001, tmp_path):
     import shutil
 
     from supportlens.plans import quality_reports, recontact_reports
-    from supportlens.sources.tables import materialise_current_table
+    from supportlens.sources.tables import CurrentTable, materialise_current_table
 
     folder = tmp_path / "tables"
     folder.mkdir()
@@ -154,7 +154,7 @@ def test_materialised_current_table_gives_same_reports(spark, sf001, tmp_path):
     )
     before = [sorted(str(tuple(r)) for r in f(spark, str(folder)).collect()) for f in reports]
     materialise_current_table(spark, str(folder))
-    after = [sorted(str(tuple(r)) for r in f(spark, str(folder)).collect()) for f in reports]
+    after = [sorted(str(tuple(r)) for r in f(spark, CurrentTable(folder)).collect()) for f in reports]
     assert before == after
-    plan = recontact_reports.channel_performance_by_country(spark, str(folder))._jdf.queryExecution().executedPlan().toString()
+    plan = recontact_reports.channel_performance_by_country(spark, CurrentTable(folder))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "SortAggregate" not in plan

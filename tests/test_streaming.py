@@ -4,8 +4,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from supportlens.operators.current import latest_version
+from supportlens.plans.stream_jobs import stream_daily_channel_counts, stream_interactions_upsert
 from supportlens.sources.tables import read_table
-from supportlens.streaming.current_table import read_current_table, start_current_table
+from supportlens.streaming.current_table import read_current_table, start_current_table, write_batch
 from supportlens.streaming.daily_counts import day_closed, read_closed_days, read_daily_counts, start_daily_counts
 
 
@@ -42,6 +43,26 @@ def test_upsert_survives_restart(spark, sf0001, tmp_path):
     assert _rows(read_current_table(spark, table)) == _rows(expected)
 
 
+def test_a_batch_stopped_while_writing_is_replayed_without_loss(spark, sf0001, tmp_path):
+    import shutil
+
+    rows = read_table(spark, sf0001, "interactions")
+    first, second = rows.where("interaction_id % 2 = 0"), rows.where("interaction_id % 2 = 1")
+    table = str(tmp_path / "current")
+    write_batch(first, table, "s-0")
+    write_batch(second, table, "s-1")
+    shutil.rmtree(f"{table}/batch=s-1")  # the state after the old attempt is gone and before the new one is there
+    assert _rows(read_current_table(spark, table)) == _rows(latest_version(first))
+    write_batch(second, table, "s-1")
+    assert _rows(read_current_table(spark, table)) == _rows(latest_version(rows))
+
+
+def test_streams_read_a_file_and_a_folder_alike(spark, sf0001, tmp_path):
+    read_table(spark, sf0001, "interactions").repartition(3).write.parquet(str(tmp_path / "interactions.parquet"))
+    for job in (stream_interactions_upsert, stream_daily_channel_counts):
+        assert _rows(job(spark, str(tmp_path))) == _rows(job(spark, sf0001))
+
+
 def test_upsert_keeps_newer_version_when_older_arrives_later(spark, sf0001, tmp_path):
     raw = read_table(spark, sf0001, "interactions")
     newest = latest_version(raw)
