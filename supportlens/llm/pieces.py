@@ -156,6 +156,16 @@ class Pieces:
         return b"".join(map(self.piece_bytes.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
 
 
+    def decode_lists(self, lists: pa.ListArray) -> list[str | None]:
+        """The text of each list of ids; the bytes of all lists are put together in one step."""
+        ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+        taken = pa.array(self.piece_bytes, pa.large_binary()).take(lists.flatten())
+        places = np.frombuffer(taken.buffers()[1], dtype=np.int64)[ends] if len(taken) else ends
+        data = memoryview(taken.buffers()[2] or b"")
+        texts = [bytes(data[a:b]).removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(places[:-1], places[1:], strict=True)]
+        return [text if valid else None for text, valid in zip(texts, lists.is_valid().to_pylist(), strict=True)]
+
+
 def encode_batch(pieces: Pieces, texts: Sequence[str | None], known: dict[str, bytes]) -> list[np.ndarray]:
     """The ids of each text. ``known`` remembers words between calls."""
     units = [UNIT.findall(" " + text) if text else [] for text in texts]
@@ -202,7 +212,7 @@ def decode_texts(docs: DataFrame, pieces: Pieces, ids_col: str = "token_ids") ->
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(sent.value)
         for batch in small_batches(batches, 256):
-            texts = [None if ids.as_py() is None else pieces.decode(ids.values.to_pylist()) for ids in batch.column(at)]
+            texts = pieces.decode_lists(batch.column(at))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return kept.mapInArrow(decode, T.StructType([*kept.schema.fields, T.StructField("decoded", T.StringType())]))
