@@ -155,7 +155,6 @@ class Pieces:
         """The text of the ids, without the space that encoding puts in front."""
         return b"".join(map(self.piece_bytes.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
 
-
     def decode_lists(self, lists: pa.ListArray) -> list[str | None]:
         """The text of each list of ids; the bytes of all lists are put together in one step."""
         ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])

@@ -6,7 +6,7 @@ Every function takes the session and the folder that holds ``documents``, ``page
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supportlens.llm.decontamination import find_passages, hit_words
@@ -48,11 +48,15 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _labels(notices: Column) -> Column:
+    """The distinct labels of the notices, sorted and joined by commas."""
+    return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+
+
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in every document, exact ones counted and inexact ones added as labels."""
     found = scan_licenses(_read(spark, tables_dir, "documents"))
     exact = F.filter("notices", lambda n: (n["edits"] == 0) & n["label"].isin(*NAMED_LICENSES))
-    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda n: n["label"]))), ",")
     first = F.transform(exact, lambda n: n["first_word"])
     return found.select(
         F.col("id").alias("doc_id"),
@@ -60,8 +64,8 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size(exact).cast("long").alias("n_base"),
         F.array_min(first).alias("first_word"),
         F.array_max(first).alias("last_word"),
-        labels(exact).alias("base_labels"),
-        labels(F.col("notices")).alias("labels"),
+        _labels(exact).alias("base_labels"),
+        _labels(F.col("notices")).alias("labels"),
         F.coalesce(F.array_max(F.transform("notices", lambda n: n["similarity"])), F.lit(0.0)).alias("score"),
         "notices",
     )
@@ -86,17 +90,21 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marked.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
+def _page_number(record_id: str) -> Column:
+    """The page id in a column of record ids, null if there is none."""
+    return F.nullif(F.regexp_extract(record_id, r"^urn:page:(-?\d*)$", 1), F.lit("")).cast("long")
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store all pages in web archives, read them back and report each record."""
     path = run_folder(spark, "archives")
     write_archives(_read(spark, tables_dir, "pages"), path)
-    number = lambda c: F.nullif(F.regexp_extract(c, r"^urn:page:(-?\d*)$", 1), F.lit("")).cast("long")
     return read_archives(spark, path).select(
-        number("record_id").alias("page_id"),
+        _page_number("record_id").alias("page_id"),
         "payload_bytes",
         "payload_digest",
         "record_type",
-        number("refers_to").alias("refers_to"),
+        _page_number("refers_to").alias("refers_to"),
         "error",
     )
 
