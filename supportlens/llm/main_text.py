@@ -105,7 +105,9 @@ class BlockLabeller:
 
     @staticmethod
     def fresh(rng: np.random.Generator) -> BlockLabeller:
-        normal = lambda *shape, size=0.2: rng.normal(0, size, shape).astype(np.float32)
+        def normal(*shape: int, size: float = 0.2) -> np.ndarray:
+            return rng.normal(0, size, shape).astype(np.float32)
+
         parts = {"names": normal(NAME_BUCKETS, NAME_WIDTH, size=0.5), "words": normal(WORD_BUCKETS, WORD_WIDTH, size=0.1), "out": normal(2 * STATE), "bias": np.zeros(1, np.float32)}
         for way in ("ahead", "back"):
             parts |= {f"{way}_in": normal(INPUT, 4 * STATE), f"{way}_state": normal(STATE, 4 * STATE), f"{way}_bias": np.repeat(np.float32([0, 1, 0, 0]), STATE)}

@@ -155,8 +155,8 @@ def test_archives_give_back_every_page_and_report_faults(spark):
     last = {}
     for i, _, h in pages:
         last[h or ""] = i
-    digest = lambda h: base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode()
-    name = lambda i: f"urn:page:{'' if i is None else i}"
+    digest = lambda h: base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode()
+    name = lambda i: f"urn:page:{'' if i is None else i}"
     assert Counter((r["record_id"], r["record_type"], r["refers_to"], r["payload_bytes"], r["payload_digest"], r["error"]) for r in got) == Counter(
         (name(i), "response" if last[h or ""] == i else "revisit", None if last[h or ""] == i else name(last[h or ""]), len(h or ""), digest(h), None) for i, _, h in pages
     )
@@ -197,7 +197,7 @@ def test_pieces_decode_exactly_and_score_best(spark):
 def test_toxicity_reaches_unseen_endings_and_spellings(spark):
     rng = random.Random(7)
     endings = "ing er ed ly ness ful est ish".split()
-    make = lambda toxic, ends: sentence(rng, 60) + (f" grubl{rng.choice(ends)} vexok{rng.choice(ends)}" if toxic else "")
+    make = lambda toxic, ends: sentence(rng, 60) + (f" grubl{rng.choice(ends)} vexok{rng.choice(ends)}" if toxic else "")
     model = toxicity.fit([make(i % 2, endings[:5]).encode() for i in range(600)], [i % 2 for i in range(600)])
     scores = model.score([make(i % 2, endings[5:]).encode() for i in range(100)], {})
     assert sum((s >= 0.5) == (i % 2 == 1) for i, s in enumerate(scores)) >= 97
