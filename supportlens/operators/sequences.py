@@ -3,9 +3,9 @@
 Merchant codes can be collapsed (one code standing in for many merchants), so a
 single key may hold a large share of all contacts. A window partitioned by the
 key alone would send all of them to one task. These stages bucket each key's
-sequence by calendar day: per-(key, day) aggregates combine map-side, ordered
-windows then run over (key, day) buckets (bounded by the calendar) or inside one
-(key, day), and results join back on (key, day).
+sequence by calendar day or hour: aggregates per key and bucket combine map-side,
+ordered windows then run over a key's buckets (bounded by the calendar) or inside
+one bucket, and results join back on key and bucket.
 """
 
 from __future__ import annotations
@@ -71,27 +71,28 @@ def value_runs(df: DataFrame, key: str, ts: str, order: str, value: str) -> Data
     ``valid_to`` (ts of the next run's first event, null for the last run) and
     ``events``. Rows must have non-null key and value.
     """
-    day = F.to_date(F.col(ts))
-    rows = df.select(key, ts, order, value, day.alias("_day"))
+    # Hours, not days: the busiest merchant's day may hold millions of contacts.
+    hour = F.unix_date(F.to_date(F.col(ts))) * 24 + F.hour(F.col(ts))
+    rows = df.select(key, ts, order, value, hour.alias("_hour"))
     packed = F.struct(F.col(ts), F.col(order), F.col(value))
-    by_key = Window.partitionBy(key).orderBy("_day")
+    by_key = Window.partitionBy(key).orderBy("_hour")
     buckets = (
-        rows.groupBy(key, "_day")
+        rows.groupBy(key, "_hour")
         .agg(F.max(packed).alias("_last"))
         .withColumn("_prev_bucket_value", F.lag(F.col(f"_last.{value}")).over(by_key))
     )
-    in_day = Window.partitionBy(key, "_day").orderBy(ts, order)
-    prev = F.coalesce(F.lag(value).over(in_day), F.col("_prev_bucket_value"))
+    in_hour = Window.partitionBy(key, "_hour").orderBy(ts, order)
+    prev = F.coalesce(F.lag(value).over(in_hour), F.col("_prev_bucket_value"))
     marked = (
-        rows.join(buckets.select(key, "_day", "_prev_bucket_value"), [key, "_day"])
+        rows.join(buckets.select(key, "_hour", "_prev_bucket_value"), [key, "_hour"])
         .withColumn("_start", F.when(prev.isNull() | (prev != F.col(value)), 1).otherwise(0))
     )
-    day_starts = marked.groupBy(key, "_day").agg(F.sum("_start").alias("_day_starts"))
+    hour_starts = marked.groupBy(key, "_hour").agg(F.sum("_start").alias("_hour_starts"))
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    day_offsets = day_starts.withColumn("_offset", F.coalesce(F.sum("_day_starts").over(before), F.lit(0)))
-    numbered = marked.join(day_offsets.select(key, "_day", "_offset"), [key, "_day"]).withColumn(
+    hour_offsets = hour_starts.withColumn("_offset", F.coalesce(F.sum("_hour_starts").over(before), F.lit(0)))
+    numbered = marked.join(hour_offsets.select(key, "_hour", "_offset"), [key, "_hour"]).withColumn(
         "_run",
-        F.col("_offset") + F.sum("_start").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        F.col("_offset") + F.sum("_start").over(in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
     runs = numbered.groupBy(key, "_run").agg(
         F.max(value).alias(value),
