@@ -51,19 +51,21 @@ def dense_rank_by(df: DataFrame, metric: str, within: Sequence[str] = (), name:
     return df.withColumn(name, F.dense_rank().over(w).cast("long"))
 
 
-def cumulative_curve(anchors: DataFrame, by: Sequence[str], thresholds: Sequence[int]) -> DataFrame:
+def cumulative_curve(sequenced: DataFrame, by: Sequence[str], thresholds: Sequence[int], flag: str = "is_resolving_interaction") -> DataFrame:
     """Per group: anchors, anchors with any follow-up, and the cumulative shares.
 
+    Contacts that are no anchors only make sure that their group gets a row.
+
     Each ``pct_recontact_within_<N>d`` divides anchors with a gap of at most N days
     by the anchors that have a gap at all, so the curve ends at 1.
     """
-    gap = F.col("days_to_next")
+    gap = F.when(is_true(flag), F.col("days_to_next"))
     aggs = [
-        F.count(F.lit(1)).alias("total_resolving_interactions"),
+        F.count_if(is_true(flag)).alias("total_resolving_interactions"),
         F.count(gap).alias("resolving_with_recontact"),
     ]
     aggs += [F.count_if(gap <= F.lit(t)).alias(f"_within_{t}") for t in thresholds]
-    out = anchors.groupBy(*by).agg(*aggs)
+    out = sequenced.groupBy(*by).agg(*aggs)
     shares = [
         ratio(f"_within_{t}", "resolving_with_recontact").alias(f"pct_recontact_within_{t}d")
         for t in thresholds

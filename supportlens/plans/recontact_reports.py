@@ -49,9 +49,12 @@ def resolution_window_curve(
     month: Month = DEFAULT_MONTH,
     thresholds: Sequence[int] = CURVE_THRESHOLDS,
 ) -> DataFrame:
-    """Cumulative share of recontacted anchors that came back within each threshold."""
-    anchors = month_anchors(spark, tables_dir, month)
-    return cumulative_curve(anchors, ["month"], thresholds).orderBy("month")
+    """Cumulative share of recontacted anchors that came back within each threshold.
+
+    A month whose contacts resolve nothing has counts of 0 and null shares.
+    """
+    contacts = sequenced_contacts(spark, tables_dir, month)
+    return cumulative_curve(contacts, ["month"], thresholds).orderBy("month")
 
 
 def resolution_window_by_channel(
@@ -535,8 +538,7 @@ def recommend_resolution_window(
     """The cumulative recontact curve in long form with the share gained per day
     up to the next threshold; the first threshold whose daily gain falls below
     ``min_daily_gain`` is recommended (the last threshold when none does)."""
-    anchors = month_anchors(spark, tables_dir, month)
-    curve = cumulative_curve(anchors, ["month"], thresholds)
+    curve = cumulative_curve(sequenced_contacts(spark, tables_dir, month), ["month"], thresholds)
     long = curve.unpivot(
         ["month"], [f"pct_recontact_within_{t}d" for t in thresholds], "_name", "pct_recontact_within"
     ).withColumn("threshold_days", F.regexp_extract("_name", r"(\d+)", 1).cast("int"))

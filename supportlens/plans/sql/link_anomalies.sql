@@ -23,4 +23,4 @@ SELECT 'extra_copy' AS anomaly, (SELECT count(*) FROM followup_links) - (SELECT
 UNION ALL SELECT 'self_link', count(*) FROM e WHERE a = b
 UNION ALL SELECT 'unknown_end', count(*) FROM e WHERE NOT ak OR NOT bk
 UNION ALL SELECT 'cross_merchant', count(*) FROM e WHERE ak AND bk AND am <> bm
-UNION ALL SELECT 'reversed_pair', count(*) FROM e WHERE rev AND a <> b
+UNION ALL SELECT 'reversed_pair', count(*) FROM e WHERE rev

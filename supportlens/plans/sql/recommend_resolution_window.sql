@@ -18,7 +18,7 @@ c AS (
            date_diff('day', day, lead(day) OVER (PARTITION BY merchant_code, classification_product ORDER BY day, interaction_id)) AS gap
     FROM c WHERE day >= DATE '2024-12-01' AND day < DATE '2025-01-01'
 ),
-anchors AS (SELECT * FROM seq WHERE is_resolving_interaction), cu AS (
+anchors AS (SELECT month, is_resolving_interaction, CASE WHEN is_resolving_interaction THEN gap END AS gap FROM seq), cu AS (
     SELECT month, t.threshold_days,
            (count(*) FILTER (WHERE gap <= t.threshold_days))::DOUBLE / NULLIF(count(gap), 0) AS pct_recontact_within
     FROM anchors, (VALUES (1), (3), (7), (10), (14), (30)) t(threshold_days)

@@ -18,8 +18,8 @@ c AS (
            date_diff('day', day, lead(day) OVER (PARTITION BY merchant_code, classification_product ORDER BY day, interaction_id)) AS gap
     FROM c WHERE day >= DATE '2024-12-01' AND day < DATE '2025-01-01'
 ),
-anchors AS (SELECT * FROM seq WHERE is_resolving_interaction)
-SELECT month, count(*) AS total_resolving_interactions, count(gap) AS resolving_with_recontact,
+anchors AS (SELECT month, is_resolving_interaction, CASE WHEN is_resolving_interaction THEN gap END AS gap FROM seq)
+SELECT month, count(*) FILTER (WHERE is_resolving_interaction) AS total_resolving_interactions, count(gap) AS resolving_with_recontact,
        (count(*) FILTER (WHERE gap <= 1))::DOUBLE / NULLIF(count(gap), 0) AS pct_recontact_within_1d,
        (count(*) FILTER (WHERE gap <= 3))::DOUBLE / NULLIF(count(gap), 0) AS pct_recontact_within_3d,
        (count(*) FILTER (WHERE gap <= 7))::DOUBLE / NULLIF(count(gap), 0) AS pct_recontact_within_7d,

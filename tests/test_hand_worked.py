@@ -5,7 +5,7 @@ import pytest
 
 from supportlens.operators.threads import with_thread_gaps
 from supportlens.operators.periods import with_periods
-from supportlens.plans import cost_reports, demand_reports, quality_reports, recontact_reports, survey_reports
+from supportlens.plans import cost_reports, demand_reports, link_reports, quality_reports, recontact_reports, survey_reports
 from tables import HAND_WORKED, interaction_frame, write_tables
 
 
@@ -236,3 +236,62 @@ def test_agent_handling_time_quantiles(spark, tmp_path):
     # The same agent id under another provider is its own group: COMPANY_2 has 900, 1200, 2400 and 5400 s.
     c2 = got[("COMPANY_2", "A1")]
     assert (c2["contacts_measured"], c2["median_handling_sec"], c2["p95_handling_sec"]) == (4, 1200.0, 5400.0)
+
+
+def test_recommended_window(spark, hand):
+    got = {r["threshold_days"]: (r["daily_gain"], r["is_recommended"]) for r in rows(recontact_reports.recommend_resolution_window(spark, hand))}
+    # The curve rises by a sixth at each threshold; only the 16 days after day 14 bring less than 2 points a day.
+    assert [t for t, (_, best) in got.items() if best] == [14]
+    assert got[1][0] == pytest.approx(1 / 12) and got[14][0] == pytest.approx(1 / 96) and got[30][0] is None
+
+
+def test_month_without_anchors_has_a_row(spark, tmp_path):
+    contact = (1, "M1", 1, "NL", "x", "call", "p", "2024-12-05 10:00:00", False, 1, 60)
+    folder = write_tables(tmp_path / "open", interaction_frame([contact]))
+    (r,) = rows(recontact_reports.resolution_window_curve(spark, folder))
+    assert (r["total_resolving_interactions"], r["resolving_with_recontact"], r["pct_recontact_within_30d"]) == (0, 0, None)
+    advice = rows(recontact_reports.recommend_resolution_window(spark, folder))
+    assert [r["threshold_days"] for r in advice if r["is_recommended"]] == [30] and len(advice) == 6
+
+
+def test_response_times(spark, hand):
+    got = {r["interaction_channel"]: tuple(r.values())[1:] for r in rows(cost_reports.response_time_sla(spark, hand, target_seconds=25))}
+    # Calls were answered after 20, 25, 30 and 40 seconds; one of the five chats was not measured.
+    assert got == {"call": (4, 28.75, 25.0, 40.0, 0.5), "chat": (4, 12.5, 10.0, 20.0, 1.0),
+                   "email": (3, 4200.0, 3600.0, 7200.0, 0.0), None: (1, 60.0, 60.0, 60.0, 0.0)}
+
+
+def test_scorecards(spark, hand):
+    channels = {r["interaction_channel"]: r for r in rows(cost_reports.channel_scorecard(spark, hand))}
+    # Overall 3 of 10 anchors come back and a contact costs 500,000 / 11; email alone is worse in both.
+    assert {c: r["label"] for c, r in channels.items()} == {"call": "monitor", "chat": "monitor", "email": "redesign", None: "monitor"}
+    assert channels["chat"]["demand_share"] == pytest.approx(5 / 13) and channels["call"]["rate_7d"] == pytest.approx(1 / 3)
+    providers = {r["agent_company"]: r["label"] for r in rows(cost_reports.provider_scorecard(spark, hand))}
+    # COMPANY_3 has 1 of 4 back and handles cheap chats; COMPANY_2 has 1 of 3 back and most of the email hours.
+    assert providers == {"COMPANY_1": "monitor", "COMPANY_2": "redesign", "COMPANY_3": "favour"}
+
+
+def test_clean_months(spark, tmp_path):
+    domains = quality_reports.DOMAINS
+    n = max(map(len, domains.values()))
+    contacts = [(m * 100 + i, f"M{i}", 1, "NL", "x", "call", "p", f"2024-{m}-05 10:00:00", True, 1, 60) for m in (10, 11, 12) for i in range(n)]
+    frame = interaction_frame(contacts)
+    for column, values in domains.items():
+        frame[column] = [values[i % len(values)] for i in range(n)] * 3
+    # November lacks a country, December a third or more of its handling times.
+    missing = domains["merchant_country"][0]
+    november, december = frame["created_at"].dt.month == 11, frame["created_at"].dt.month == 12
+    frame.loc[november & (frame["merchant_country"] == missing), "merchant_country"] = domains["merchant_country"][1]
+    frame.loc[december & (frame["interaction_id"] % 100 < (n + 2) // 3), "interaction_handling_time"] = None
+    folder = write_tables(tmp_path / "months", frame)
+    got = {r["month"].month: (r["rows"], r["all_present"], r["is_usable"]) for r in rows(quality_reports.clean_months(spark, folder, max_null_share=0.3))}
+    assert got == {10: (n, True, True), 11: (n, False, False), 12: (n, True, False)}
+
+
+def test_reversed_pairs_include_self_links(spark, tmp_path):
+    at = pd.Timestamp("2024-12-20")
+    links = pd.DataFrame([(1, 1, "agent", at), (2, 3, "agent", at), (3, 2, "agent", at), (4, 2, "agent", at)],
+                         columns=["interaction_id", "original_interaction_id", "link_source", "linked_at"])
+    folder = write_tables(tmp_path / "links", interaction_frame(HAND_WORKED), links=links)
+    got = {r["anomaly"]: r["rows"] for r in rows(link_reports.link_anomalies(spark, folder))}
+    assert got == {"extra_copy": 0, "self_link": 1, "unknown_end": 0, "cross_merchant": 0, "reversed_pair": 3}
