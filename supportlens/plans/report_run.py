@@ -3,8 +3,8 @@
 For month M it computes the data-quality checks, the resolution-window curve,
 the channel and provider recontact rankings, the product repeat contacts and the
 channel cost allocation, and writes each to its own Parquet table partitioned by
-``report_month``. Partitions are overwritten dynamically, so rerunning a month
-replaces that month's earlier output and leaves other months alone.
+``report_month``. A run writes the month's partition folder, so rerunning a month
+replaces its earlier output, even by an empty report, and leaves other months alone.
 
 The six reports share one input: unless the caller passes a
 materialised current table, the run writes the current version of every contact
@@ -47,9 +47,8 @@ def run_month(spark: SparkSession, tables_dir: str, output_dir: str, month: date
         materialise_current_table(spark, tables_dir, current_table_path(inputs))
     paths = {}
     for name, build in STANDARD_REPORTS.items():
-        report = build(spark, inputs, m).withColumn("report_month", date_lit(m))
         paths[name] = f"{output_dir}/{name}"
-        write_table(report, paths[name], ["report_month"])
+        write_table(build(spark, inputs, m), f"{paths[name]}/report_month={m.isoformat()}")
     return paths
 
 

@@ -1,9 +1,9 @@
 """Ingest jobs: validate raw extracts, quarantine bad rows, write clean tables.
 
 Every job reads with the declared schema (failing on a mismatch), writes the
-rows it rejects to a quarantine table with a reason, and writes its clean table
-with dynamic partition overwrite, so a rerun replaces what it wrote before and
-never duplicates it.
+rows it rejects to a quarantine table with a reason, and writes its clean table.
+A rerun replaces both tables whole, so a contact corrected into another month
+never stays in its old one as well.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from supportlens.sources.tables import read_table
 ID = "interaction_id"
 ORIGINAL = "original_interaction_id"
 
+
 def interaction_rules() -> tuple:
     """Validation rules of contact rows, in the order they are checked."""
     return (
@@ -34,8 +35,8 @@ def first_failing_rule(rules) -> Column:
     return reason
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write Parquet, replacing only the partitions present in ``df``.
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, whole: bool = False) -> None:
+    """Write Parquet, replacing only the partitions present in ``df``, or the ``whole`` table.
 
     A partitioned write is rebalanced on its partition columns first, so each
     partition folder gets a few files of reasonable size instead of one small
@@ -44,7 +45,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -70,7 +71,7 @@ def ingest_interactions(spark: SparkSession, tables_dir: str, output_dir: str) -
     valid, rejected = split_interactions(raw)
     paths = {"current": f"{output_dir}/interactions_valid", "rejects": f"{output_dir}/interaction_rejects"}
     write_table(rejected.select(ID, "loaded_at", "reject_reason"), paths["rejects"])
-    write_table(current_table(valid), paths["current"], ["month"])
+    write_table(current_table(valid), paths["current"], ["month"], whole=True)
     return paths
 
 

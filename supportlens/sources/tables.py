@@ -1,6 +1,8 @@
 """Readers for the support tables.
 
-Each table is one Parquet dataset named ``<tables_dir>/<name>.parquet``. The
+Each table is one Parquet dataset named ``<tables_dir>/<name>.parquet``. Instead of
+a folder, every report also takes a mapping from table names to DataFrames or to
+names of catalogue tables, such as ``{"interactions": "support.interactions"}``. The
 readers check the stored schema against the declaration, so a renamed or retyped
 column fails the job at planning time, and only the requested columns reach the
 Parquet scan.
@@ -9,10 +11,11 @@ Parquet scan.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from supportlens.operators.current import latest_version
 from supportlens.operators.periods import with_periods
@@ -23,6 +26,10 @@ class SchemaMismatch(ValueError):
     """The stored columns of a table differ from its declared schema."""
 
 
+#: Where tables are: a folder, or DataFrames and catalogue names by table name.
+Tables = str | Mapping[str, DataFrame | str]
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -44,14 +51,21 @@ def check_schema(df: DataFrame, name: str) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def open_table(spark: SparkSession, tables_dir: Tables, name: str) -> DataFrame:
+    if isinstance(tables_dir, str):
+        return spark.read.parquet(table_path(tables_dir, name))
+    source = tables_dir[name]
+    return spark.table(source) if isinstance(source, str) else source
+
+
 def read_table(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: Tables,
     name: str,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read a declared table, optionally keeping only some of its columns."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    df = open_table(spark, tables_dir, name)
     check_schema(df, name)
     wanted = list(columns) if columns is not None else DECLARED[name].fieldNames()
     return df.select(*wanted)
@@ -65,18 +79,34 @@ class CurrentTable(str):
     """A tables folder whose materialised current table reports should read.
 
     Reports given a plain path always work from the raw deliveries, whatever else lies
-    in the folder; wrapping the path says that the table written by
-    :func:`materialise_current_table` is fresh enough.
+    in the folder; wrapping the path says that they may use the table written by
+    :func:`materialise_current_table`. With ``deliveries``, where the raw contacts
+    are, rows loaded since that table was written are taken into account; without,
+    it counts as fresh enough.
     """
 
+    deliveries: Tables | None
+
+    def __new__(cls, tables_dir: str, deliveries: Tables | None = None) -> CurrentTable:
+        self = super().__new__(cls, tables_dir)
+        self.deliveries = deliveries
+        return self
+
 
 def current_table_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/{CURRENT_TABLE}"
 
 
+def _loaded_since(raw: DataFrame, until: datetime.datetime | None) -> DataFrame:
+    """Rows loaded at ``until`` or later; those tied with it are read again, so ties resolve as in a full read."""
+    if until is None:
+        return raw
+    return raw.where(F.col("loaded_at") >= F.lit(until.isoformat(sep=" ")).cast("timestamp_ntz"))
+
+
 def read_current_interactions(
     spark: SparkSession,
-    tables_dir: str,
+    tables_dir: Tables,
     columns: Iterable[str] | None = None,
     months: tuple[datetime.date, datetime.date] | None = None,
 ) -> DataFrame:
@@ -88,8 +118,10 @@ def read_current_interactions(
     what the report needs.
 
     When ``tables_dir`` is a :class:`CurrentTable`, its materialised table is read
-    instead of de-duplicating the raw deliveries, and ``months`` (first and last month wanted, inclusive) prunes
-    its month partitions. Callers still apply their exact day filter.
+    instead of de-duplicating the raw deliveries, and ``months`` (first and last month
+    wanted, inclusive) prunes its month partitions. Newer deliveries, if asked for,
+    replace the stored versions, also when they move a contact into or out of these
+    months. Callers still apply their exact day filter.
     """
     if columns is None:
         cols = DECLARED["interactions"].fieldNames()
@@ -98,30 +130,42 @@ def read_current_interactions(
             c for c in columns if c not in ("interaction_id", "created_at", "loaded_at")
         ]
     if isinstance(tables_dir, CurrentTable):
-        stored = spark.read.parquet(current_table_path(tables_dir))
-        check_schema(stored, "interactions")
+        # The schema is given because a table without contacts holds no file to take it from.
+        schema = T.StructType([*DECLARED["interactions"].fields, *[T.StructField(c, T.DateType()) for c in ("created_day", "month")]])
+        stored = spark.read.schema(schema).parquet(current_table_path(tables_dir))
         if months is not None:
             first, last = months
             stored = stored.where(
                 (F.col("month") >= F.lit(first.isoformat()).cast("date"))
                 & (F.col("month") <= F.lit(last.isoformat()).cast("date"))
             )
-        return stored.select(*cols, F.col("created_day").cast("date"), F.col("month").cast("date"))
+        if tables_dir.deliveries is not None:
+            until = spark.read.parquet(_loaded_until_path(current_table_path(tables_dir))).first()[0]
+            newer = _loaded_since(read_table(spark, tables_dir.deliveries, "interactions", cols), until)
+            return with_periods(latest_version(stored.select(*cols).unionByName(newer)))
+        return stored.select(*cols, "created_day", "month")
     raw = read_table(spark, tables_dir, "interactions", cols)
     return with_periods(latest_version(raw))
 
 
-def materialise_current_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> str:
+def _loaded_until_path(table: str) -> str:
+    return f"{table}_loaded_until"
+
+
+def materialise_current_table(spark: SparkSession, tables_dir: Tables, output_dir: str | None = None) -> str:
     """Write the current version of every contact, partitioned by month.
 
     Reports given ``CurrentTable(tables_dir)`` then prune to the months they need and skip
     the de-duplication shuffle. Rerun it (or keep it fresh with the streaming
     upsert) whenever new deliveries land. The whole table is replaced, since a
-    corrected version can move a contact to another month. Returns the path
-    written.
+    corrected version can move a contact to another month. The latest load time it
+    covers is stored beside it, after the table itself: a run that stops in between
+    leaves an earlier time, which costs later readers some rows but no result.
+    Returns the path written.
     """
     path = output_dir or current_table_path(tables_dir)
     raw = read_table(spark, tables_dir, "interactions")
+    until = raw.agg(F.max("loaded_at").alias("loaded_until")).first()[0]
     (
         with_periods(latest_version(raw))
         .hint("rebalance", "month")
@@ -130,4 +174,6 @@ def materialise_current_table(spark: SparkSession, tables_dir: str, output_dir:
         .partitionBy("month")
         .parquet(path)
     )
+    covered = F.lit(None if until is None else until.isoformat(sep=" ")).cast("timestamp_ntz")
+    spark.range(1).select(covered.alias("loaded_until")).write.mode("overwrite").parquet(_loaded_until_path(path))
     return path

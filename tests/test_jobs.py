@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from supportlens.plans import cost_reports, demand_reports, ingest_jobs, model_jobs, report_run
 from supportlens.plans.common import sequenced_contacts
-from supportlens.sources.tables import SchemaMismatch, read_table
+from supportlens.sources.tables import CurrentTable, SchemaMismatch, materialise_current_table, read_table
 from oracle import compare_rows
 from tables import HAND_WORKED, interaction_frame, write_tables
 
@@ -140,7 +140,6 @@ def test_materialised_current_table_gives_same_reports(spark, sf001, tmp_path):
     import shutil
 
     from supportlens.plans import quality_reports, recontact_reports
-    from supportlens.sources.tables import CurrentTable, materialise_current_table
 
     folder = tmp_path / "tables"
     folder.mkdir()
@@ -158,3 +157,68 @@ def test_materialised_current_table_gives_same_reports(spark, sf001, tmp_path):
     assert before == after
     plan = recontact_reports.channel_performance_by_country(spark, CurrentTable(folder))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "SortAggregate" not in plan
+
+
+def _corrected(frame, contact, created_at):
+    """A later version of a contact that was created at another time."""
+    row = frame[frame.interaction_id == contact].copy()
+    row["created_at"] = pd.Timestamp(created_at)
+    row["loaded_at"] = pd.Timestamp("2025-02-01")
+    return row
+
+
+def test_ingest_rerun_moves_contact_to_its_new_month(spark, tmp_path):
+    frame = interaction_frame(HAND_WORKED[:1])
+    out = str(tmp_path / "out")
+    ingest_jobs.ingest_interactions(spark, write_tables(tmp_path / "a", frame), out).collect()
+    moved = pd.concat([frame, _corrected(frame, 1, "2024-12-02 10:00:00")])
+    ingest_jobs.ingest_interactions(spark, write_tables(tmp_path / "b", moved), out).collect()
+    stored = spark.read.parquet(f"{out}/interactions_valid").collect()
+    assert [(r["interaction_id"], str(r["month"])) for r in stored] == [(1, "2024-12-01")]
+
+
+def test_monthly_rerun_without_contacts_clears_the_month(spark, tmp_path):
+    out = str(tmp_path / "reports")
+    full, empty = (write_tables(tmp_path / n, interaction_frame(r)) for n, r in (("full", HAND_WORKED), ("empty", [])))
+    assert all(r["rows"] for r in report_run.monthly_report_run(spark, full, output_dir=out).collect())
+    november = report_run.run_month(spark, full, out, "2024-11-01")["product_repeat_contacts"]
+    assert {r["report"]: r["rows"] for r in report_run.monthly_report_run(spark, empty, output_dir=out).collect()} == dict.fromkeys(report_run.STANDARD_REPORTS, 0)
+    assert [str(r[0]) for r in spark.read.parquet(november).select("report_month").distinct().collect()] == ["2024-11-01"]
+
+
+def test_current_table_with_newer_deliveries(spark, tmp_path):
+    frame = interaction_frame(HAND_WORKED)
+    folder = write_tables(tmp_path / "tables", frame)
+    materialise_current_table(spark, folder)
+    # Contact 1 moves into December, contact 8 out of it, and contact 99 is new.
+    new = _corrected(frame, 12, "2024-12-03 10:00:00").assign(interaction_id=99)
+    later = pd.concat([frame, _corrected(frame, 1, "2024-12-01 08:00:00"), _corrected(frame, 8, "2024-10-02 12:00:00"), new])
+    write_tables(tmp_path / "tables", later)
+    for build in report_run.STANDARD_REPORTS.values():
+        expected = build(spark, folder, "2024-12-01")
+        got = build(spark, CurrentTable(folder, deliveries=folder), "2024-12-01")
+        assert got.collect() == expected.collect()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(loaded_at" in plan and "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_reports_read_frames_and_catalogue_tables(spark, tmp_path):
+    folder = write_tables(tmp_path / "tables", interaction_frame(HAND_WORKED))
+    contacts = spark.read.parquet(f"{folder}/interactions.parquet")
+    contacts.createOrReplaceTempView("support_contacts")
+    for build in report_run.STANDARD_REPORTS.values():
+        expected = build(spark, folder, "2024-12-01").collect()
+        assert build(spark, {"interactions": contacts}, "2024-12-01").collect() == expected
+        assert build(spark, {"interactions": "support_contacts"}, "2024-12-01").collect() == expected
+
+
+def test_forecast_of_a_held_out_month(spark, sf001):
+    """December, forecast from earlier months, against the plain mean of each series' history."""
+    series = ["interaction_channel", "merchant_country"]
+    contacts = cost_reports.month_contacts(spark, sf001, None, series).groupBy(*series, "month").count().toPandas().fillna("none")
+    december = pd.to_datetime(contacts["month"]) == "2024-12-01"
+    earlier = contacts[pd.to_datetime(contacts["month"]) < "2024-12-01"].groupby(series)["count"].mean()
+    actual = contacts[december].set_index(series)["count"]
+    forecast = demand_reports.contact_volume_forecast(spark, sf001, "2024-12-01").toPandas().fillna({c: "none" for c in series})
+    error = lambda guess: guess.sub(actual, fill_value=0).abs().sum()
+    assert error(forecast.set_index(series)["forecast_contacts"]) <= error(earlier)
