@@ -21,7 +21,7 @@ KMER_WORDS = 5
 SIMILARITY = 0.8
 
 #: Sketches of each text and k-mers in each sketch.
-SKETCHES = 20
+SKETCHES = 40
 KMERS_KEPT = 2
 
 #: Numbers ranked in one step, which bounds the memory that long texts take.

@@ -147,6 +147,21 @@ def test_near_duplicates_find_edited_texts_and_leave_others(spark):
     assert kept.columns == ["doc_id", "text", "kept", "_id"] and kept.where("_id = 1").count() == 40 + len(ODD) - 2
 
 
+def test_near_duplicate_classes_match_all_pairs(spark):
+    """Short, rather heavily edited texts, half of which begin with the same passage."""
+    rng = random.Random(8)
+    passage, rows = sentence(rng, 20, 5000), []
+    for g in range(150):
+        base = f"{passage if g % 2 else ''} {sentence(rng, rng.randrange(20, 60), 5000)}".split()
+        rows += [(3 * g + c, " ".join("edited" if rng.random() < 0.05 * c else w for w in base)) for c in range(3)]
+    hashed = [words.word_hashes(t.encode()) for _, t in rows]
+    got = {r["id"]: r["class_id"] for r in near_dedup.near_duplicates(docs(spark, rows)).collect()}
+    links = [(i, j) for i in range(len(rows)) for j in range(i) if near_dedup.similar(hashed[i], hashed[j])]
+    assert len(links) > 300 and sum(got[i] == got[j] for i, j in links) >= 0.99 * len(links)
+    linked = {i for pair in links for i in pair}
+    assert all(got[i] == i for i, _ in rows if i not in linked)
+
+
 def test_archives_give_back_every_page_and_report_faults(spark):
     pages = [(i, f"http://a.example/{i}\r\nx", f"<p>{'word ' * (i % 30)}</p>") for i in range(300)] + [(400, None, None), (401, "u", ""), (None, "v", "once")]
     path = run_folder(spark, "archive-test")
