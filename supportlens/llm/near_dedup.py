@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,10 @@ FIRST_BAND = 6
 #: Cells of an alignment's band that are held as a table.
 BAND_CELLS = 1 << 21
 
+#: Steps between lengths that the short name of a text tells apart, as a logarithm, and their number.
+LENGTH_STEP = 0.02
+LENGTHS = 1 << 11
+
 _STEP = 0xD1342543DE82EF95
 
 
@@ -177,12 +181,24 @@ def similar(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
     return word_edits(a, b, most) is not None
 
 
+def short_names(digests: Sequence[bytes], lengths: Sequence[int]) -> np.ndarray:
+    """A text's digest and number of words in one number, which groups and joins cheaply.
+
+    The upper bits are the start of the digest; the lower ones tell the length in
+    steps of :data:`LENGTH_STEP` on a logarithmic scale. Should two texts share a
+    name, both are compared wherever one is.
+    """
+    start = np.frombuffer(b"".join(d[:8] for d in digests), dtype=">u8").astype(np.uint64)
+    steps = (np.log(np.maximum(lengths, 1)) / LENGTH_STEP).astype(np.uint64)
+    return (start * np.uint64(LENGTHS) + steps).view(np.int64)
+
+
 def similar_texts(docs: DataFrame, text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
     """Links between different texts that are near-duplicates: (a, b).
 
     ``a`` and ``b`` are MD5 digests of whole texts. Texts that share a sketch form a
     group. Within it every text is compared with two others, those with the smallest
-    and the largest digest, so a group of any size costs two comparisons a member and
+    and the largest of :func:`short_names`, so a group of any size costs two comparisons a member and
     copies of one text count once. Each text belongs to as many groups as it has
     sketches; a pair that one group does not compare meets again in others.
     """
@@ -195,33 +211,36 @@ def similar_texts(docs: DataFrame, text_col: str = "text", least: float = SIMILA
             keys = [order_minhash(w) for w in words]
             ends = np.cumsum([0, *map(len, keys)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys), pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, words), pa.int64()), lists], ["id", "n", "keys"])
+            numbers = short_names(batch.column(0).to_pylist(), [len(w) for w in words])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(numbers), lists], ["id", "name", "keys"])
 
-    sketched = texts.mapInArrow(sketch, "id binary, n long, keys array<long>").checkpoint()
-    members = sketched.select(F.struct("id", "n").alias("text"), F.explode("keys").alias("key"))
-    ends = members.groupBy("key").agg(F.min("text").alias("first"), F.max("text").alias("last")).where(F.col("first") < F.col("last"))
+    sketched = texts.mapInArrow(sketch, "id binary, name long, keys array<long>").checkpoint()
+    members = sketched.select("name", F.explode("keys").alias("key"))
+    ends = members.groupBy("key").agg(F.min("name").alias("first"), F.max("name").alias("last")).where(F.col("first") < F.col("last"))
     # Every word by which one text is longer is an edit, so lengths alone rule out most chance meetings.
-    near = F.least("text.n", "other.n") >= F.greatest("text.n", "other.n") * (least - 1e-9)
+    steps = F.abs(F.col("name").bitwiseAND(LENGTHS - 1) - F.col("other").bitwiseAND(LENGTHS - 1))
     pairs = (
         members.join(ends, "key")
-        .select("text", F.explode(F.array("first", "last")).alias("other"))
-        .where((F.col("text.id") != F.col("other.id")) & near)
-        .select(F.least("text.id", "other.id").alias("a"), F.greatest("text.id", "other.id").alias("b"))
+        .select("name", F.explode(F.array("first", "last")).alias("other"))
+        .where((F.col("name") != F.col("other")) & (steps <= int(-np.log(least) / LENGTH_STEP) + 1))
+        .select(F.least("name", "other").alias("a"), F.greatest("name", "other").alias("b"))
         .distinct()
         .checkpoint()
     )
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    paired = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
+    wanted = sketched.select("id", "name").join(paired, "name", "left_semi").distinct()
     # Copies of a text are combined before they travel.
-    once = texts.groupBy("id").agg(F.first("text").alias("text")).join(wanted, "id", "left_semi")
-    left = once.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = once.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+    once = texts.groupBy("id").agg(F.first("text").alias("text")).join(wanted, "id")
+    left = once.select(F.col("name").alias("a"), F.col("id").alias("id_a"), F.col("text").alias("text_a"))
+    right = once.select(F.col("name").alias("b"), F.col("id").alias("id_b"), F.col("text").alias("text_b"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 64):
             alike = [similar(word_hashes(x), word_hashes(y), least) for x, y in zip(byte_rows(batch.column(2)), byte_rows(batch.column(3)), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a binary, b binary")
+    both = pairs.join(left, "a").join(right, "b").select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "text_a", "text_b")
+    return both.mapInArrow(verify, "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
