@@ -243,6 +243,19 @@ def similar_texts(docs: DataFrame, text_col: str = "text", least: float = SIMILA
     return both.mapInArrow(verify, "a binary, b binary")
 
 
+def fewer_links(links: DataFrame) -> DataFrame:
+    """Links (a, b) that join the same texts into the same classes, with most of the redundant ones gone.
+
+    In a large class every text is linked to many of those it was compared with. Each
+    link a - b with a < b becomes b - m and a - m, where m is the smallest text linked to
+    a. Most links of a class then lead to the same few texts, and repeats fall away.
+    """
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    lowest = ordered.union(ordered.select("b", "a")).groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    moved = ordered.join(lowest, "a").select(F.col("low").alias("a"), "b")
+    return moved.union(lowest.select("low", "a")).where(F.col("a") != F.col("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: (id, class_id, class_size, text_id).
 
@@ -252,7 +265,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     digest of the text. Columns other than the id and the text are not read.
     """
     links = similar_texts(docs, text_col, least).checkpoint()
-    groups = connected_components(links, "a", "b").select(F.col("node").alias("text_id"), "component")
+    groups = connected_components(fewer_links(links), "a", "b").select(F.col("node").alias("text_id"), "component")
     rows = docs.select(F.col(id_col).alias("id"), F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))).alias("text_id"))
     texts = rows.groupBy("text_id").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
     grouped = texts.join(groups, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))

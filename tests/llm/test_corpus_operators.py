@@ -162,6 +162,24 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert all(got[i] == i for i, _ in rows if i not in linked)
 
 
+def test_fewer_links_join_the_same_texts(spark):
+    rng = random.Random(9)
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(c, m) for m in range(400, 600) for c in rng.sample(range(400, 420), 9)]
+    links = [(a, b) for a, b in links if a != b]
+    fewer = [tuple(r) for r in near_dedup.fewer_links(spark.createDataFrame(links, "a long, b long")).collect()]
+
+    def classes(pairs):
+        of = {n: {n} for pair in pairs for n in pair}
+        for a, b in pairs:
+            if of[a] is not of[b]:
+                of[a] |= of[b]
+                for n in of[b]:
+                    of[n] = of[a]
+        return {frozenset(c) for c in of.values()}
+
+    assert classes(fewer) == classes(links) and len(fewer) < len(links) / 3
+
+
 def test_archives_give_back_every_page_and_report_faults(spark):
     pages = [(i, f"http://a.example/{i}\r\nx", f"<p>{'word ' * (i % 30)}</p>") for i in range(300)] + [(400, None, None), (401, "u", ""), (None, "v", "once")]
     path = run_folder(spark, "archive-test")
