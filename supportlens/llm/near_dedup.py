@@ -193,17 +193,24 @@ def short_names(digests: Sequence[bytes], lengths: Sequence[int]) -> np.ndarray:
     return (start * np.uint64(LENGTHS) + steps).view(np.int64)
 
 
-def similar_texts(docs: DataFrame, text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
-    """Links between different texts that are near-duplicates: (a, b).
-
-    ``a`` and ``b`` are MD5 digests of whole texts. Texts that share a sketch form a
-    group. Within it every text is compared with two others, those with the smallest
-    and the largest of :func:`short_names`, so a group of any size costs two comparisons a member and
-    copies of one text count once. Each text belongs to as many groups as it has
-    sketches; a pair that one group does not compare meets again in others.
+def rare_words(words: np.ndarray, shared: Sequence[np.ndarray], least: float = SIMILARITY) -> np.ndarray:
+    """The words of a text of which each near-duplicate has at least one among its own such words.
+
+    Two near-duplicates have at least the share ``least`` of the longer one's words in
+    common. If both order their words alike, the first ones, as many as may differ and one
+    more, therefore meet. Any order does; words that the texts ``shared`` also have come
+    last, so a passage that many texts repeat brings few of them together. A word's
+    repeats count as words of their own.
     """
-    checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(F.unhex(F.md5(F.col("text").cast("binary"))).alias("id"), "text")
+    own = labelled_kmers(words, 1)
+    known = np.zeros(len(own), dtype=np.int64)
+    for other in shared:
+        known += np.isin(own, labelled_kmers(other, 1))
+    return own[np.lexsort((own, known))[: int(len(own) * (1 - least) + 1e-9) + 1]]
+
+
+def sketched_texts(texts: DataFrame) -> DataFrame:
+    """Name and sketches of each of the ``texts`` (id, text): (id, name, keys)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -214,25 +221,28 @@ def similar_texts(docs: DataFrame, text_col: str = "text", least: float = SIMILA
             numbers = short_names(batch.column(0).to_pylist(), [len(w) for w in words])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(numbers), lists], ["id", "name", "keys"])
 
-    sketched = texts.mapInArrow(sketch, "id binary, name long, keys array<long>").checkpoint()
-    members = sketched.select("name", F.explode("keys").alias("key"))
-    ends = members.groupBy("key").agg(F.min("name").alias("first"), F.max("name").alias("last")).where(F.col("first") < F.col("last"))
+    return texts.mapInArrow(sketch, "id binary, name long, keys array<long>")
+
+
+def different_pairs(pairs: DataFrame, least: float) -> DataFrame:
+    """Each pair of names (name, other) once, as (a, b), without those whose lengths differ too much."""
     # Every word by which one text is longer is an edit, so lengths alone rule out most chance meetings.
     steps = F.abs(F.col("name").bitwiseAND(LENGTHS - 1) - F.col("other").bitwiseAND(LENGTHS - 1))
-    pairs = (
-        members.join(ends, "key")
-        .select("name", F.explode(F.array("first", "last")).alias("other"))
-        .where((F.col("name") != F.col("other")) & (steps <= int(-np.log(least) / LENGTH_STEP) + 1))
-        .select(F.least("name", "other").alias("a"), F.greatest("name", "other").alias("b"))
-        .distinct()
-        .checkpoint()
-    )
-    paired = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
-    wanted = sketched.select("id", "name").join(paired, "name", "left_semi").distinct()
+    near = pairs.where((F.col("name") != F.col("other")) & (steps <= int(-np.log(least) / LENGTH_STEP) + 1))
+    return near.select(F.least("name", "other").alias("a"), F.greatest("name", "other").alias("b")).distinct()
+
+
+def named_texts(texts: DataFrame, sketched: DataFrame, names: DataFrame) -> DataFrame:
+    """The texts with one of the ``names``, each once: (id, text, name)."""
+    wanted = sketched.select("id", "name").join(names.distinct(), "name", "left_semi").distinct()
     # Copies of a text are combined before they travel.
-    once = texts.groupBy("id").agg(F.first("text").alias("text")).join(wanted, "id")
-    left = once.select(F.col("name").alias("a"), F.col("id").alias("id_a"), F.col("text").alias("text_a"))
-    right = once.select(F.col("name").alias("b"), F.col("id").alias("id_b"), F.col("text").alias("text_b"))
+    return texts.groupBy("id").agg(F.first("text").alias("text")).join(wanted, "id")
+
+
+def verified(pairs: DataFrame, named: DataFrame, least: float) -> DataFrame:
+    """Those of the ``pairs`` of names (a, b) that are :func:`similar`, as pairs of ids."""
+    left = named.select(F.col("name").alias("a"), F.col("id").alias("id_a"), F.col("text").alias("text_a"))
+    right = named.select(F.col("name").alias("b"), F.col("id").alias("id_b"), F.col("text").alias("text_b"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 64):
@@ -243,6 +253,72 @@ def similar_texts(docs: DataFrame, text_col: str = "text", least: float = SIMILA
     return both.mapInArrow(verify, "a binary, b binary")
 
 
+def unsettled_pairs(rest: DataFrame, named: DataFrame, least: float) -> DataFrame:
+    """Pairs of names (a, b) in a group that may be near-duplicates though their classes differ.
+
+    ``rest`` has the members of groups: (first, last, name, component). Members meet by
+    their :func:`rare_words`. Only different classes are paired, so a large class costs
+    no more than its size for each text that it meets.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 64):
+            first, last = (batch.column(i).to_numpy().view(np.uint64) for i in (2, 3))
+            groups = mix(mix(first) + last)
+            texts = zip(*(map(word_hashes, byte_rows(batch.column(i))) for i in (4, 5, 6)), strict=True)
+            places = [mix(rare_words(own, shared, least) ^ group).view(np.int64) for (own, *shared), group in zip(texts, groups, strict=True)]
+            rows = pa.array(np.repeat(np.arange(batch.num_rows), [len(p) for p in places]))
+            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(rows) for i in (0, 1)), pa.array(np.concatenate(places))], ["name", "component", "place"])
+
+    def text_of(column: str) -> DataFrame:
+        return named.select(F.col("name").alias(column), F.col("text").alias(f"{column}_text"))
+
+    told = rest.join(text_of("name"), "name").join(text_of("first"), "first").join(text_of("last"), "last")
+    told = told.select("name", "component", "first", "last", "name_text", "first_text", "last_text")
+    places = told.mapInArrow(spread, "name long, component binary, place long").checkpoint()
+    mixed = places.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    places = places.join(mixed.select("place"), "place", "left_semi").checkpoint()
+    classes = places.select("place", "component").distinct()
+    meetings = classes.join(classes.withColumnRenamed("component", "met"), "place").where("component < met")
+    others = places.select("place", F.col("component").alias("met"), F.col("name").alias("other"))
+    return different_pairs(meetings.join(places, ["place", "component"]).join(others, ["place", "met"]), least)
+
+
+def text_classes(docs: DataFrame, text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
+    """Classes of different texts that are near-duplicates, directly or through others: (text_id, component).
+
+    Texts are named by their MD5 digests; one without near-duplicates is its own component.
+    Texts that share a sketch form a group. First every text is compared with two others of
+    each of its groups, those with the smallest and the largest of :func:`short_names`,
+    which settles groups of copies at two comparisons a member. Members that are still in
+    different classes are then compared with each other wherever their words allow them to
+    be near-duplicates, so no such pair that shares a sketch is passed over.
+    """
+    checkpoint_root(docs.sparkSession)
+    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(F.unhex(F.md5(F.col("text").cast("binary"))).alias("id"), "text")
+    sketched = sketched_texts(texts).checkpoint()
+    members = sketched.select("name", F.explode("keys").alias("key"))
+    ends = members.groupBy("key").agg(F.min("name").alias("first"), F.max("name").alias("last")).where(F.col("first") < F.col("last"))
+    grouped = members.join(ends, "key").select("first", "last", "name").distinct().checkpoint()
+
+    pairs = different_pairs(grouped.select("name", F.explode(F.array("first", "last")).alias("other")), least).checkpoint()
+    named = named_texts(texts, sketched, pairs.select(F.col("a").alias("name")).union(pairs.select("b")))
+    links = verified(pairs, named, least).checkpoint()
+    found = connected_components(fewer_links(links), "a", "b").select(F.col("node").alias("id"), "component")
+
+    labels = sketched.select("id", "name").distinct().join(found, "id", "left").select("id", "name", F.coalesce("component", "id").alias("component"))
+    between = grouped.where((F.col("name") != F.col("first")) & (F.col("name") != F.col("last"))).join(labels.drop("id"), "name")
+    unsettled = between.groupBy("first", "last").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rest = between.join(unsettled.select("first", "last"), ["first", "last"], "left_semi").checkpoint()
+    named = named_texts(texts, sketched, rest.select(F.explode(F.array("name", "first", "last")).alias("name"))).checkpoint()
+    more = verified(unsettled_pairs(rest, named, least).checkpoint(), named, least)
+    for end in ("a", "b"):
+        more = more.join(labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_class")), end)
+    joined = connected_components(more.select("a_class", "b_class").distinct(), "a_class", "b_class")
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return labels.select("id", "component").distinct().join(joined, "component", "left").select(F.col("id").alias("text_id"), F.coalesce("whole", "component").alias("component"))
+
+
 def fewer_links(links: DataFrame) -> DataFrame:
     """Links (a, b) that join the same texts into the same classes, with most of the redundant ones gone.
 
@@ -259,16 +335,15 @@ def fewer_links(links: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: (id, class_id, class_size, text_id).
 
-    Texts linked by :func:`similar_texts`, directly or through others, and copies of
-    them form a class, named by its smallest id. A text without words is like its own
+    The texts of each of the :func:`text_classes` and copies of them form a class, named
+    by its smallest id. A text without words is like its own
     copies only. Null ids never name a class that has others. ``text_id`` is the MD5
     digest of the text. Columns other than the id and the text are not read.
     """
-    links = similar_texts(docs, text_col, least).checkpoint()
-    groups = connected_components(fewer_links(links), "a", "b").select(F.col("node").alias("text_id"), "component")
+    groups = text_classes(docs, text_col, least)
     rows = docs.select(F.col(id_col).alias("id"), F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))).alias("text_id"))
     texts = rows.groupBy("text_id").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
-    grouped = texts.join(groups, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
+    grouped = texts.join(groups, "text_id")
     classes = grouped.groupBy("component").agg(F.min("id").alias("class_id"), F.sum("n").alias("class_size"))
     named = grouped.select("text_id", "component").join(classes, "component").drop("component")
     return rows.join(named, "text_id").select("id", "class_id", "class_size", "text_id")

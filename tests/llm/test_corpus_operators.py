@@ -162,6 +162,17 @@ def test_near_duplicate_classes_match_all_pairs(spark):
     assert all(got[i] == i for i, _ in rows if i not in linked)
 
 
+def test_near_duplicates_that_meet_only_in_a_common_passage(spark):
+    """Pairs that differ in every fifth word outside a passage that all texts share."""
+    rng = random.Random(10)
+    passage, rows = sentence(rng, 45, 5000), []
+    for g in range(400):
+        own = sentence(rng, 15, 10**6).split()
+        rows += [(2 * g + c, " ".join([passage, *(f"{w}{c}" if i % 5 == 2 else w for i, w in enumerate(own))])) for c in range(2)]
+    got = {r["id"]: r["class_id"] for r in near_dedup.near_duplicates(docs(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
+
+
 def test_fewer_links_join_the_same_texts(spark):
     rng = random.Random(9)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(c, m) for m in range(400, 600) for c in rng.sample(range(400, 420), 9)]
