@@ -333,29 +333,29 @@ def fewer_links(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
-    """Per row of ``docs``: (id, class_id, class_size, text_id).
+    """Per row of ``docs``: (id, class_id, class_size, text_id, component).
 
     The texts of each of the :func:`text_classes` and copies of them form a class, named
     by its smallest id. A text without words is like its own
     copies only. Null ids never name a class that has others. ``text_id`` is the MD5
-    digest of the text. Columns other than the id and the text are not read.
+    digest of the text. ``component`` tells classes apart even if their ids are null or repeated. Columns other than the id and the text are not read.
     """
     groups = text_classes(docs, text_col, least)
     rows = docs.select(F.col(id_col).alias("id"), F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))).alias("text_id"))
     texts = rows.groupBy("text_id").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
     grouped = texts.join(groups, "text_id")
     classes = grouped.groupBy("component").agg(F.min("id").alias("class_id"), F.sum("n").alias("class_size"))
-    named = grouped.select("text_id", "component").join(classes, "component").drop("component")
-    return rows.join(named, "text_id").select("id", "class_id", "class_size", "text_id")
+    named = grouped.select("text_id", "component").join(classes, "component")
+    return rows.join(named, "text_id").select("id", "class_id", "class_size", "text_id", "component")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each class of :func:`near_duplicates`: that with the class's id."""
     classes = near_duplicates(docs, id_col, text_col)
-    best = classes.where(F.col("id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("text_id").alias("_text"))
+    best = classes.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_id")).alias("best"))
     keyed = docs.select(
         F.struct(*docs.columns).alias("row"),
         F.col(id_col).alias("_id"),
         F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))).alias("_text"),
     )
-    return one_row_each(keyed, best.withColumnRenamed("class_id", "_id"), ["_id", "_text"]).select("row.*")
+    return one_row_each(keyed, best.select(F.col("best.id").alias("_id"), F.col("best.text_id").alias("_text")), ["_id", "_text"]).select("row.*")

@@ -173,6 +173,14 @@ def test_near_duplicates_that_meet_only_in_a_common_passage(spark):
     assert got == {i: i - i % 2 for i, _ in rows}
 
 
+def test_unrelated_texts_with_null_or_equal_ids_all_stay(spark):
+    rng = random.Random(11)
+    texts = [sentence(rng, 80, 5000) for _ in range(6)]
+    rows = list(zip([None, None, None, 7, 7, 8], texts, strict=True)) + [(None, f"{texts[0]} more"), (9, f"{texts[5]} more")]
+    kept = [r["text"] for r in near_dedup.drop_near_duplicates(docs(spark, rows)).collect()]
+    assert sorted(t.removesuffix(" more") for t in kept) == sorted(texts)
+
+
 def test_fewer_links_join_the_same_texts(spark):
     rng = random.Random(9)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(c, m) for m in range(400, 600) for c in rng.sample(range(400, 420), 9)]
