@@ -33,31 +33,32 @@ TOLERANCE = 0.002
 #: Rows numbered together when slots are dealt.
 SLOT_ROWS = 4096
 
-#: Leading characters of a string that give its place in a dimension.
-STRING_CHARS = 4
-
 
 def text_bytes(text: Column) -> Column:
     """UTF-8 bytes of a text, none for null, and :data:`ROW_BYTES` for the row."""
     return (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES).cast("long")
 
 
-def place(docs: DataFrame, column: str, within: Column) -> Column:
-    """A column as a coordinate: equal values share a stretch of length one.
+def positions(docs: DataFrame, column: str, name: str) -> DataFrame:
+    """The distinct values of a column, as ``name``, with their position in order from 0.
+
+    Ranges of values are numbered side by side; each starts where the counts of those before it end.
+    """
+    values = docs.select(F.col(column).alias(name)).where(F.col(name).isNotNull()).distinct()
+    ranged = values.repartitionByRange(name).withColumn("range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # a line per range
+    starts = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("n")).select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    inside = F.row_number().over(Window.partitionBy("range").orderBy(name))
+    return ranged.withColumn("inside", inside).join(starts, "range").select(name, (F.col("start") + F.col("inside") - 1).alias("position"))
+
+
+def place(value: Column, within: Column) -> Column:
+    """A number as a coordinate: values with equal whole parts share a stretch of length one.
 
-    Numbers count by their whole part and strings by their first characters.
     ``within``, from 0 to 1, spreads the rows of one value over its stretch, so any
-    value, however common, can be cut. Null lies below all other values.
+    value, however common, can be cut. Null counts as -1.
     """
-    kind = dict(docs.dtypes)[column]
-    if kind in ("string", "boolean"):
-        text = F.coalesce(F.col(column).cast("string"), F.lit(""))
-        whole = F.lit(0.0)
-        for i in range(STRING_CHARS):
-            whole = whole * 256.0 + F.least(F.ascii(F.substring(text, i + 1, 1)), F.lit(255))
-    else:
-        whole = F.coalesce(F.floor(F.col(column).cast("double")).cast("double"), F.lit(-1.0))
-    return whole + within
+    return F.coalesce(F.floor(value.cast("double")).cast("double"), F.lit(-1.0)) + within
 
 
 def kd_shards(
@@ -75,6 +76,7 @@ def kd_shards(
     its bytes lie below, along the dimension that is widest in it, measured against the
     range of the whole table. Slots number the rows of each shard from 0 without gaps.
 
+    Strings count by their position among the column's distinct values in order.
     Null texts take no bytes and have checksum 0. Repeated rows are dealt one by one.
     An empty table gives no rows. Texts are read once; afterwards only metadata travel,
     and the driver sees a line per tree node and bin, never per row.
@@ -87,9 +89,14 @@ def kd_shards(
         text_bytes(F.col(text_col)).alias("size"),
         F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("text_crc32"),
         F.col("_within").alias("within"),
-        *[place(docs, c, F.col("_within")).alias(d) for c, d in zip(dimensions, axes, strict=True)],
+        *[F.col(c).alias(d) for c, d in zip(dimensions, axes, strict=True)],
         F.lit(0).alias("shard"),
     )
+    kinds = dict(docs.dtypes)
+    for c, d in zip(dimensions, axes, strict=True):
+        if kinds[c] in ("string", "boolean"):
+            rows = rows.join(positions(docs, c, d), d, "left").drop(d).withColumnRenamed("position", d)
+    rows = rows.withColumns({d: place(F.col(d), F.col("within")) for d in axes})
     rows = rows.checkpoint()  # the random places are drawn once
     n_rows, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     leaves = shards or max(1, round(total / (target_bytes or TARGET_BYTES)))

@@ -109,6 +109,12 @@ def test_shards_are_even_and_slots_gapless_despite_a_hot_value(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_tell_strings_with_a_common_start_apart(spark):
+    rows = [(i, "y" * 100, f"source{i % 16}") for i in range(3200)]
+    placed = kd_shards.kd_shards(spark.createDataFrame(rows, "doc_id long, text string, source string"), ["source"], shards=16).collect()
+    assert len({(r["shard"], r["id"] % 16) for r in placed}) <= 16 * 3
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
