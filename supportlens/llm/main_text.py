@@ -31,9 +31,6 @@ EPOCHS = 12
 STEP_PAGES = 16
 LEARNING_RATE = 0.02
 
-#: Words of a block that its vector takes in; the text itself is never cut.
-WORDS_READ = 24
-
 #: Paths that hold an article, and paths of what stands around or inside it without belonging to it.
 ARTICLE_PATHS = ("article", "main", "main article", "div .content", "div .post", "div .article .body", "div .entry .content", "section .story", "div .main .text")
 OTHER_PATHS = (
@@ -92,7 +89,7 @@ def varied(blocks: Sequence[Block], rng: np.random.Generator) -> list[tuple[Bloc
 def block_features(blocks: Sequence[Block]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
     """Buckets of each block's names and words, and its numbers."""
     names = [[zlib.crc32(n.encode()) % NAME_BUCKETS for n in b.path] or [0] for b in blocks]
-    words = [[zlib.crc32(w.encode()) % WORD_BUCKETS for w in b.text.split(None, WORDS_READ)[:WORDS_READ]] for b in blocks]
+    words = [[zlib.crc32(w.encode()) % WORD_BUCKETS for w in b.text.split()] for b in blocks]
     numbers = np.array([(np.log1p(len(b.text)) / 8, min(1.0, b.link_chars / len(b.text)), 1.0) for b in blocks], dtype=np.float32)
     return names, words, numbers.reshape(len(blocks), 3)
 

@@ -276,6 +276,12 @@ def test_main_text_keeps_the_article_and_drops_the_rest(spark):
     assert sorted(len(r["main_text"]) for r in main_text.extract_main_text(pages, model).collect()) == [0, len(text) + 24, len(text) + 24]
 
 
+def test_every_word_of_a_block_counts():
+    block = main_text.Block("word " * 100 + "last", ("p",), 0)
+    (found,) = main_text.block_features([block])[1]
+    assert len(found) == 101 and found[-1] != found[0]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = docs(spark, [])
     bench = spark.createDataFrame([], "item_id long, text string")
