@@ -185,7 +185,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit a classifier on labelled rows that are not held out.
 
     At most ``rows_per_label`` rows of each label are used, drawn by a hash of the id.
-    Rows without a label count as unlabelled; of an id with several labels the largest holds.
+    Rows without a label count as unlabelled; of an id with several labels the largest holds,
+    and of one with several texts the last in order.
     """
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
     known = known.groupBy(F.col(id_col).alias("_id")).agg(F.max(F.col(label_col).cast("int")).alias("_label"))
@@ -194,8 +195,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         some = known.where(F.col("_label") == label).orderBy(F.xxhash64("_id"), "_id").limit(rows_per_label)
         drawn = some if drawn is None else drawn.unionByName(some)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("_text"))
-    rows = texts.join(F.broadcast(drawn), "_id")
-    rows = sorted(rows.collect(), key=lambda r: (r["_id"], r["_text"] or b""))
+    rows = texts.join(F.broadcast(drawn), "_id").groupBy("_id").agg(F.max("_text").alias("_text"), F.max("_label").alias("_label"))
+    rows = sorted(rows.collect(), key=lambda r: r["_id"])
     return fit([bytes(r["_text"]) if r["_text"] else None for r in rows], [r["_label"] for r in rows])
 
 

@@ -265,6 +265,14 @@ def test_toxicity_reaches_unseen_endings_and_spellings(spark):
     assert toxicity.fit([], []).score([b"x"], {})[0] < 0.01
 
 
+def test_toxicity_is_fitted_on_one_text_an_id(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, labels: (texts, labels))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    rows = [(i, f"text {i} {c}") for i in range(20) for c in range(5)]
+    texts, found = toxicity.train(docs(spark, rows), labels)
+    assert len(texts) == len({t.split()[1] for t in texts}) == len(found) > 10
+
+
 def test_main_text_keeps_the_article_and_drops_the_rest(spark):
     text = "Words of the story that go on for a while"
     train = [f"<nav><a href=/>Home {i}</a></nav><article><h1>Title {i}</h1><p>{text} {i}</p><p>{text}</p></article><footer>Us {i}</footer>" for i in range(30)]
