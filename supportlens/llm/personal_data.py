@@ -115,7 +115,8 @@ def read_tokens(texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int, i
     rows, features, links = [], [], []
     for i, (text, found) in enumerate(zip(texts, spans, strict=True)):
         seen: dict[tuple[int, str], int] = {}
-        at, left = 0, 0
+        by_kind = [[(a, b) for a, b, k in reversed(found) if k == kind] for kind in range(len(KINDS))]
+        at = 0
         previous_end, before = -1, ""
         while m := DIGIT_OR_AT.search(text, at):
             start = m.start()
@@ -136,9 +137,12 @@ def read_tokens(texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int, i
             if start == end:
                 previous_end = -1
                 continue
-            while left < len(found) and found[left][1] <= start:
-                left += 1
-            label = next((k + 1 for a, b, k in found[left : left + 4] if a < end and b > start), 0)
+            label = 0
+            for k, waiting in enumerate(by_kind):
+                while waiting and waiting[-1][1] <= start:
+                    waiting.pop()
+                if waiting and waiting[-1][0] < end:
+                    label = label or k + 1
             node, token = len(rows), text[start:end]
             rows.append((i, start, end, label))
             features.append(token_features(token, before, after))
@@ -150,11 +154,11 @@ def read_tokens(texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int, i
             if len(tail := "".join(filter(str.isdecimal, token))) >= 4:
                 alike.append((SIMILAR, tail[-4:]))
             for key in alike:
-                if key in seen and (key[0] == EQUAL or seen[key] != seen.get((EQUAL, plain), -1) or True):
+                if key in seen:
                     links.append((seen[key], node, key[0]))
                 seen[key] = node
     nodes = np.array(rows, dtype=np.int64).reshape(-1, 4)
-    return Tokens(*nodes.T, np.array(features, dtype=np.int64).reshape(len(rows), -1), np.array(links, dtype=np.int64).reshape(-1, 3))
+    return Tokens(*nodes.T, np.array(features, dtype=np.int64).reshape(len(rows), len(features[0]) if features else 0), np.array(links, dtype=np.int64).reshape(-1, 3))
 
 
 def log_sum(x: np.ndarray, axis: int) -> np.ndarray:

@@ -16,7 +16,10 @@ from supportlens.llm.licenses import scan_licenses
 from supportlens.llm.main_text import extract_main_text
 from supportlens.llm.main_text import train as train_labeller
 from supportlens.llm.near_dedup import near_duplicates
+from supportlens.llm.personal_data import scan_personal_data
+from supportlens.llm.personal_data import train as train_field
 from supportlens.llm.pieces import decode_texts, encode_texts, load_pieces
+from supportlens.llm.token_alignment import align_tokenizers, load_pair
 from supportlens.llm.toxicity import held_out, score_toxicity
 from supportlens.llm.toxicity import train as train_toxicity
 from supportlens.llm.url_filter import judge_urls, rule_table
@@ -150,3 +153,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _read(spark, tables_dir, "pages").select("page_id", "url", "html")
     found = extract_main_text(pages, train_labeller(pages))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def token_links(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common their pairs are in all."""
+    texts, _ = align_tokenizers(_read(spark, tables_dir, "documents"), load_pair(tokenizer_dir))
+    return texts.withColumnRenamed("id", "doc_id")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: what patterns find, with what a model adds."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = scan_personal_data(docs, train_field(docs))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_email", "n_ip", "n_card", "n_phone", F.sha2(F.col("exact_spans").cast("binary"), 256).alias("base_sha256"), "spans"
+    )
