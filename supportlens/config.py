@@ -54,3 +54,10 @@ MIN_DAILY_GAIN = 0.02
 
 # Demand share from which a channel or provider may be favoured.
 MIN_DEMAND_SHARE = 0.10
+
+# Survey scores of dissatisfied and of other merchants; anything else is no score.
+LOW_SCORES = (1, 2)
+OTHER_SCORES = (3, 4, 5)
+
+# Days after a month's end at which its figures are looked at again.
+RESTATEMENT_DAYS = (0, 7, 14, 30, 60)

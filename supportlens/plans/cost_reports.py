@@ -3,7 +3,7 @@ and how handling and response times are distributed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supportlens.config import (
@@ -16,21 +16,26 @@ from supportlens.config import (
     RECONTACT_WINDOW_DAYS,
     RESPONSE_TARGET_SECONDS,
 )
-from supportlens.functions.ratios import ratio
+from supportlens.functions.ratios import is_true, ratio
 from supportlens.operators.cost import (
     HANDLING,
     capped_channel_totals,
     channel_allocation,
     concurrency_of,
+    exact_caps,
     measured_contacts,
     provider_allocation,
 )
 from supportlens.operators.quantiles import approx_quantiles, exact_quantiles
-from supportlens.operators.recontact import recontact_rates
+from supportlens.operators.recontact import recontact_rates, resolving_anchors
+from supportlens.operators.threads import THREAD_KEYS, with_next_contact, with_thread_gaps
 from supportlens.plans.common import Month, current_contacts, month_anchors, month_contacts
+from supportlens.sources.ingest import write_table
+from supportlens.sources.tables import Tables
 
 CHANNEL = "interaction_channel"
 COMPANY = "agent_company"
+PRODUCT = "classification_product"
 
 
 def channel_cost_allocation(
@@ -317,3 +322,91 @@ def provider_scorecard(
 ) -> DataFrame:
     """Quality, demand and cost per support provider with the same labels."""
     return _scorecard(spark, tables_dir, COMPANY, month, window_days, budget, min_share)
+
+
+def recontact_cost_by_product(
+    spark: SparkSession,
+    tables_dir: str,
+    month: Month = DEFAULT_MONTH,
+    budget: float = MONTHLY_BUDGET_EUR,
+    window_days: int = RECONTACT_WINDOW_DAYS,
+    quantile: float = CAP_QUANTILE,
+) -> DataFrame:
+    """What contacts cost per product that come back within the window after a resolving contact.
+
+    Each contact is found from the one before it in its thread, which carries the next
+    contact's channel and handling time. Costs follow the capped hours of measured
+    contacts; others cost nothing.
+    """
+    contacts = month_contacts(spark, tables_dir, month, [*THREAD_KEYS, CHANNEL, HANDLING, "is_resolving_interaction"])
+    followed = resolving_anchors(with_next_contact(contacts, [CHANNEL, HANDLING])).where(F.col("days_to_next") <= window_days)
+    returns = followed.select(PRODUCT, F.col(f"next_{CHANNEL}").alias(CHANNEL), F.col(f"next_{HANDLING}").alias(HANDLING), F.lit(True).alias("_return"))
+    both = contacts.select(PRODUCT, CHANNEL, HANDLING, F.lit(False).alias("_return")).unionByName(returns)
+    counts = both.groupBy(PRODUCT, CHANNEL, HANDLING, "_return").agg(F.count(F.lit(1)).alias("_n"))
+    caps = exact_caps(measured_contacts(contacts), [CHANNEL], quantile=quantile).withColumnRenamed(CHANNEL, "_channel")
+    seconds = F.least(F.col(HANDLING), F.col("_cap")) * F.col("_n")
+    hours = F.when(F.col(HANDLING).isNotNull() & F.col(CHANNEL).isNotNull(), seconds / 3600.0 / concurrency_of(F.col(CHANNEL)))
+    sums = counts.join(caps, F.col(CHANNEL) == F.col("_channel"), "left").withColumn("_hours", hours).groupBy(PRODUCT).agg(
+        F.sum(F.when(~F.col("_return"), F.col("_n"))).alias("contacts"),
+        F.coalesce(F.sum(F.when(F.col("_return"), F.col("_n"))), F.lit(0).cast("long")).alias("returns"),
+        F.sum(F.when(~F.col("_return"), F.col("_hours"))).alias("_all"),
+        F.sum(F.when(F.col("_return"), F.col("_hours"))).alias("_back"),
+    )
+    total = F.sum("_all").over(Window.partitionBy())  # a row per product
+
+    def cost(of: str) -> Column:
+        return F.when(F.col(of).isNull(), F.lit(0.0)).otherwise(ratio(F.col(of) * budget, F.col("_total")))
+
+    return (
+        sums.withColumn("_total", total)
+        .select(PRODUCT, "contacts", "returns", cost("_all").alias("cost"), cost("_back").alias("return_cost"))
+        .withColumn("return_cost_share", ratio("return_cost", "cost"))
+        .orderBy(F.desc("return_cost"), PRODUCT)
+    )
+
+
+MART_KEYS = ("month", "merchant_country", CHANNEL, COMPANY, PRODUCT)
+
+
+def mart_figures(sequenced: DataFrame, budget: float = MONTHLY_BUDGET_EUR, window_days: int = RECONTACT_WINDOW_DAYS, quantile: float = CAP_QUANTILE) -> DataFrame:
+    """Figures per month, country, channel, provider and product that can all be added up.
+
+    ``sequenced`` are contacts with the day of their thread's next contact, over all
+    history or a month; a next contact in a later month doesn't count.
+    """
+    in_month = F.trunc("next_created_date", "month") == F.col("month")
+    came_back = in_month & (F.datediff("next_created_date", "created_day") <= window_days)
+    flag = is_true("is_resolving_interaction")
+    counts = sequenced.groupBy(*MART_KEYS, HANDLING).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(flag).alias("_resolving"), F.count_if(flag & came_back).alias("_recontacted")
+    )
+    caps = exact_caps(measured_contacts(sequenced), ["month", CHANNEL], quantile=quantile).select(F.col("month").alias("_month"), F.col(CHANNEL).alias("_channel"), "_cap")
+    measured = F.col(HANDLING).isNotNull() & F.col(CHANNEL).isNotNull()
+    hours = F.least(F.col(HANDLING), F.col("_cap")) * F.col("_n") / 3600.0 / concurrency_of(F.col(CHANNEL))
+    none = F.lit(0).cast("long")
+    summed = counts.join(caps, (F.col("month") == F.col("_month")) & (F.col(CHANNEL) == F.col("_channel")), "left").groupBy(*MART_KEYS).agg(
+        F.sum("_n").alias("contacts"),
+        F.sum("_resolving").alias("resolving_contacts"),
+        F.sum("_recontacted").alias("recontacted_7d"),
+        F.coalesce(F.sum(F.when(measured, F.col("_n"))), none).alias("measured_contacts"),
+        F.coalesce(F.sum(F.when(measured, hours)), F.lit(0.0)).alias("eff_agent_hours"),
+    )
+    total = F.sum("eff_agent_hours").over(Window.partitionBy("month"))  # a row for each combination of keys
+    return summed.withColumn("allocated_cost", ratio(F.col("eff_agent_hours") * budget, total))
+
+
+def performance_mart(spark: SparkSession, tables_dir: Tables, sequenced: DataFrame | None = None, output_dir: str | None = None) -> DataFrame:
+    """One table of monthly figures from which every channel, country, provider and product view can be summed.
+
+    ``tables_dir`` may name a folder, a catalogue table or a DataFrame of contacts. Contacts
+    that already carry ``next_created_date`` can be given as ``sequenced`` and are not
+    ordered again. With ``output_dir`` the figures are also written there, by month.
+    """
+    if sequenced is None:
+        columns = [*THREAD_KEYS, *MART_KEYS[1:], HANDLING, "is_resolving_interaction"]
+        sequenced = with_thread_gaps(current_contacts(spark, tables_dir, list(dict.fromkeys(columns))))
+    figures = mart_figures(sequenced)
+    if output_dir is None:
+        return figures
+    write_table(figures, output_dir, ["month"], whole=True)
+    return spark.read.schema(figures.schema).parquet(output_dir).select(*figures.columns)

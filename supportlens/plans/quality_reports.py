@@ -7,6 +7,8 @@ those so an analyst can pick the months fit for detailed analysis.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +19,12 @@ from supportlens.config import (
     DOCUMENTED_COMPANIES,
     DOCUMENTED_COUNTRIES,
     MAX_USABLE_NULL_SHARE,
+    RECONTACT_WINDOW_DAYS,
+    RESTATEMENT_DAYS,
 )
 from supportlens.functions.ratios import is_true, ratio, share_null, share_true
 from supportlens.operators.quality import PROFILE_COLUMNS, quality_profile
+from supportlens.operators.threads import THREAD_KEYS, with_thread_gaps
 from supportlens.plans.common import current_contacts
 from supportlens.sources.schemas import CONTACT_ATTRIBUTES
 from supportlens.sources.tables import read_table
@@ -54,7 +59,7 @@ def channel_data_checks(spark: SparkSession, tables_dir: str, channel: str = "ch
     return profile.where(F.col("handle_time_null_share") != F.lit(1.0)).orderBy(*KEYS)
 
 
-def _collapse_flags(contacts: DataFrame, min_rows: int, max_merchants: int) -> DataFrame:
+def collapse_flags(contacts: DataFrame, min_rows: int, max_merchants: int) -> DataFrame:
     per_group = contacts.groupBy("month", CHANNEL).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("merchant_code").alias("distinct_merchants"),
@@ -71,7 +76,7 @@ def merchant_id_collapse(
 ) -> DataFrame:
     """Month and channel groups with many contacts but almost no merchant codes."""
     contacts = current_contacts(spark, tables_dir, ["merchant_code", CHANNEL])
-    return _collapse_flags(contacts, min_rows, max_merchants).orderBy("month", CHANNEL)
+    return collapse_flags(contacts, min_rows, max_merchants).orderBy("month", CHANNEL)
 
 
 def completeness_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +134,7 @@ def clean_months(
         (F.least(*presence) == 1).alias("all_present"),
     )
     collapsed = (
-        _collapse_flags(contacts, min_rows, max_merchants)
+        collapse_flags(contacts, min_rows, max_merchants)
         .groupBy("month")
         .agg(F.count_if("is_collapsed").alias("collapsed_channels"))
     )
@@ -311,3 +316,55 @@ def agent_roster_check(spark: SparkSession, tables_dir: str, max_broadcast_rows:
         )
     )
     return joined.select("interaction_id", "agent_id", issue.alias("issue")).where(F.col("issue").isNotNull())
+
+
+def versions_known(raw: DataFrame, days_after: Sequence[int]) -> DataFrame:
+    """Every contact as it was known ``days_after`` days after the end of its month.
+
+    Returns the columns of ``raw`` but loaded_at, with created_day, month and days_after; a null
+    days_after stands for what is known today. A version counts from its load until the
+    next one's, so all points in time come from one pass over the versions. Only the last
+    version of a day is kept, which bounds what one contact can bring together.
+    """
+    rows = [c for c in raw.columns if c not in ("interaction_id", "loaded_at")]
+    by_day = raw.groupBy("interaction_id", F.to_date("loaded_at").alias("_day")).agg(F.max(F.struct("loaded_at", *rows)).alias("_v"))
+    until = F.lead("_day").over(Window.partitionBy("interaction_id").orderBy("_day"))
+    created = F.to_date("_v.created_at")
+    versions = by_day.withColumn("_until", until).select(
+        "interaction_id", *[F.col(f"_v.{c}").alias(c) for c in rows], "_day", "_until", created.alias("created_day"), F.trunc(created, "month").alias("month"),
+        F.explode(F.array(*[F.lit(d).cast("long") for d in (*days_after, None)])).alias("days_after"),
+    )
+    cut = F.date_add(F.add_months("month", 1), F.col("days_after").cast("int"))
+    then = (F.col("_day") < cut) & (F.col("_until").isNull() | (F.col("_until") >= cut))
+    return versions.where(F.when(F.col("days_after").isNull(), F.col("_until").isNull()).otherwise(then)).drop("_day", "_until")
+
+
+def monthly_restatement(
+    spark: SparkSession,
+    tables_dir: str,
+    days_after: Sequence[int] = RESTATEMENT_DAYS,
+    window_days: int = RECONTACT_WINDOW_DAYS,
+) -> DataFrame:
+    """Each month's volume and recontact rate as known some days after its end, beside today's.
+
+    Late and corrected rows keep changing a month; it is safe to report once these
+    figures have settled.
+    """
+    raw = read_table(
+        spark, tables_dir, "interactions", ["interaction_id", "loaded_at", *THREAD_KEYS, "created_at", "is_resolving_interaction"]
+    )
+    seen = with_thread_gaps(versions_known(raw, days_after), keys=("month", "days_after", *THREAD_KEYS))
+    figures = seen.groupBy("month", "days_after").agg(
+        F.count(F.lit(1)).alias("contacts"),
+        F.count_if(is_true("is_resolving_interaction")).alias("resolving_contacts"),
+        F.count_if(is_true("is_resolving_interaction") & (F.col("days_to_next") <= window_days)).alias("recontacted_7d"),
+    )
+    rate = ratio("recontacted_7d", "resolving_contacts")
+    final = figures.where("days_after is null").select(
+        "month", F.explode(F.array(*[F.lit(d).cast("long") for d in days_after])).alias("days_after"), F.col("contacts").alias("final_contacts"), rate.alias("final_rate_7d")
+    )
+    none = F.lit(0).cast("long")
+    return final.join(figures, ["month", "days_after"], "left").select(
+        "month", "days_after", *[F.coalesce(c, none).alias(c) for c in ("contacts", "resolving_contacts", "recontacted_7d")],
+        rate.alias("recontact_rate_7d"), "final_contacts", "final_rate_7d",
+    ).orderBy("month", "days_after")

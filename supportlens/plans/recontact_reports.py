@@ -559,3 +559,29 @@ def recommend_resolution_window(
         "daily_gain",
         (F.col("threshold_days") == recommended).alias("is_recommended"),
     ).orderBy("month", "threshold_days")
+
+
+def provider_mix_adjusted_recontact(
+    spark: SparkSession,
+    tables_dir: str,
+    month: Month = DEFAULT_MONTH,
+    window_days: int = RECONTACT_WINDOW_DAYS,
+) -> DataFrame:
+    """Each provider's recontacts against what its own mix of countries, channels and products leads one to expect.
+
+    Indirect standardisation: every anchor is expected to come back as often as those of
+    all providers with its country, channel and product do. A ratio below 1 is better
+    than expected.
+    """
+    mix = [COUNTRY, CHANNEL, PRODUCT]
+    anchors = month_anchors(spark, tables_dir, month, [COMPANY, *mix])
+    cells = anchors.groupBy(COMPANY, *mix).agg(F.count(F.lit(1)).alias("anchors"), F.count_if(F.col("days_to_next") <= window_days).alias("recontacted_7d"))
+    alike = Window.partitionBy(*mix)  # a row per provider
+    share = F.sum("recontacted_7d").over(alike) / F.sum("anchors").over(alike)
+    return (
+        cells.withColumn("_expected", F.col("anchors") * share)
+        .groupBy(COMPANY)
+        .agg(F.sum("anchors").alias("anchors"), F.sum("recontacted_7d").alias("recontacted_7d"), F.sum("_expected").alias("expected_7d"))
+        .withColumn("ratio", ratio("recontacted_7d", "expected_7d"))
+        .orderBy("ratio", COMPANY)
+    )

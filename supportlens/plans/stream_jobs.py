@@ -17,12 +17,13 @@ from supportlens.operators.recontact import resolving_anchors
 from supportlens.operators.threads import with_next_contact
 from supportlens.streaming.current_table import read_current_table, start_current_table
 from supportlens.streaming.daily_counts import read_daily_counts, start_daily_counts
+from supportlens.streaming.low_scores import read_alerts, start_low_score_alerts
 from supportlens.workspace import run_folder
 
 
-def _source(tables_dir: str) -> str:
-    """The stored contacts: one Parquet file, or a folder of them as Spark writes it."""
-    return f"{tables_dir.rstrip('/')}/interactions*.parquet"
+def _source(tables_dir: str, table: str = "interactions") -> str:
+    """The rows of a stored table: one Parquet file, or a folder of them as Spark writes it."""
+    return f"{tables_dir.rstrip('/')}/{table}*.parquet"
 
 
 def _run_current_table(spark: SparkSession, tables_dir: str, work_dir: str | None, job: str) -> str:
@@ -98,3 +99,15 @@ def stream_daily_channel_counts(
     )
     query.awaitTermination()
     return read_daily_counts(spark, f"{work}/out").orderBy("day", "interaction_channel")
+
+
+def stream_low_score_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Low survey answers with the details of the contact they are about, for someone to call back.
+
+    Answers and contacts stream in independently; an answer without a contact so far
+    gives no alert yet.
+    """
+    work = work_dir or run_folder(spark, "stream_low_score_alerts")
+    query = start_low_score_alerts(spark, _source(tables_dir, "csat_responses"), _source(tables_dir), f"{work}/out", f"{work}/stream")
+    query.awaitTermination()
+    return read_alerts(spark, f"{work}/out")

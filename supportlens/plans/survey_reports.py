@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supportlens.config import DEFAULT_MONTH, RECONTACT_WINDOW_DAYS
+from supportlens.config import DEFAULT_MONTH, LOW_SCORES, OTHER_SCORES, RECONTACT_WINDOW_DAYS
 from supportlens.functions.ratios import ratio
 from supportlens.operators.quantiles import exact_quantiles
+from supportlens.operators.threads import null_safe_keys
 from supportlens.plans.common import Month, current_contacts, month_anchors
 from supportlens.sources.tables import read_table
 
 ID = "interaction_id"
 CHANNEL = "interaction_channel"
+PRODUCT = "classification_product"
 
 
 def csat_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,3 +131,40 @@ def survey_response_delay(spark: SparkSession, tables_dir: str, answer_days: int
         ratio(counts["_within"], q["measured"]).alias("answered_within_share"),
     )
     return out.orderBy("month", CHANNEL)
+
+
+def words_of(text: Column) -> Column:
+    """Distinct words of a text: runs of letters and combining marks of any script, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+
+
+def complaint_words_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of survey comments per product and language, with how much more often dissatisfied merchants use them.
+
+    ``lift`` compares the share of low-scored comments that have the word with that of the
+    others. Each comment counts once for a word. Rows of a null word carry the number of
+    comments through the same aggregate, so comments are read and split once.
+    """
+    score = F.col("csat_score")
+    responses = read_table(spark, tables_dir, "csat_responses", [ID, "csat_score", "locale", "comment"]).where(
+        score.isin(*LOW_SCORES, *OTHER_SCORES) & F.col("comment").isNotNull()
+    )
+    told = responses.select(
+        ID, score.isin(*LOW_SCORES).alias("_low"), F.substring_index("locale", "-", 1).alias("language"), words_of(F.col("comment")).alias("_words")
+    ).where(F.size("_words") > 0)
+    contacts = current_contacts(spark, tables_dir, [PRODUCT]).select(ID, PRODUCT)
+    by = (PRODUCT, "language")
+    counted = (
+        told.join(contacts, ID)
+        .select(*by, "_low", F.explode(F.array_append("_words", F.lit(None).cast("string"))).alias("word"))
+        .groupBy(*by, "word")
+        .agg(F.count_if("_low").alias("low_comments"), F.count_if(~F.col("_low")).alias("other_comments"))
+    )
+    totals = counted.where("word is null").select(
+        *[c.alias(name) for name, c in null_safe_keys(counted, by).items()], F.col("low_comments").alias("_lows"), F.col("other_comments").alias("_others")
+    )
+    keys = null_safe_keys(counted, by)
+    shares = [ratio("low_comments", "_lows"), ratio("other_comments", "_others")]
+    return counted.where("word is not null").withColumns(keys).join(totals, list(keys)).select(
+        *by, "word", "low_comments", "other_comments", ratio(*shares).alias("lift")
+    )

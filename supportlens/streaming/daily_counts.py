@@ -6,17 +6,20 @@ contact, on-time) arrivals into a table partitioned by creation month and batch
 id, so a replayed batch overwrites its own output instead of adding to it, and a
 batch adds at most one folder per month it touches (not one per day). Days
 whose grace period has passed (relative to the latest load time seen) are final
-for on-time counts; whenever a batch touches a month, all closed days of that
-month are recomputed from the arrivals and replace the month in the daily
+for on-time counts; whenever a batch touches a month or closes days of it, all closed
+days of that month are recomputed from the arrivals and replace the month in the daily
 table. Late arrivals keep being counted as ``late_only``.
 """
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from supportlens.operators.periods import month_start, next_month
 from supportlens.sources.ingest import write_table
 from supportlens.streaming.current_table import contact_stream
 
@@ -38,6 +41,19 @@ def day_closed(day, seen, grace_hours: int):
     return passed > F.lit(grace_hours * 3_600_000_000)
 
 
+def months_closed(before: datetime.datetime | None, seen: datetime.datetime, grace_hours: int) -> list[datetime.date]:
+    """Months of the days whose grace period ended after ``before`` and until ``seen``."""
+    if before is None:
+        return []
+    wait = datetime.timedelta(days=1, hours=grace_hours)
+    first, last = month_start((before - wait).date()), (seen - wait).date()
+    out = []
+    while first <= last:
+        out.append(first)
+        first = next_month(first)
+    return out
+
+
 def arrivals(batch: DataFrame, batch_id: int, grace_hours: int) -> DataFrame:
     return (
         batch.select(
@@ -87,8 +103,9 @@ def start_daily_counts(
         write_table(rows, arrivals_dir, ["month", "_batch"])
         write_table(rows.groupBy("_batch").agg(F.max("loaded_at").alias("seen")), horizon_dir, ["_batch"])
         rows.unpersist()
-        seen = spark.read.parquet(horizon_dir).agg(F.max("seen")).first()[0]
-        stored = spark.read.parquet(arrivals_dir).where(F.col("month").isin(touched))
+        seen, before = spark.read.parquet(horizon_dir).agg(F.max("seen"), F.max(F.when(F.col("_batch") < batch_id, F.col("seen")))).first()
+        months = {*touched, *months_closed(before, seen, grace_hours)}
+        stored = spark.read.parquet(arrivals_dir).where(F.col("month").isin(*months))
         closed = stored.where(day_closed(F.col("day"), seen, grace_hours))
         write_table(daily_counts(closed).withColumn("month", F.trunc("day", "month")), daily_dir, ["month"])
 
@@ -103,7 +120,8 @@ def start_daily_counts(
 
 def read_closed_days(spark: SparkSession, out_dir: str) -> DataFrame:
     """The daily table: counts of the days whose grace period has passed."""
-    return spark.read.parquet(f"{out_dir}/daily").select(
+    # The schema is given because no file is written until a first day is closed.
+    return spark.read.schema(f"day date, {CHANNEL} string, contacts long, late_only long").parquet(f"{out_dir}/daily").select(
         F.col("day").cast("date").alias("day"), CHANNEL, "contacts", "late_only"
     )
 
