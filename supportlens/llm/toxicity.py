@@ -25,9 +25,14 @@ GRAMS = (3, 4, 5, 6)
 BUCKETS = 1 << 17
 WIDTH = 8
 
+#: Characters of a text that are read in fitting; scoring reads whole texts.
+FITTED_CHARS = 20_000
+
 #: Standard errors by which an n-gram's share of toxic and of other training rows must differ
-#: for it to get a vector; all others count as nothing.
-LEAST_DIFFERENCE = 6.0
+#: for it to get a vector; all others count as nothing. With few toxic rows hardly any differ
+#: so much; then the clearest ones are taken, this many, down to the second limit.
+CLEAR_DIFFERENCE, LEAST_DIFFERENCE = 6.0, 3.0
+CLEAREST = 256
 
 #: Passes over the training rows, rows in a step and the size of the steps.
 EPOCHS = 8
@@ -95,8 +100,11 @@ class Toxicity:
         return (1 / (1 + np.exp(-np.clip(np.array(means) + self.bias, -700, 700)))).tolist()
 
 
-def text_features(texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text as an average of vectors: (buckets, weights, ends), the weights of a text summing to at most one."""
+def text_features(texts: Sequence[bytes | None], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text as an average of vectors: (buckets, weights, ends), the weights of a text summing to at most one.
+
+    Only the ``wanted`` buckets are kept, so memory doesn't grow with all that the texts hold.
+    """
     buckets, weights, sizes = [], [], []
     for text in texts:
         words = split_words(text)
@@ -108,9 +116,10 @@ def text_features(texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray
         counts = np.bincount([place[w] for w in words])
         grams, ends = word_grams(kinds)
         share = np.repeat(counts / np.diff(ends) / (len(words) + NEUTRAL_WORDS), np.diff(ends))
-        used, at = np.unique(grams, return_inverse=True)
+        kept = wanted[grams]
+        used, at = np.unique(grams[kept], return_inverse=True)
         buckets.append(used)
-        weights.append(np.bincount(at, share).astype(np.float32))
+        weights.append(np.bincount(at, share[kept]).astype(np.float32))
         sizes.append(len(used))
     return (
         np.concatenate([*buckets, np.empty(0, np.int32)]),
@@ -119,14 +128,18 @@ def text_features(texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray
     )
 
 
-def telling_grams(buckets: np.ndarray, ends: np.ndarray, y: np.ndarray) -> np.ndarray:
+def telling_grams(texts: Sequence[bytes | None], y: np.ndarray) -> np.ndarray:
     """For each bucket, whether toxic rows have it clearly more or less often than others."""
-    owner = np.repeat(y, np.diff(ends))
     n = np.bincount(y, minlength=2)
-    with_0, with_1 = (np.bincount(buckets[owner == label], minlength=BUCKETS) for label in (0, 1))
-    share = (with_0 + with_1) / n.sum()
+    rows_with = np.zeros((2, BUCKETS))
+    for text, label in zip(texts, y, strict=True):
+        if words := split_words(text):
+            rows_with[label, np.unique(word_grams(list(set(words)))[0])] += 1
+    share = rows_with.sum(axis=0) / n.sum()
     error = np.sqrt(share * (1 - share) * (1 / n[0] + 1 / n[1]))
-    return np.abs(with_1 / n[1] - with_0 / n[0]) > LEAST_DIFFERENCE * error
+    difference = np.abs(rows_with[1] / n[1] - rows_with[0] / n[0]) / np.maximum(error, 1e-12)
+    clearest = np.partition(difference, -CLEAREST)[-CLEAREST]
+    return difference > max(LEAST_DIFFERENCE, min(CLEAR_DIFFERENCE, clearest))
 
 
 def fit(texts: Sequence[bytes | None], labels: Sequence[int], seed: int = 7) -> Toxicity:
@@ -139,9 +152,7 @@ def fit(texts: Sequence[bytes | None], labels: Sequence[int], seed: int = 7) ->
     texts, y = list(once), np.array(list(once.values()), dtype=np.int64)
     if len(set(y.tolist())) < 2:
         return Toxicity(np.zeros(BUCKETS, np.float32), 20.0 if len(y) and y[0] else -20.0)
-    buckets, weights, ends = text_features(texts)
-    kept = telling_grams(buckets, ends, y)[buckets]
-    buckets, weights, ends = buckets[kept], weights[kept], np.concatenate(([0], np.cumsum(kept)))[ends]
+    buckets, weights, ends = text_features(texts, telling_grams(texts, y))
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.01, (BUCKETS, WIDTH)).astype(np.float32)
     top = rng.normal(0, 0.3, (WIDTH, 2)).astype(np.float32)
@@ -181,12 +192,13 @@ def held_out(id_col: Column, parts: int = 5) -> Column:
     return F.crc32(F.coalesce(id_col.cast("string"), F.lit("")).cast("binary")) % parts == 0
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows_per_label: int = ROWS_PER_LABEL) -> Toxicity:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows_per_label: int = ROWS_PER_LABEL, chars: int = FITTED_CHARS) -> Toxicity:
     """Fit a classifier on labelled rows that are not held out.
 
     At most ``rows_per_label`` rows of each label are used, drawn by a hash of the id.
     Rows without a label count as unlabelled; of an id with several labels the largest holds,
-    and of one with several texts the last in order.
+    and of one with several texts the last in order. Of a text the first ``chars`` are read,
+    so the driver gets a bounded number of bytes.
     """
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
     known = known.groupBy(F.col(id_col).alias("_id")).agg(F.max(F.col(label_col).cast("int")).alias("_label"))
@@ -194,7 +206,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     for label in (0, 1):
         some = known.where(F.col("_label") == label).orderBy(F.xxhash64("_id"), "_id").limit(rows_per_label)
         drawn = some if drawn is None else drawn.unionByName(some)
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("_text"))
+    texts = docs.select(F.col(id_col).alias("_id"), F.substring(text_col, 1, chars).cast("binary").alias("_text"))
     rows = texts.join(F.broadcast(drawn), "_id").groupBy("_id").agg(F.max("_text").alias("_text"), F.max("_label").alias("_label"))
     rows = sorted(rows.collect(), key=lambda r: r["_id"])
     return fit([bytes(r["_text"]) if r["_text"] else None for r in rows], [r["_label"] for r in rows])
