@@ -37,6 +37,13 @@ BAND_CELLS = 1 << 21
 LENGTH_STEP = 0.02
 LENGTHS = 1 << 11
 
+#: Buckets in which words are counted to tell rare ones, and those of a text's word histogram.
+WORD_BUCKETS = 1 << 18
+HISTOGRAM = 128
+
+#: Ways in which places choose the text that all others there are compared with first; a power of two.
+PIVOTS = 4
+
 _STEP = 0xD1342543DE82EF95
 
 
@@ -193,20 +200,34 @@ def short_names(digests: Sequence[bytes], lengths: Sequence[int]) -> np.ndarray:
     return (start * np.uint64(LENGTHS) + steps).view(np.int64)
 
 
-def rare_words(words: np.ndarray, shared: Sequence[np.ndarray], least: float = SIMILARITY) -> np.ndarray:
+def rare_words(words: np.ndarray, texts_with: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
     """The words of a text of which each near-duplicate has at least one among its own such words.
 
     Two near-duplicates have at least the share ``least`` of the longer one's words in
     common. If both order their words alike, the first ones, as many as may differ and one
-    more, therefore meet. Any order does; words that the texts ``shared`` also have come
-    last, so a passage that many texts repeat brings few of them together. A word's
-    repeats count as words of their own.
+    more, therefore meet. Any order does; by ``texts_with``, see :func:`bucket_counts`, rare
+    words come first, so a passage that many texts repeat brings few of them together. A
+    word's repeats count as words of their own.
     """
     own = labelled_kmers(words, 1)
-    known = np.zeros(len(own), dtype=np.int64)
-    for other in shared:
-        known += np.isin(own, labelled_kmers(other, 1))
-    return own[np.lexsort((own, known))[: int(len(own) * (1 - least) + 1e-9) + 1]]
+    return own[np.lexsort((own, texts_with[own % np.uint64(len(texts_with))]))[: int(len(own) * (1 - least) + 1e-9) + 1]]
+
+
+def bucket_counts(texts: DataFrame) -> np.ndarray:
+    """In how many of the ``texts`` (text) a word of each of :data:`WORD_BUCKETS` buckets occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(WORD_BUCKETS, dtype=np.int64)
+        for batch in small_batches(batches):
+            for text in byte_rows(batch.column(0)):
+                counts[np.unique(labelled_kmers(word_hashes(text), 1) % np.uint64(WORD_BUCKETS)).astype(np.int64)] += 1
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+
+    out = np.zeros(WORD_BUCKETS, dtype=np.int64)
+    for bucket, n in texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():  # a line per bucket
+        out[bucket] = n
+    return out
 
 
 def sketched_texts(texts: DataFrame) -> DataFrame:
@@ -253,37 +274,89 @@ def verified(pairs: DataFrame, named: DataFrame, least: float) -> DataFrame:
     return both.mapInArrow(verify, "a binary, b binary")
 
 
-def unsettled_pairs(rest: DataFrame, named: DataFrame, least: float) -> DataFrame:
-    """Pairs of names (a, b) in a group that may be near-duplicates though their classes differ.
-
-    ``rest`` has the members of groups: (first, last, name, component). Members meet by
-    their :func:`rare_words`. Only different classes are paired, so a large class costs
-    no more than its size for each text that it meets.
-    """
+def rare_places(named: DataFrame, least: float) -> DataFrame:
+    """The :func:`rare_words` of each of the ``named`` texts as rows (name, place)."""
+    sent = named.sparkSession.sparkContext.broadcast(bucket_counts(named))  # of fixed size
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 64):
-            first, last = (batch.column(i).to_numpy().view(np.uint64) for i in (2, 3))
-            groups = mix(mix(first) + last)
-            texts = zip(*(map(word_hashes, byte_rows(batch.column(i))) for i in (4, 5, 6)), strict=True)
-            places = [mix(rare_words(own, shared, least) ^ group).view(np.int64) for (own, *shared), group in zip(texts, groups, strict=True)]
+            places = [rare_words(word_hashes(t), sent.value, least).view(np.int64) for t in byte_rows(batch.column(1))]
             rows = pa.array(np.repeat(np.arange(batch.num_rows), [len(p) for p in places]))
-            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(rows) for i in (0, 1)), pa.array(np.concatenate(places))], ["name", "component", "place"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array(np.concatenate(places))], ["name", "place"])
 
-    def text_of(column: str) -> DataFrame:
-        return named.select(F.col("name").alias(column), F.col("text").alias(f"{column}_text"))
+    return named.select("name", "text").mapInArrow(spread, "name long, place long")
 
-    told = rest.join(text_of("name"), "name").join(text_of("first"), "first").join(text_of("last"), "last")
-    told = told.select("name", "component", "first", "last", "name_text", "first_text", "last_text")
-    places = told.mapInArrow(spread, "name long, component binary, place long").checkpoint()
-    mixed = places.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    places = places.join(mixed.select("place"), "place", "left_semi").checkpoint()
+
+def in_different_classes(places: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``places`` where texts of several classes meet, with each text's class."""
+    told = places.join(labels.select("name", "component"), "name")
+    mixed = told.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return told.join(mixed.select("place"), "place", "left_semi").checkpoint()
+
+
+def pairs_with_pivots(places: DataFrame, least: float) -> DataFrame:
+    """Pairs of names (a, b): every text of a place with one of the others there.
+
+    Places choose in a few different ways, so texts that share many places meet a few others.
+    """
+    turn = F.xxhash64("name", F.col("place").bitwiseAND(PIVOTS - 1))
+    chosen = places.groupBy("place").agg(F.min(F.struct(turn.alias("turn"), F.col("name").alias("other"), F.col("component").alias("met"))).alias("pivot"))
+    return different_pairs(places.join(chosen.select("place", "pivot.other", "pivot.met"), "place").where("component != met"), least)
+
+
+def pairs_between_classes(places: DataFrame, least: float) -> DataFrame:
+    """All pairs of names (a, b) that meet in a place and are in different classes."""
     classes = places.select("place", "component").distinct()
     meetings = classes.join(classes.withColumnRenamed("component", "met"), "place").where("component < met")
     others = places.select("place", F.col("component").alias("met"), F.col("name").alias("other"))
     return different_pairs(meetings.join(places, ["place", "component"]).join(others, ["place", "met"]), least)
 
 
+def word_histograms(texts: Sequence[bytes | None]) -> np.ndarray:
+    """How many words of each text fall into each of :data:`HISTOGRAM` buckets, at most 255."""
+    counts = [np.bincount((word_hashes(t) % np.uint64(HISTOGRAM)).astype(np.int64), minlength=HISTOGRAM) for t in texts]
+    return np.minimum(np.array(counts).reshape(-1, HISTOGRAM), 255).astype(np.uint8)
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, len_a: np.ndarray, len_b: np.ndarray, least: float) -> np.ndarray:
+    """Whether pairs of :func:`word_histograms` leave room for enough common words.
+
+    Each common word is in the same bucket of both, so the histograms of near-duplicates
+    can't differ by more than the words that they don't share.
+    """
+    longer = np.maximum(len_a, len_b)
+    common = longer - (longer * (1 - least) + 1e-9).astype(np.int64)
+    return np.abs(a.astype(np.int64) - b).sum(axis=1) <= len_a + len_b - 2 * common
+
+
+def plausible(pairs: DataFrame, named: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` of names (a, b) without those that their word histograms rule out."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            texts = byte_rows(batch.column(1))
+            rows = [row.tobytes() for row in word_histograms(texts)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary()), pa.array([len(word_hashes(t)) for t in texts], pa.int64())], ["name", "words", "n"])
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint8).reshape(-1, HISTOGRAM) for i in (2, 4))
+            yield batch.select(["a", "b"]).filter(pa.array(may_be_similar(a, b, batch.column(3).to_numpy(), batch.column(5).to_numpy(), least)))
+
+    told = named.select("name", "text").mapInArrow(describe, "name long, words binary, n long").checkpoint()
+    left, right = (told.select(F.col("name").alias(end), F.col("words").alias(f"words_{end}"), F.col("n").alias(f"n_{end}")) for end in ("a", "b"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "words_a", "n_a", "words_b", "n_b").mapInArrow(keep, "a long, b long")
+
+
+def with_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (id, name, component) with those classes joined that ``links`` of ids (a, b) connect."""
+    for end in ("a", "b"):
+        links = links.join(labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_class")), end)
+    joined = connected_components(fewer_links(links.select(F.col("a_class").alias("a"), F.col("b_class").alias("b")).distinct()), "a", "b")
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return labels.join(joined, "component", "left").select("id", "name", F.coalesce("whole", "component").alias("component")).checkpoint()
+
+
 def text_classes(docs: DataFrame, text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
     """Classes of different texts that are near-duplicates, directly or through others: (text_id, component).
 
@@ -291,8 +364,9 @@ def text_classes(docs: DataFrame, text_col: str = "text", least: float = SIMILAR
     Texts that share a sketch form a group. First every text is compared with two others of
     each of its groups, those with the smallest and the largest of :func:`short_names`,
     which settles groups of copies at two comparisons a member. Members that are still in
-    different classes are then compared with each other wherever their words allow them to
-    be near-duplicates, so no such pair that shares a sketch is passed over.
+    different classes are then compared wherever their :func:`rare_words` allow them to be
+    near-duplicates: first with a few others, which joins most large classes, then with
+    every text of another class. No such pair that shares a sketch is passed over.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(F.unhex(F.md5(F.col("text").cast("binary"))).alias("id"), "text")
@@ -305,18 +379,17 @@ def text_classes(docs: DataFrame, text_col: str = "text", least: float = SIMILAR
     named = named_texts(texts, sketched, pairs.select(F.col("a").alias("name")).union(pairs.select("b")))
     links = verified(pairs, named, least).checkpoint()
     found = connected_components(fewer_links(links), "a", "b").select(F.col("node").alias("id"), "component")
+    labels = sketched.select("id", "name").distinct().join(found, "id", "left").select("id", "name", F.coalesce("component", "id").alias("component")).checkpoint()
 
-    labels = sketched.select("id", "name").distinct().join(found, "id", "left").select("id", "name", F.coalesce("component", "id").alias("component"))
     between = grouped.where((F.col("name") != F.col("first")) & (F.col("name") != F.col("last"))).join(labels.drop("id"), "name")
     unsettled = between.groupBy("first", "last").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = between.join(unsettled.select("first", "last"), ["first", "last"], "left_semi").checkpoint()
-    named = named_texts(texts, sketched, rest.select(F.explode(F.array("name", "first", "last")).alias("name"))).checkpoint()
-    more = verified(unsettled_pairs(rest, named, least).checkpoint(), named, least)
-    for end in ("a", "b"):
-        more = more.join(labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_class")), end)
-    joined = connected_components(more.select("a_class", "b_class").distinct(), "a_class", "b_class")
-    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("whole"))
-    return labels.select("id", "component").distinct().join(joined, "component", "left").select(F.col("id").alias("text_id"), F.coalesce("whole", "component").alias("component"))
+    rest = between.join(unsettled.select("first", "last"), ["first", "last"], "left_semi").select("name").checkpoint()
+    named = named_texts(texts, sketched, rest).checkpoint()
+    places = rare_places(named, least).checkpoint()
+    for search in (pairs_with_pivots, pairs_between_classes):
+        pairs = plausible(search(in_different_classes(places, labels), least), named, least).checkpoint()
+        labels = with_links(labels, verified(pairs, named, least).checkpoint())
+    return labels.select(F.col("id").alias("text_id"), "component").distinct()
 
 
 def fewer_links(links: DataFrame) -> DataFrame:

@@ -307,3 +307,15 @@ def test_empty_tables_give_empty_results(spark):
         pieces.encode_texts(none, pieces.load_pieces()),
     ):
         assert result.count() == 0
+
+
+def test_word_histograms_never_rule_out_similar_texts():
+    rng = random.Random(12)
+    for _ in range(300):
+        base = sentence(rng, rng.randrange(1, 400), rng.choice([5, 300, 5000])).split()
+        other = [w if rng.random() > 0.25 else "edited" for w in base][: rng.randrange(len(base) * 3 // 4, len(base) + 1)]
+        texts = [" ".join(t).encode() for t in (base, other)]
+        a, b = map(words.word_hashes, texts)
+        h = near_dedup.word_histograms(texts)
+        plausible = near_dedup.may_be_similar(h[:1], h[1:], np.array([len(a)]), np.array([len(b)]), 0.8)[0]
+        assert plausible or not near_dedup.similar(a, b)
