@@ -29,10 +29,9 @@ WIDTH = 8
 FITTED_CHARS = 20_000
 
 #: Standard errors by which an n-gram's share of toxic and of other training rows must differ
-#: for it to get a vector; all others count as nothing. With few toxic rows hardly any differ
-#: so much; then the clearest ones are taken, this many, down to the second limit.
+#: for it to get a vector; all others count as nothing. Few rows of a label can't show such
+#: differences, so the limit falls with the root of their number, but not below the second.
 CLEAR_DIFFERENCE, LEAST_DIFFERENCE = 6.0, 3.0
-CLEAREST = 256
 
 #: Passes over the training rows, rows in a step and the size of the steps.
 EPOCHS = 8
@@ -137,9 +136,8 @@ def telling_grams(texts: Sequence[bytes | None], y: np.ndarray) -> np.ndarray:
             rows_with[label, np.unique(word_grams(list(set(words)))[0])] += 1
     share = rows_with.sum(axis=0) / n.sum()
     error = np.sqrt(share * (1 - share) * (1 / n[0] + 1 / n[1]))
-    difference = np.abs(rows_with[1] / n[1] - rows_with[0] / n[0]) / np.maximum(error, 1e-12)
-    clearest = np.partition(difference, -CLEAREST)[-CLEAREST]
-    return difference > max(LEAST_DIFFERENCE, min(CLEAR_DIFFERENCE, clearest))
+    limit = min(CLEAR_DIFFERENCE, max(LEAST_DIFFERENCE, np.sqrt(n.min()) / 1.5))
+    return np.abs(rows_with[1] / n[1] - rows_with[0] / n[0]) > limit * error
 
 
 def fit(texts: Sequence[bytes | None], labels: Sequence[int], seed: int = 7) -> Toxicity:
