@@ -23,9 +23,13 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 OWN_MARK = 0x110000
 
-#: Table cells filled at once, and segmented words remembered by a task.
+#: Table cells filled at once, and words and pairs of pieces that a process remembers.
 CELLS = 1 << 21
 REMEMBERED = 200_000
+REMEMBERED_PAIRS = 2_000_000
+
+#: Words longer than this are first cut wherever no piece reaches over the cut.
+LONG_WORD = 64
 
 _BASE = 0xD1342543DE82EF95
 
@@ -34,39 +38,75 @@ UNIT = re.compile(" +[^ ]*")
 
 
 class Pieces:
-    """The pieces of a model with a search for the best-scoring split of words.
+    """The pieces of a merge (BPE) model with a search for the model's own split of words.
+
+    The search goes from prefix to prefix. A piece can end a prefix only if merging the
+    text of the piece before it and its own gives back these two; of all pieces that end
+    somewhere exactly one does, so the splits found are those that the merges make.
 
-    A character that no piece covers is written as its UTF-8 bytes, at a score below that
-    of any piece. Pieces never hold a space after another character, so the best split
-    of a text is that of its words.
+    A character that no piece covers is written as its UTF-8 bytes. Pieces never hold a
+    space after another character, so a text is split word by word.
     """
 
     def __init__(self, model: bytes):
         self.model = model
+        self.known: dict[str, bytes] = {}
+        self._fits: dict[int, bool] = {}
+
+    def __reduce__(self) -> tuple:
+        return Pieces, (self.model,)
 
     @cached_property
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.model)
 
     @cached_property
-    def _table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-        """Sorted hashes of the pieces, their ids and scores, and the longest length."""
+    def _scores(self) -> dict[str, float]:
+        """The pieces that merges make, with their scores: the higher one is merged first."""
         p = self._processor
-        found = [(p.id_to_piece(i), i) for i in range(p.vocab_size()) if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i) or p.is_unused(i))]
-        if any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece, _ in found):
+        found = {p.id_to_piece(i): p.get_score(i) for i in range(p.vocab_size()) if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i) or p.is_unused(i))}
+        if any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in found):
             raise ValueError("the model has pieces that span words")
-        longest = max(len(piece) for piece, _ in found)
+        if not set("".join(found)) <= found.keys():
+            raise ValueError("the model has pieces with letters that are no pieces themselves")
+        return found
+
+    @cached_property
+    def _table(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """Sorted hashes of the pieces, their ids, and the longest length."""
+        found = list(self._scores)
+        longest = max(map(len, found))
         codes = np.zeros((len(found), longest), dtype=np.uint64)
-        for row, (piece, _) in zip(codes, found, strict=True):
+        for row, piece in zip(codes, found, strict=True):
             row[: len(piece)] = list(map(ord, piece))
-        lengths = np.array([len(piece) for piece, _ in found], dtype=np.uint64)
+        lengths = np.array([len(piece) for piece in found], dtype=np.uint64)
         keys = mix((codes * powers(_BASE, longest)).sum(axis=1, dtype=np.uint64) + lengths)
         order = np.argsort(keys)
         if (np.diff(keys[order].view(np.int64)) == 0).any():
             raise ValueError("two pieces have the same hash")
-        ids = np.array([i for _, i in found], dtype=np.int32)
-        scores = np.array([p.get_score(i) for _, i in found])
-        return keys[order], ids[order], scores[order], longest
+        return keys[order], np.array([self._processor.piece_to_id(piece) for piece in found], dtype=np.int32)[order], longest
+
+    def merged(self, text: str) -> list[str]:
+        """The pieces of a short text, by merging the neighbours with the best score until none is left."""
+        parts = list(text)
+        while True:
+            best = max(((self._scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))), default=(-np.inf, 0))
+            if best[0] == -np.inf:
+                return parts
+            i = -best[1]
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+
+    def fits(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether each piece can follow the one before it; negative ids stand for a start or bytes, which merge with nothing."""
+        pairs = np.where(before < 0, -1, before.astype(np.int64) << 32 | piece).tolist()
+        known = self._fits
+        if len(known) > REMEMBERED_PAIRS:
+            known.clear()
+        known[-1] = True
+        for pair in set(pairs).difference(known):
+            two = [self._processor.id_to_piece(i) for i in (pair >> 32, pair & 0xFFFFFFFF)]
+            known[pair] = self.merged("".join(two)) == two
+        return np.fromiter(map(known.__getitem__, pairs), dtype=bool, count=len(pairs))
 
     @cached_property
     def byte_ids(self) -> np.ndarray:
@@ -82,13 +122,53 @@ class Pieces:
         return out
 
     def split(self, units: Sequence[str]) -> list[bytes]:
-        """The ids of each unit as 32-bit integers; units of equal length advance together."""
+        """The ids of each word as 32-bit integers; words of equal length advance together."""
+        if any(len(unit) > LONG_WORD for unit in units):
+            parts = [self.cut(unit) if len(unit) > LONG_WORD else [unit] for unit in units]
+            ids = iter(self._split_words([part for own in parts for part in own]))
+            return [b"".join(next(ids) for _ in own) for own in parts]
+        return self._split_words(units)
+
+    def cut(self, unit: str) -> list[str]:
+        """A long word cut at all places over which no piece reaches."""
+        out, rest = [], ""
+        for at in range(0, len(unit), CELLS // 64):
+            # A piece may reach over the block's end, so what follows the last cut waits for the next block.
+            block = rest + unit[at : at + CELLS // 64]
+            reached = np.zeros(len(block) + 1, dtype=np.int64)
+            for n, known, _ in self._probe([block], len(block)):
+                if n > 1:
+                    start = np.flatnonzero(known[0])
+                    np.add.at(reached, start + 1, 1)
+                    np.add.at(reached, start + n, -1)
+            open_end = len(block) - self._table[2] if at + CELLS // 64 < len(unit) else len(block)
+            cuts = [i for i in np.flatnonzero(np.cumsum(reached)[:-1] == 0).tolist() if 0 < i < open_end]
+            out += [block[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
+            rest = block[cuts[-1] :] if cuts else block
+        return [*out, rest]
+
+    def _codes(self, units: Sequence[str], length: int) -> np.ndarray:
+        codes = np.frombuffer("".join(units).encode("utf-32-le"), dtype=np.uint32).reshape(len(units), length)
+        return np.where(codes == ord(SPACE_MARK), OWN_MARK, np.where(codes == 0x20, ord(SPACE_MARK), codes))
+
+    def _probe(self, units: Sequence[str], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length n, whether a piece starts at each place of each unit, and which."""
+        keys, ids, longest = self._table
+        power, inverse = powers(_BASE, length), powers(pow(_BASE, -1, 1 << 64), length)
+        sums = np.zeros((len(units), length + 1), dtype=np.uint64)
+        np.cumsum(self._codes(units, length) * power, axis=1, dtype=np.uint64, out=sums[:, 1:])
+        for n in range(1, min(longest, length) + 1):
+            probe = mix((sums[:, n:] - sums[:, :-n]) * inverse[: length - n + 1] + np.uint64(n))
+            place = np.minimum(np.searchsorted(keys, probe), len(keys) - 1)
+            yield n, keys[place] == probe, ids[place]
+
+    def _split_words(self, units: Sequence[str]) -> list[bytes]:
         by_length: dict[int, list[int]] = defaultdict(list)
         for i, unit in enumerate(units):
             by_length[len(unit)].append(i)
         out: list[bytes] = [b""] * len(units)
         for length, places in by_length.items():
-            rows = max(1, CELLS // ((length + 1) * self._table[3]))
+            rows = max(1, CELLS // ((length + 1) * self._table[2]))
             for at in range(0, len(places), rows):
                 some = places[at : at + rows]
                 for i, ids in zip(some, self._viterbi([units[i] for i in some], length), strict=True):
@@ -96,32 +176,20 @@ class Pieces:
         return out
 
     def _viterbi(self, units: list[str], length: int) -> Iterator[bytes]:
-        keys, ids, scores, longest = self._table
-        longest = min(longest, length)
-        codes = np.frombuffer("".join(units).encode("utf-32-le"), dtype=np.uint32).reshape(len(units), length)
-        codes = np.where(codes == ord(SPACE_MARK), OWN_MARK, np.where(codes == 0x20, ord(SPACE_MARK), codes))
-        power, inverse = powers(_BASE, length), powers(pow(_BASE, -1, 1 << 64), length)
-        sums = np.zeros((len(units), length + 1), dtype=np.uint64)
-        np.cumsum(codes * power, axis=1, dtype=np.uint64, out=sums[:, 1:])
-        # For each end and length: the score of that piece, column 0 the longest.
-        score = np.full((len(units), length + 1, longest), -np.inf)
+        longest = min(self._table[2], length)
+        codes = self._codes(units, length)
+        # For each end and length: that piece, column 0 the longest.
         piece = np.full((len(units), length + 1, longest), -1, dtype=np.int32)
-        for n in range(1, longest + 1):
-            probe = mix((sums[:, n:] - sums[:, :-n]) * inverse[: length - n + 1] + np.uint64(n))
-            place = np.minimum(np.searchsorted(keys, probe), len(keys) - 1)
-            known = keys[place] == probe
-            score[:, n:, longest - n] = np.where(known, scores[place], -np.inf)
-            piece[:, n:, longest - n] = np.where(known, ids[place], -1)
-        single = score[:, 1:, -1]
-        single[np.isneginf(single)] = scores.min() - 10
-        best = np.full((len(units), longest + length + 1), -np.inf)
-        best[:, longest] = 0
-        back = np.zeros((len(units), length + 1), dtype=np.int64)
+        for n, known, ids in self._probe(units, length):
+            piece[:, n:, longest - n] = np.where(known, ids, -1)
+        last = np.full((len(units), longest + length + 1), -1, dtype=np.int32)
+        back = np.full((len(units), length + 1), longest - 1, dtype=np.int64)
         every = np.arange(len(units))
         for end in range(1, length + 1):
-            ways = best[:, end : end + longest] + score[:, end]
-            back[:, end] = choice = ways.argmax(axis=1)
-            best[:, longest + end] = ways[every, choice]
+            unit, way = np.nonzero(piece[:, end] >= 0)
+            fitting = self.fits(last[unit, end + way], piece[unit, end, way])
+            back[unit[fitting], end] = way[fitting]
+            last[:, longest + end] = piece[every, end, back[:, end]]
         # Walk back from the ends; units that are through stay at 0.
         place, chosen, count = np.full(len(units), length), np.full((len(units), length), -1, dtype=np.int32), np.zeros(len(units), dtype=np.int64)
         unknown = np.zeros(len(units), dtype=bool)
@@ -165,8 +233,9 @@ class Pieces:
         return [text if valid else None for text, valid in zip(texts, lists.is_valid().to_pylist(), strict=True)]
 
 
-def encode_batch(pieces: Pieces, texts: Sequence[str | None], known: dict[str, bytes]) -> list[np.ndarray]:
-    """The ids of each text. ``known`` remembers words between calls."""
+def encode_batch(pieces: Pieces, texts: Sequence[str | None]) -> list[np.ndarray]:
+    """The ids of each text; words are remembered between calls."""
+    known = pieces.known
     units = [UNIT.findall(" " + text) if text else [] for text in texts]
     if len(known) > REMEMBERED:
         known.clear()
@@ -184,17 +253,17 @@ def load_pieces(path: str | None = None) -> Pieces:
 def encode_texts(docs: DataFrame, pieces: Pieces, text_col: str = "text") -> DataFrame:
     """``docs`` with the column token_ids added (replacing one of that name).
 
-    Each text gets the split with the best sum of piece scores. Null and empty texts have
-    no ids. Decoding gives back every text exactly.
+    The ids are those that the model's own merges give. Null and empty texts have no ids.
+    Decoding gives back every text exactly.
     """
     kept = docs.select(*[c for c in docs.columns if c != "token_ids"])
-    sent = docs.sparkSession.sparkContext.broadcast(pieces.model)  # a file of a few megabytes at most
+    sent = docs.sparkSession.sparkContext.broadcast(pieces)  # a file of a few megabytes; each process keeps what it has learnt about words
     at = kept.columns.index(text_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, known = Pieces(sent.value), {}
+        pieces = sent.value
         for batch in small_batches(batches, 256):
-            ids = encode_batch(pieces, batch.column(at).to_pylist(), known)
+            ids = encode_batch(pieces, batch.column(at).to_pylist())
             ends = np.cumsum([0, *map(len, ids)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "token_ids"])
@@ -205,11 +274,11 @@ def encode_texts(docs: DataFrame, pieces: Pieces, text_col: str = "text") -> Dat
 def decode_texts(docs: DataFrame, pieces: Pieces, ids_col: str = "token_ids") -> DataFrame:
     """``docs`` with the column decoded added (replacing one of that name): the text of the ids; null ids give null."""
     kept = docs.select(*[c for c in docs.columns if c != "decoded"])
-    sent = docs.sparkSession.sparkContext.broadcast(pieces.model)
+    sent = docs.sparkSession.sparkContext.broadcast(pieces)
     at = kept.columns.index(ids_col)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(sent.value)
+        pieces = sent.value
         for batch in small_batches(batches, 256):
             texts = pieces.decode_lists(batch.column(at))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])

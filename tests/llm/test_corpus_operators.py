@@ -237,21 +237,26 @@ def test_url_rules_match_brute_force(spark):
     assert Counter(map(tuple, got.collect())) == Counter(expected)
 
 
-def test_pieces_decode_exactly_and_score_best(spark):
+def test_pieces_are_the_models_own_and_decode_exactly(spark, sf001):
     model = pieces.load_pieces()
-    texts = ["Hello  world\n\tfoo ▁ x ﬁ ", " lead", "", "x" * 5000, "日本語 text ☃🎉", "▁▁", "   ", "The quick brown fox's lazy dog"]
-    ids = pieces.encode_batch(model, texts, {})
-    assert [model.decode(i.tolist()) for i in ids] == texts
-    score = {p.id_to_piece(i): p.get_score(i) for p in [model._processor] for i in range(3, p.vocab_size()) if not p.is_byte(i)}
-    for word in ("Hello", "unbelievable", "dog's"):
-        best = [0.0]
-        for end in range(1, len(word) + 2):
-            best.append(max(best[a] + score[f"▁{word}"[a:end]] for a in range(end) if f"▁{word}"[a:end] in score))
-        assert sum(score[model._processor.id_to_piece(int(i))] for i in pieces.encode_batch(model, [word], {})[0]) == best[-1]
+    texts = ["Hello  world\n\tfoo x ", " lead", "", "x" * 5000, "日本語のテキスト" * 40 + " text ☃🎉", "   ", "The quick brown fox's lazy dog", "unbelievable" * 20, "a" * 70 + "é" * 70 + "-=" * 80]
+    texts += [r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect() if r["text"]]
+    ids = [i.tolist() for i in pieces.encode_batch(model, texts)]
+    assert ids == model._processor.encode(texts)
+    marks = ["foo ▁ x ﬁ ", "▁▁"]  # characters that the model itself would change
+    assert [model.decode(i.tolist()) for i in pieces.encode_batch(model, texts + marks)] == texts + marks
     coded = pieces.decode_texts(pieces.encode_texts(docs(spark, ODD), model), model)
     assert coded.where(F.coalesce("text", F.lit("")) != F.col("decoded")).count() == 0 and coded.count() == len(ODD)
 
 
+def test_long_words_are_cut_where_no_piece_reaches_over(monkeypatch):
+    monkeypatch.setattr(pieces, "CELLS", 64 * 50)
+    model, text = pieces.load_pieces(), " " + "日本語のテキスト☃unbelievable12" * 30
+    parts = model.cut(text)
+    assert "".join(parts) == text and len(parts) > 100
+    assert np.frombuffer(model.split([text])[0], dtype=np.int32).tolist() == model._processor.encode(text[1:])
+
+
 def test_toxicity_reaches_unseen_endings_and_spellings(spark):
     rng = random.Random(7)
     endings = "ing er ed ly ness ful est ish".split()
