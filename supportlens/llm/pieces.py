@@ -25,7 +25,7 @@ OWN_MARK = 0x110000
 
 #: Table cells filled at once, and words and pairs of pieces that a process remembers.
 CELLS = 1 << 21
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 REMEMBERED_PAIRS = 2_000_000
 
 #: Words longer than this are first cut wherever no piece reaches over the cut.
@@ -72,29 +72,38 @@ class Pieces:
         return found
 
     @cached_property
-    def _table(self) -> tuple[np.ndarray, np.ndarray, int]:
-        """Sorted hashes of the pieces, their ids, and the longest length."""
-        found = list(self._scores)
-        longest = max(map(len, found))
-        codes = np.zeros((len(found), longest), dtype=np.uint64)
-        for row, piece in zip(codes, found, strict=True):
-            row[: len(piece)] = list(map(ord, piece))
-        lengths = np.array([len(piece) for piece in found], dtype=np.uint64)
-        keys = mix((codes * powers(_BASE, longest)).sum(axis=1, dtype=np.uint64) + lengths)
-        order = np.argsort(keys)
-        if (np.diff(keys[order].view(np.int64)) == 0).any():
-            raise ValueError("two pieces have the same hash")
-        return keys[order], np.array([self._processor.piece_to_id(piece) for piece in found], dtype=np.int32)[order], longest
+    def _names(self) -> list[str]:
+        return [self._processor.id_to_piece(i) for i in range(self._processor.vocab_size())]
+
+    @cached_property
+    def _tables(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 1: the sorted hashes of the pieces so long, and their ids."""
+        ids = {piece: i for i, piece in enumerate(self._names) if piece in self._scores}
+        out = []
+        for n in range(1, max(map(len, ids)) + 1):
+            found = [piece for piece in ids if len(piece) == n]
+            codes = np.array([list(map(ord, piece)) for piece in found], dtype=np.uint64).reshape(-1, n)
+            keys = mix((codes * powers(_BASE, n)).sum(axis=1, dtype=np.uint64))
+            order = np.argsort(keys)
+            if (np.diff(keys[order].view(np.int64)) == 0).any():
+                raise ValueError("two pieces have the same hash")
+            out.append((keys[order], np.array([ids[piece] for piece in found], dtype=np.int32)[order]))
+        return out
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text, by merging the neighbours with the best score until none is left."""
         parts = list(text)
-        while True:
-            best = max(((self._scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))), default=(-np.inf, 0))
-            if best[0] == -np.inf:
-                return parts
-            i = -best[1]
+        scores, none = self._scores, -np.inf
+        gains = [scores.get(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
+        while gains and (best := max(gains)) > none:
+            i = gains.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del gains[i]
+            if i:
+                gains[i - 1] = scores.get(parts[i - 1] + parts[i], none)
+            if i < len(gains):
+                gains[i] = scores.get(parts[i] + parts[i + 1], none)
+        return parts
 
     def fits(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether each piece can follow the one before it; negative ids stand for a start or bytes, which merge with nothing."""
@@ -104,7 +113,7 @@ class Pieces:
             known.clear()
         known[-1] = True
         for pair in set(pairs).difference(known):
-            two = [self._processor.id_to_piece(i) for i in (pair >> 32, pair & 0xFFFFFFFF)]
+            two = [self._names[pair >> 32], self._names[pair & 0xFFFFFFFF]]
             known[pair] = self.merged("".join(two)) == two
         return np.fromiter(map(known.__getitem__, pairs), dtype=bool, count=len(pairs))
 
@@ -141,7 +150,7 @@ class Pieces:
                     start = np.flatnonzero(known[0])
                     np.add.at(reached, start + 1, 1)
                     np.add.at(reached, start + n, -1)
-            open_end = len(block) - self._table[2] if at + CELLS // 64 < len(unit) else len(block)
+            open_end = len(block) - len(self._tables) if at + CELLS // 64 < len(unit) else len(block)
             cuts = [i for i in np.flatnonzero(np.cumsum(reached)[:-1] == 0).tolist() if 0 < i < open_end]
             out += [block[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
             rest = block[cuts[-1] :] if cuts else block
@@ -153,12 +162,13 @@ class Pieces:
 
     def _probe(self, units: Sequence[str], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length n, whether a piece starts at each place of each unit, and which."""
-        keys, ids, longest = self._table
         power, inverse = powers(_BASE, length), powers(pow(_BASE, -1, 1 << 64), length)
         sums = np.zeros((len(units), length + 1), dtype=np.uint64)
         np.cumsum(self._codes(units, length) * power, axis=1, dtype=np.uint64, out=sums[:, 1:])
-        for n in range(1, min(longest, length) + 1):
-            probe = mix((sums[:, n:] - sums[:, :-n]) * inverse[: length - n + 1] + np.uint64(n))
+        for n, (keys, ids) in enumerate(self._tables[:length], 1):
+            if not len(keys):
+                continue
+            probe = mix((sums[:, n:] - sums[:, :-n]) * inverse[: length - n + 1])
             place = np.minimum(np.searchsorted(keys, probe), len(keys) - 1)
             yield n, keys[place] == probe, ids[place]
 
@@ -168,7 +178,7 @@ class Pieces:
             by_length[len(unit)].append(i)
         out: list[bytes] = [b""] * len(units)
         for length, places in by_length.items():
-            rows = max(1, CELLS // ((length + 1) * self._table[2]))
+            rows = max(1, CELLS // ((length + 1) * len(self._tables)))
             for at in range(0, len(places), rows):
                 some = places[at : at + rows]
                 for i, ids in zip(some, self._viterbi([units[i] for i in some], length), strict=True):
@@ -176,7 +186,7 @@ class Pieces:
         return out
 
     def _viterbi(self, units: list[str], length: int) -> Iterator[bytes]:
-        longest = min(self._table[2], length)
+        longest = min(len(self._tables), length)
         codes = self._codes(units, length)
         # For each end and length: that piece, column 0 the longest.
         piece = np.full((len(units), length + 1, longest), -1, dtype=np.int32)
@@ -186,7 +196,8 @@ class Pieces:
         back = np.full((len(units), length + 1), longest - 1, dtype=np.int64)
         every = np.arange(len(units))
         for end in range(1, length + 1):
-            unit, way = np.nonzero(piece[:, end] >= 0)
+            # The last letter alone ends the prefix where no longer piece can.
+            unit, way = np.nonzero(piece[:, end, :-1] >= 0)
             fitting = self.fits(last[unit, end + way], piece[unit, end, way])
             back[unit[fitting], end] = way[fitting]
             last[:, longest + end] = piece[every, end, back[:, end]]
