@@ -9,7 +9,8 @@ from dataclasses import dataclass
 #: Comments, elements whose content is no text, tags, and declarations; the rest of a page is text.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>title|script|style|noscript|template|textarea|svg|iframe|object|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/])[^>]*/>"
+    r"|<(?P<raw>title|script|style|noscript|template|textarea|svg|iframe|object|select)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,

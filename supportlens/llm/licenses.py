@@ -77,11 +77,11 @@ def find_notices(words: Sequence[bytes], notices: Sequence[Notice] = NOTICES) ->
         for offset, seed in notice.seeds:
             at = text.find(seed)
             while at >= 0:
-                low, high = max(0, at - offset - spare), min(len(text), at - offset + size + spare)
-                m = notice.pattern.search(text, low, high)
-                # The window may cut a word, so the ends are checked in the whole text.
-                if m and (m.start() == 0 or text[m.start() - 1] == 32) and (m.end() == len(text) or text[m.end()] == 32) and text[m.start()] != 32:
-                    places[m.span()] = sum(m.fuzzy_counts)
+                end = text.find(b" ", min(len(text), at - offset + size + 2 * spare))
+                # Matching starts at words: a search would not begin with a letter too many.
+                for start in range(max(0, at - offset - spare), at - offset + spare + 1):
+                    if (start == 0 or text[start - 1] == 32) and (m := notice.pattern.match(text, start, len(text) if end < 0 else end)):
+                        places[m.span()] = sum(m.fuzzy_counts)
                 at = text.find(seed, at + 1)
         taken: list[tuple[int, int]] = []
         for (a, b), edits in sorted(places.items(), key=lambda p: (p[1], p[0])):

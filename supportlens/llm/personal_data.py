@@ -35,8 +35,8 @@ DIGIT_OR_AT = re.compile(r"[0-9@]")
 NOT_SPACE = re.compile(r"\S+")
 SPACE = re.compile(r"\s")
 
-#: Texts with personal data on which the field is fitted at most, and as many others.
-TRAINING_TEXTS = 1000
+#: Texts on which the field is fitted at most, and characters of each; all texts are scanned whole.
+TRAINING_TEXTS, FITTED_CHARS = 1000, 20_000
 
 #: Buckets of features, passes of messages, steps of fitting and their size.
 FEATURES = 1 << 12
@@ -250,10 +250,13 @@ def find_spans(field: SkipChainField, texts: Sequence[str | None]) -> list[tuple
 
 
 def train(docs: DataFrame, text_col: str = "text", most: int = TRAINING_TEXTS) -> SkipChainField:
-    """Fit the field on at most ``most`` texts that hold personal data, drawn by their hash, with at most 20,000 characters each."""
-    likely = docs.select(F.substring(text_col, 1, 20_000).alias("text")).where(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|[0-9]{12}|\+[0-9]|[0-9]\.[0-9]+\.[0-9]"))
-    rows = likely.withColumn("hash", F.xxhash64("text")).orderBy("hash", "text").limit(most).collect()
-    return fit([r["text"] for r in rows])
+    """Fit the field on at most ``most`` texts that seem to hold personal data, drawn by their hash, and on the first :data:`FITTED_CHARS` characters of each."""
+    start = F.substring(text_col, 1, FITTED_CHARS)
+    likely = docs.select(start.alias("text"), F.xxhash64(text_col).alias("hash")).where(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|[0-9]{12}|\+[0-9]|[0-9]\.[0-9]+\.[0-9]"))
+    # Only hashes are compared across the table; the texts follow once the drawn ones are known.
+    last = likely.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    rows = likely.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text")).collect()
+    return fit([r["text"] for r in sorted(rows, key=lambda r: r["hash"])])
 
 
 def written(spans: Sequence[tuple[int, int, int]]) -> str:

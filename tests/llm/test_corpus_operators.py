@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from supportlens.llm import decontamination, exact_dedup, kd_shards, licenses, main_text, near_dedup, pieces, toxicity, url_filter, warc, words
+from supportlens.llm import decontamination, exact_dedup, html_blocks, kd_shards, licenses, main_text, near_dedup, pieces, toxicity, url_filter, warc, words
 from supportlens.workspace import run_folder
 
 DOCS = "doc_id long, text string, kept string, _id int"  # two columns that clash with names used inside
@@ -324,3 +324,18 @@ def test_word_histograms_never_rule_out_similar_texts():
         h = near_dedup.word_histograms(texts)
         plausible = near_dedup.may_be_similar(h[:1], h[1:], np.array([len(a)]), np.array([len(b)]), 0.8)[0]
         assert plausible or not near_dedup.similar(a, b)
+
+
+def test_every_notice_is_found_with_any_single_error():
+    for notice in licenses.NOTICES:
+        if not notice.edits:
+            continue
+        for i in range(len(notice.phrase) + 1):
+            for changed in (notice.phrase[:i] + "q" + notice.phrase[i:], notice.phrase[:i] + notice.phrase[i + 1 :], notice.phrase[:i] + "q" + notice.phrase[i + 1 :]):
+                found = licenses.find_notices(f"by the {changed} 2".encode().split())
+                assert any(p["label"] == notice.label and p["edits"] <= 1 for p in found), changed
+
+
+def test_custom_and_empty_elements_hide_no_text():
+    page = "<p>one</p><svg-icon></svg-icon><p>two<svg/></p><style-guide>three</style-guide><svg><text>no</text></svg><select-box>four</select-box><script>no</script>five"
+    assert [b.text for b in html_blocks.page_blocks(page)] == ["one", "two", "three", "four", "five"]
