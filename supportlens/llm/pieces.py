@@ -273,7 +273,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, text_col: str = "text") -> Dat
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = sent.value
-        for batch in small_batches(batches, 256):
+        for batch in small_batches(batches, 1024):
             ids = encode_batch(pieces, batch.column(at).to_pylist())
             ends = np.cumsum([0, *map(len, ids)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
