@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from supportlens.config import DEFAULT_MONTH, REPEAT_TIERS
+from supportlens.config import CHANNEL_CONCURRENCY, DEFAULT_MONTH, REPEAT_TIERS, RESPONSE_TARGET_SECONDS
 from supportlens.functions.ratios import is_true, ratio
 from supportlens.operators.periods import month_start, next_month
 from supportlens.operators.sequences import sessions, value_runs
@@ -291,3 +292,57 @@ def contact_volume_forecast(
         F.coalesce("_slope", F.lit(0.0)).alias("monthly_trend"),
         F.greatest(trend, F.lit(0.0)).alias("forecast_contacts"),
     ).orderBy(CHANNEL, COUNTRY)
+
+
+def agents_needed(load: Column, handling_sec: Column, answer_sec: float, answered: float) -> Column:
+    """The least number of agents above ``load`` who answer the share ``answered`` within ``answer_sec``.
+
+    Erlang C: calls arrive at random and wait for a free agent. The chance that all are busy is
+    carried from one number of agents to the next. So many are tried that even if every
+    call had to wait, enough of them would be answered in time.
+    """
+    wait = answer_sec / handling_sec
+    most = F.floor(load - math.log(1 - answered) / wait).cast("int") + 2
+    start = F.struct(F.lit(1.0).alias("busy"), F.lit(None).cast("long").alias("agents"))
+
+    def one_more(state: Column, n: Column) -> Column:
+        blocked = load * state["busy"] / (n + load * state["busy"])
+        waits = n * blocked / (n - load * (1 - blocked))
+        enough = (n > load) & (waits * F.exp((load - n) * wait) <= 1 - answered)
+        return F.struct(blocked.alias("busy"), F.coalesce(state["agents"], F.when(enough, n.cast("long"))).alias("agents"))
+
+    return F.aggregate(F.sequence(F.lit(1), most), start, one_more)["agents"]
+
+
+def staffing_requirement(
+    spark: SparkSession,
+    tables_dir: str,
+    month: Month = DEFAULT_MONTH,
+    answer_sec: float = RESPONSE_TARGET_SECONDS,
+    answered: float = 0.8,
+) -> DataFrame:
+    """Agents that calls and chats need in each hour of the week to be answered in time.
+
+    ``load`` is the work that arrives in an hour, in agents; ``lines`` are the conversations
+    that must be possible at once, of which an agent handles several in chats.
+    """
+    start = month_start(month)
+    days = [start + datetime.timedelta(days=i) for i in range((next_month(start) - start).days)]
+    often = F.lit(None).cast("int")
+    for weekday in range(1, 8):
+        often = F.when(F.col("weekday") == weekday, sum(d.isoweekday() == weekday for d in days)).otherwise(often)
+    channel = F.trim(F.lower("interaction_channel"))
+    contacts = month_contacts(spark, tables_dir, month, ["interaction_channel", "interaction_handling_time"]).withColumn("interaction_channel", channel)
+    live = contacts.where(F.col("interaction_channel").isin("call", "chat"))
+    means = live.groupBy("interaction_channel").agg(F.avg("interaction_handling_time").alias("avg_handling_sec"))
+    hours = live.groupBy("interaction_channel", (F.weekday("created_at") + 1).alias("weekday"), F.hour("created_at").alias("hour")).agg(F.count(F.lit(1)).alias("_n"))
+    mean = F.when(F.col("avg_handling_sec") > 0, F.col("avg_handling_sec"))
+    at_once = F.when(F.col("interaction_channel") == "chat", CHANNEL_CONCURRENCY["chat"]).otherwise(1.0)
+    return (
+        hours.join(means, "interaction_channel")
+        .withColumn("contacts_per_hour", F.col("_n") / often)
+        .withColumn("load", F.col("contacts_per_hour") * mean / 3600)
+        .withColumn("lines", F.when(F.col("load").isNotNull(), agents_needed(F.col("load"), mean, answer_sec, answered)))
+        .select("interaction_channel", "weekday", "hour", "contacts_per_hour", "avg_handling_sec", "load", "lines", F.ceil(F.col("lines") / at_once).alias("agents"))
+        .orderBy("interaction_channel", "weekday", "hour")
+    )

@@ -58,11 +58,23 @@ FOLLOWUP_LINKS = T.StructType(
     ]
 )
 
+TICKET_EVENTS = T.StructType(
+    [
+        T.StructField("ticket_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("event_at", T.TimestampNTZType()),
+        T.StructField("interaction_id", T.LongType()),
+        T.StructField("agent_company", T.StringType()),
+        T.StructField("reason_code", T.StringType()),
+    ]
+)
+
 DECLARED = {
     "interactions": INTERACTIONS,
     "agents": AGENTS,
     "csat_responses": CSAT_RESPONSES,
     "followup_links": FOLLOWUP_LINKS,
+    "ticket_events": TICKET_EVENTS,
 }
 
 # Stored contact columns other than the key and the load time; they identify a

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("interactions", "agents", "csat_responses", "followup_links")
+TABLES = ("interactions", "agents", "csat_responses", "followup_links", "ticket_events")
 SQL_DIR = Path(__file__).resolve().parent.parent / "supportlens" / "plans" / "sql"
 
 
@@ -20,7 +20,7 @@ def reference_sql(name: str) -> str | None:
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in (t for t in TABLES if Path(f"{tables_dir}/{t}.parquet").exists()):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -4,6 +4,7 @@ Merchants, answers and comments are made up for the tests.
 """
 
 import datetime as dt
+import math
 
 import pandas as pd
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from supportlens.operators.threads import with_thread_gaps
-from supportlens.plans import cost_reports, link_reports, quality_reports, recontact_reports, segment_jobs, stream_jobs, survey_reports
+from supportlens.plans import cost_reports, demand_reports, link_reports, quality_reports, recontact_reports, segment_jobs, stream_jobs, survey_reports
 from supportlens.plans.common import current_contacts
 from supportlens.sources.schemas import INTERACTIONS
 from supportlens.streaming.daily_counts import read_closed_days, start_daily_counts
@@ -150,3 +151,25 @@ def test_the_last_days_of_a_month_are_emitted_by_later_batches(spark, tmp_path):
         start_daily_counts(spark, str(source), str(tmp_path / "out"), str(tmp_path / "progress")).awaitTermination()
         closed = sorted(str(r["day"]) for r in read_closed_days(spark, str(tmp_path / "out")).collect())
         assert closed == [[], ["2024-12-30", "2024-12-31"], ["2024-12-30", "2024-12-31", "2025-01-05"]][i]
+
+
+def erlang_agents(load, handling, answer=120, answered=0.8):
+    """The textbook formula with factorials."""
+    n = math.floor(load) + 1
+    while True:
+        busy = load**n / math.factorial(n) * n / (n - load)
+        waits = busy / (sum(load**k / math.factorial(k) for k in range(n)) + busy)
+        if waits * math.exp((load - n) * answer / handling) <= 1 - answered:
+            return n
+        n += 1
+
+
+def test_staffing_follows_the_textbook_formula(spark, sf001, hand):
+    for tables in (sf001, hand):
+        rows = demand_reports.staffing_requirement(spark, tables).collect()
+        assert rows and {r["interaction_channel"] for r in rows} == {"call", "chat"}
+        for r in rows:
+            assert r["lines"] == erlang_agents(r["load"], r["avg_handling_sec"])
+            assert r["agents"] == (r["lines"] if r["interaction_channel"] == "call" else math.ceil(r["lines"] / 3))
+    # Contact 2 is the only call on a Sunday afternoon at three; December 2024 has five Sundays.
+    assert [r["contacts_per_hour"] for r in rows if (r["interaction_channel"], r["weekday"], r["hour"]) == ("call", 7, 15)] == [0.2]
