@@ -39,7 +39,7 @@ LENGTHS = 1 << 11
 
 #: Buckets in which words are counted to tell rare ones, and those of a text's word histogram.
 WORD_BUCKETS = 1 << 18
-HISTOGRAM = 128
+HISTOGRAM = 512
 
 #: Ways in which places choose the text that all others there are compared with first; a power of two.
 PIVOTS = 4
