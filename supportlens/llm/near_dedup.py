@@ -37,8 +37,11 @@ BAND_CELLS = 1 << 21
 LENGTH_STEP = 0.02
 LENGTHS = 1 << 11
 
-#: Buckets in which words are counted to tell rare ones, and those of a text's word histogram.
-WORD_BUCKETS = 1 << 18
+#: Words in the runs by which texts left apart by their sketches meet.
+RUN_WORDS = 2
+
+#: Buckets in which these runs are counted to tell rare ones, and those of a text's word histogram.
+RUN_BUCKETS = 1 << 18
 HISTOGRAM = 512
 
 #: Ways in which places choose the text that all others there are compared with first; a power of two.
@@ -200,31 +203,33 @@ def short_names(digests: Sequence[bytes], lengths: Sequence[int]) -> np.ndarray:
     return (start * np.uint64(LENGTHS) + steps).view(np.int64)
 
 
-def rare_words(words: np.ndarray, texts_with: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
-    """The words of a text of which each near-duplicate has at least one among its own such words.
+def rare_runs(words: np.ndarray, texts_with: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
+    """The runs of :data:`RUN_WORDS` words of a text of which each near-duplicate has at least one among its own such runs.
 
-    Two near-duplicates have at least the share ``least`` of the longer one's words in
-    common. If both order their words alike, the first ones, as many as may differ and one
-    more, therefore meet. Any order does; by ``texts_with``, see :func:`bucket_counts`, rare
-    words come first, so a passage that many texts repeat brings few of them together. A
-    word's repeats count as words of their own.
+    An edit changes at most as many runs as a run has words, which bounds how many runs of a
+    text its near-duplicates may lack. If all texts order their runs alike, the first ones,
+    one more than may be lacking, therefore meet. Any order does; by ``texts_with``, see
+    :func:`bucket_counts`, rare runs come first, so a passage that many texts repeat brings few
+    of them together. A run's repeats count as runs of their own.
     """
-    own = labelled_kmers(words, 1)
-    return own[np.lexsort((own, texts_with[own % np.uint64(len(texts_with))]))[: int(len(own) * (1 - least) + 1e-9) + 1]]
+    own = labelled_kmers(words, RUN_WORDS)
+    # A longer near-duplicate may have one edit more than this text's length allows.
+    first = RUN_WORDS * (int(len(words) * (1 - least) + 1e-9) + 1)
+    return own[np.lexsort((own, texts_with[own % np.uint64(len(texts_with))]))[:first]]
 
 
 def bucket_counts(texts: DataFrame) -> np.ndarray:
-    """In how many of the ``texts`` (text) a word of each of :data:`WORD_BUCKETS` buckets occurs."""
+    """In how many of the ``texts`` (text) a run of words of each of :data:`RUN_BUCKETS` buckets occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(WORD_BUCKETS, dtype=np.int64)
+        counts = np.zeros(RUN_BUCKETS, dtype=np.int64)
         for batch in small_batches(batches):
             for text in byte_rows(batch.column(0)):
-                counts[np.unique(labelled_kmers(word_hashes(text), 1) % np.uint64(WORD_BUCKETS)).astype(np.int64)] += 1
+                counts[np.unique(labelled_kmers(word_hashes(text), RUN_WORDS) % np.uint64(RUN_BUCKETS)).astype(np.int64)] += 1
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
-    out = np.zeros(WORD_BUCKETS, dtype=np.int64)
+    out = np.zeros(RUN_BUCKETS, dtype=np.int64)
     for bucket, n in texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():  # a line per bucket
         out[bucket] = n
     return out
@@ -275,12 +280,12 @@ def verified(pairs: DataFrame, named: DataFrame, least: float) -> DataFrame:
 
 
 def rare_places(named: DataFrame, least: float) -> DataFrame:
-    """The :func:`rare_words` of each of the ``named`` texts as rows (name, place)."""
+    """The :func:`rare_runs` of each of the ``named`` texts as rows (name, place)."""
     sent = named.sparkSession.sparkContext.broadcast(bucket_counts(named))  # of fixed size
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 64):
-            places = [rare_words(word_hashes(t), sent.value, least).view(np.int64) for t in byte_rows(batch.column(1))]
+            places = [rare_runs(word_hashes(t), sent.value, least).view(np.int64) for t in byte_rows(batch.column(1))]
             rows = pa.array(np.repeat(np.arange(batch.num_rows), [len(p) for p in places]))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array(np.concatenate(places))], ["name", "place"])
 
@@ -364,7 +369,7 @@ def text_classes(docs: DataFrame, text_col: str = "text", least: float = SIMILAR
     Texts that share a sketch form a group. First every text is compared with two others of
     each of its groups, those with the smallest and the largest of :func:`short_names`,
     which settles groups of copies at two comparisons a member. Members that are still in
-    different classes are then compared wherever their :func:`rare_words` allow them to be
+    different classes are then compared wherever their :func:`rare_runs` allow them to be
     near-duplicates: first with a few others, which joins most large classes, then with
     every text of another class. No such pair that shares a sketch is passed over.
     """

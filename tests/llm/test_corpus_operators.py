@@ -339,3 +339,19 @@ def test_every_notice_is_found_with_any_single_error():
 def test_custom_and_empty_elements_hide_no_text():
     page = "<p>one</p><svg-icon></svg-icon><p>two<svg/></p><style-guide>three</style-guide><svg><text>no</text></svg><select-box>four</select-box><script>no</script>five"
     assert [b.text for b in html_blocks.page_blocks(page)] == ["one", "two", "three", "four", "five"]
+
+
+def test_near_duplicates_share_a_rare_run():
+    rng = np.random.default_rng(5)
+    alike = 0
+    for size in range(1, 400):
+        a = words.word_hashes(" ".join(f"w{i}" for i in rng.integers(0, rng.integers(2, 60), size % 40 + 1)).encode())
+        b = a
+        for _ in range(int(rng.integers(0, len(a) // 4 + 1))):
+            place = int(rng.integers(0, len(b) + 1))
+            b = np.concatenate((b[:place], words.word_hashes(f"w{rng.integers(0, 60)}".encode())[: rng.integers(0, 2)], b[place + rng.integers(0, 2) :]))
+        texts_with = rng.integers(0, 5, 64)
+        if near_dedup.similar(a, b):
+            alike += 1
+            assert len(np.intersect1d(near_dedup.rare_runs(a, texts_with), near_dedup.rare_runs(b, texts_with)))
+    assert alike > 100
