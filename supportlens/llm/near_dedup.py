@@ -203,8 +203,8 @@ def short_names(digests: Sequence[bytes], lengths: Sequence[int]) -> np.ndarray:
     return (start * np.uint64(LENGTHS) + steps).view(np.int64)
 
 
-def rare_runs(words: np.ndarray, texts_with: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
-    """The runs of :data:`RUN_WORDS` words of a text of which each near-duplicate has at least one among its own such runs.
+def rare_runs(words: np.ndarray, size: int, texts_with: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
+    """The runs of ``size`` words of a text of which each near-duplicate has at least one among its own such runs.
 
     An edit changes at most as many runs as a run has words, which bounds how many runs of a
     text its near-duplicates may lack. If all texts order their runs alike, the first ones,
@@ -212,20 +212,20 @@ def rare_runs(words: np.ndarray, texts_with: np.ndarray, least: float = SIMILARI
     :func:`bucket_counts`, rare runs come first, so a passage that many texts repeat brings few
     of them together. A run's repeats count as runs of their own.
     """
-    own = labelled_kmers(words, RUN_WORDS)
+    own = labelled_kmers(words, size)
     # A longer near-duplicate may have one edit more than this text's length allows.
-    first = RUN_WORDS * (int(len(words) * (1 - least) + 1e-9) + 1)
+    first = size * (int(len(words) * (1 - least) + 1e-9) + 1)
     return own[np.lexsort((own, texts_with[own % np.uint64(len(texts_with))]))[:first]]
 
 
-def bucket_counts(texts: DataFrame) -> np.ndarray:
-    """In how many of the ``texts`` (text) a run of words of each of :data:`RUN_BUCKETS` buckets occurs."""
+def bucket_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """In how many of the ``texts`` (text) a run of ``size`` words of each of :data:`RUN_BUCKETS` buckets occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(RUN_BUCKETS, dtype=np.int64)
         for batch in small_batches(batches):
             for text in byte_rows(batch.column(0)):
-                counts[np.unique(labelled_kmers(word_hashes(text), RUN_WORDS) % np.uint64(RUN_BUCKETS)).astype(np.int64)] += 1
+                counts[np.unique(labelled_kmers(word_hashes(text), size) % np.uint64(RUN_BUCKETS)).astype(np.int64)] += 1
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
@@ -281,11 +281,13 @@ def verified(pairs: DataFrame, named: DataFrame, least: float) -> DataFrame:
 
 def rare_places(named: DataFrame, least: float) -> DataFrame:
     """The :func:`rare_runs` of each of the ``named`` texts as rows (name, place)."""
-    sent = named.sparkSession.sparkContext.broadcast(bucket_counts(named))  # of fixed size
+    # Where more words may differ, edits could change every longer run of a short text.
+    size = RUN_WORDS if least >= 0.75 else 1
+    sent = named.sparkSession.sparkContext.broadcast(bucket_counts(named, size))  # of fixed size
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 64):
-            places = [rare_runs(word_hashes(t), sent.value, least).view(np.int64) for t in byte_rows(batch.column(1))]
+            places = [rare_runs(word_hashes(t), size, sent.value, least).view(np.int64) for t in byte_rows(batch.column(1))]
             rows = pa.array(np.repeat(np.arange(batch.num_rows), [len(p) for p in places]))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array(np.concatenate(places))], ["name", "place"])
 

@@ -351,7 +351,8 @@ def test_near_duplicates_share_a_rare_run():
             place = int(rng.integers(0, len(b) + 1))
             b = np.concatenate((b[:place], words.word_hashes(f"w{rng.integers(0, 60)}".encode())[: rng.integers(0, 2)], b[place + rng.integers(0, 2) :]))
         texts_with = rng.integers(0, 5, 64)
-        if near_dedup.similar(a, b):
-            alike += 1
-            assert len(np.intersect1d(near_dedup.rare_runs(a, texts_with), near_dedup.rare_runs(b, texts_with)))
+        for run, least in ((near_dedup.RUN_WORDS, 0.8), (near_dedup.RUN_WORDS, 0.75), (1, 0.5)):
+            if near_dedup.similar(a, b, least):
+                alike += 1
+                assert len(np.intersect1d(near_dedup.rare_runs(a, run, texts_with, least), near_dedup.rare_runs(b, run, texts_with, least)))
     assert alike > 100
