@@ -44,3 +44,66 @@ def repeat_contact_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select(
         "*", (F.col("repeat_contacts") / total).alias("share"), (F.sum("repeat_contacts").over(down_to_here) / total).alias("cumulative_share")
     ).orderBy(PRODUCT, F.desc("repeat_contacts"), "reason")
+
+
+def ticket_days(events: DataFrame) -> DataFrame:
+    """Each ticket's state at the end of every day on which something happened to it.
+
+    Gives (ticket_id, day, agent_company, is_open, since, next_day): ``since`` is when the
+    ticket was last opened, ``next_day`` the day of its next event, null after the last one.
+    Events are combined by day first, so a ticket has at most one row a day to put in order.
+    """
+    told = events.where("ticket_id is not null and event_at is not null and event_type in ('opened', 'contact', 'solved')").select(
+        "ticket_id", "event_at", F.to_date("event_at").alias("day"), (F.col("event_type") == "solved").alias("solved"), "agent_company"
+    )
+    solved = told.where("solved").groupBy("ticket_id", "day").agg(F.max("event_at").alias("solved_at"))
+    after = ~F.col("solved") & (F.col("solved_at").isNull() | (F.col("event_at") > F.col("solved_at")))
+    daily = told.join(solved, ["ticket_id", "day"], "left").groupBy("ticket_id", "day").agg(
+        F.max(F.struct("event_at", "solved", "agent_company")).alias("last"),
+        F.min(F.when(after, F.col("event_at"))).alias("opened_at"),
+        F.count("solved_at").alias("_solved"),
+    )
+    in_order = Window.partitionBy("ticket_id").orderBy("day")
+    was_open = F.coalesce(~F.lag("last.solved").over(in_order), F.lit(False))
+    marked = daily.withColumn("_start", F.when((F.col("_solved") > 0) | ~was_open, F.col("opened_at")))
+    return marked.select(
+        "ticket_id",
+        "day",
+        "last.agent_company",
+        (~F.col("last.solved")).alias("is_open"),
+        F.last("_start", ignorenulls=True).over(in_order).alias("since"),
+        F.lead("day").over(in_order).alias("next_day"),
+    )
+
+
+def ticket_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets open with each provider at the end of every day, and those of them open for more than a week.
+
+    A ticket lies with the provider of its latest event until it is solved; a later event
+    opens it again. Days and providers without open tickets have a row of zeros. Events
+    without a ticket or a time are left out.
+    """
+    events = read_table(spark, tables_dir, "ticket_events", ["ticket_id", "event_type", "event_at", "agent_company"])
+    days = ticket_days(events).where("is_open")
+    counted = events.where("ticket_id is not null and event_type in ('opened', 'contact', 'solved')")
+    first, last = counted.agg(F.to_date(F.min("event_at")), F.to_date(F.max("event_at"))).first()
+    calendar = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    none = counted.where("event_at is not null").select("agent_company").distinct().select(F.explode(calendar).alias("day"), "agent_company", F.lit(0).alias("open"), F.lit(0).alias("old"))
+    # Exactly a week after it was opened a ticket isn't over a week old yet, but it is at the end of that day.
+    old_from = F.greatest("day", F.date_add(F.to_date("since"), 7))
+    grows_old = F.col("next_day").isNull() | (old_from < F.col("next_day"))
+    changes = days.select(
+        "agent_company",
+        F.explode(
+            F.array(
+                F.struct("day", F.lit(1).alias("open"), F.lit(0).alias("old")),
+                F.struct(old_from.alias("day"), F.lit(0).alias("open"), grows_old.cast("int").alias("old")),
+                F.struct(F.col("next_day").alias("day"), F.lit(-1).alias("open"), (-grows_old.cast("int")).alias("old")),
+            )
+        ).alias("change"),
+    ).select("change.day", "agent_company", "change.open", "change.old")
+    daily = none.union(changes.where(F.col("day") <= F.lit(last))).groupBy("day", "agent_company").agg(F.sum("open").alias("open"), F.sum("old").alias("old"))
+    so_far = Window.partitionBy("agent_company").orderBy("day")  # a row per day
+    return daily.select(
+        "day", "agent_company", F.sum("open").over(so_far).alias("open_tickets"), F.sum("old").over(so_far).alias("open_over_7d")
+    ).orderBy("day", "agent_company")
