@@ -19,12 +19,14 @@ from supportlens.config import (
 from supportlens.functions.ratios import is_true, ratio
 from supportlens.operators.cost import (
     HANDLING,
+    allocate,
     capped_channel_totals,
     channel_allocation,
     concurrency_of,
     exact_caps,
     measured_contacts,
     provider_allocation,
+    with_caps,
 )
 from supportlens.operators.quantiles import approx_quantiles, exact_quantiles
 from supportlens.operators.recontact import recontact_rates, resolving_anchors
@@ -410,3 +412,44 @@ def performance_mart(spark: SparkSession, tables_dir: Tables, sequenced: DataFra
         return figures
     write_table(figures, output_dir, ["month"], whole=True)
     return spark.read.schema(figures.schema).parquet(output_dir).select(*figures.columns)
+
+
+def channel_strategy(
+    spark: SparkSession,
+    tables_dir: str,
+    month: Month = DEFAULT_MONTH,
+    budget: float = MONTHLY_BUDGET_EUR,
+    quantile: float = CAP_QUANTILE,
+    window_days: int = RECONTACT_WINDOW_DAYS,
+) -> DataFrame:
+    """What it costs each channel to settle an issue for good, per merchant country and product.
+
+    ``lasting`` counts contacts flagged as resolving after which the merchant doesn't come
+    back on the product within ``window_days``. ``is_cheapest`` marks the channels with a
+    country and product's lowest cost per lasting resolution. Spellings of channels and
+    products that differ in case or outer spaces count as one.
+    """
+    plain = {name: F.trim(F.lower(name)) for name in (CHANNEL, PRODUCT)}
+    columns = [*THREAD_KEYS, CHANNEL, HANDLING, "merchant_country", "is_resolving_interaction"]
+    contacts = with_thread_gaps(month_contacts(spark, tables_dir, month, columns).withColumns(plain))
+    lasting = is_true("is_resolving_interaction") & ~F.coalesce(F.col("days_to_next") <= window_days, F.lit(False))
+    measured = measured_contacts(contacts).withColumn("_lasting", lasting.cast("int"))
+
+    groups = ["merchant_country", PRODUCT, CHANNEL]
+    # Equal times are counted before they meet their channel's cap.
+    counts = measured.groupBy(*groups, HANDLING).agg(F.count(F.lit(1)).alias("_n"), F.sum("_lasting").alias("_lasting"))
+    seconds = F.sum(F.least(F.col(HANDLING), F.col("_cap")) * F.col("_n"))
+    totals = with_caps(counts, exact_caps(measured, [CHANNEL], quantile=quantile), [CHANNEL]).groupBy(*groups).agg(
+        F.sum("_n").alias("contacts"), F.sum("_lasting").alias("lasting"), seconds.alias("_seconds")
+    )
+    hours = totals.withColumns({"eff_agent_hours": F.col("_seconds") / 3600.0 / concurrency_of(F.col(CHANNEL)), "period": F.lit(0)})
+    priced = allocate(hours, "period", contacts_col="contacts", budget=budget).withColumn("cost_per_lasting", ratio("allocated_cost", "lasting"))
+    lowest = F.min("cost_per_lasting").over(Window.partitionBy("merchant_country", PRODUCT))  # a row per channel
+    return priced.select(
+        *groups,
+        "contacts",
+        "lasting",
+        F.col("allocated_cost").alias("cost"),
+        "cost_per_lasting",
+        F.coalesce(F.col("cost_per_lasting") == lowest, F.lit(False)).alias("is_cheapest"),
+    ).orderBy(*groups)
