@@ -55,6 +55,12 @@ def test_months_are_restated_as_rows_arrive(spark, hand):
     assert got["2024-12-01", 14] == (13, 9, 2, 2 / 9, 13, 2 / 9)
 
 
+def test_restated_months_shuffle_each_version_once_for_all_points_in_time(spark, hand):
+    plans = [quality_reports.monthly_restatement(spark, hand, days)._jdf.queryExecution().executedPlan().toString() for days in ([7], [0, 7, 14, 30, 60])]
+    assert [p.count("FileScan") for p in plans] == [1, 1]
+    assert plans[0].count("Exchange") == plans[1].count("Exchange")
+
+
 def test_low_scores_alert_with_the_latest_details(spark, hand):
     rows = stream_jobs.stream_low_score_alerts(spark, hand).collect()
     assert sorted((r["response_id"], r["interaction_id"], r["agent_company"]) for r in rows) == [(1, 4, "COMPANY_9"), (2, 4, "COMPANY_9"), (6, 14, "COMPANY_3")]
