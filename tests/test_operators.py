@@ -11,7 +11,7 @@ from supportlens.operators.current import latest_version
 from supportlens.operators.graph import connected_components, hops_to_roots
 from supportlens.operators.quantiles import approx_quantiles, exact_quantiles
 from supportlens.operators.sequences import sessions, value_runs
-from supportlens.operators.threads import with_next_contact, with_thread_gaps
+from supportlens.operators.threads import thread_days, with_next_contact, with_thread_days, with_thread_gaps
 
 
 def _contacts(n, seed, hot_share=0.5):
@@ -67,6 +67,21 @@ def test_thread_plan_shuffles_contacts_by_thread_and_day(spark):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
+def test_thread_days_look_back_over_thread_and_merchant_in_one_shuffle(spark):
+    day = [dt.date(2024, 1, d) for d in range(1, 10)]
+    rows = [(1, "m", "a", day[0]), (2, "m", "a", day[0]), (3, "m", "b", day[2]), (4, "m", "a", day[2]), (5, "m", "a", day[7]),
+            (6, None, "a", day[1]), (7, None, None, day[1]), (8, None, "a", day[4]), (9, "m", "a", None)]
+    df = spark.createDataFrame(rows, "interaction_id long, merchant_code string, classification_product string, created_day date")
+    days = thread_days(df)
+    got = {r["interaction_id"]: tuple(r[4:]) for r in with_thread_days(df, days).collect()}
+    # last_on_day, prior_contacts, prior_day, next_day, merchant_prior_contacts, merchant_prior_day
+    assert got == {
+        1: (2, 0, None, day[2], 0, None), 2: (2, 0, None, day[2], 0, None), 3: (3, 0, None, None, 2, day[0]), 4: (4, 2, day[0], day[7], 2, day[0]),
+        5: (5, 3, day[2], None, 4, day[2]), 6: (6, 0, None, day[4], 0, None), 7: (7, 0, None, None, 0, None), 8: (8, 1, day[1], None, 2, day[1]),
+    }
+    assert days._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def test_latest_version_keeps_latest_load(spark):
     pdf = pd.DataFrame(
         [(1, "a", dt.datetime(2024, 1, 1)), (1, "b", dt.datetime(2024, 1, 3)), (1, "b", dt.datetime(2024, 1, 3)),
