@@ -64,5 +64,11 @@ def start_current_table(
 
 
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current table, one row per contact with the latest ``loaded_at``, stored columns only."""
-    return latest_version(spark.read.parquet(table_dir).select(*INTERACTIONS.fieldNames()))
+    """The current table, one row per contact with the latest ``loaded_at``, stored columns only.
+
+    A single batch has one version of each contact already and is read as it is.
+    """
+    stored = spark.read.parquet(table_dir)
+    rows = stored.select(*INTERACTIONS.fieldNames())
+    batches = {file.rsplit("/", 2)[-2] for file in stored.inputFiles()}
+    return rows if len(batches) == 1 else latest_version(rows)

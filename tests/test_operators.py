@@ -82,6 +82,12 @@ def test_thread_days_look_back_over_thread_and_merchant_in_one_shuffle(spark):
     assert days._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
 
 
+def test_next_contact_without_hot_days_shuffles_contacts_once(spark):
+    plan = with_next_contact(spark.createDataFrame(_contacts(50, 3)), [])._jdf.queryExecution().executedPlan().toString()
+    # Contacts by thread and day, then one row per thread and day: counted, put in order and joined.
+    assert plan.count("Exchange") <= 4
+
+
 def test_latest_version_keeps_latest_load(spark):
     pdf = pd.DataFrame(
         [(1, "a", dt.datetime(2024, 1, 1)), (1, "b", dt.datetime(2024, 1, 3)), (1, "b", dt.datetime(2024, 1, 3)),

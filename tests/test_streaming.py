@@ -57,6 +57,14 @@ def test_a_batch_stopped_while_writing_is_replayed_without_loss(spark, sf0001, t
     assert _rows(read_current_table(spark, table)) == _rows(latest_version(rows))
 
 
+def test_a_single_batch_is_read_without_a_shuffle(spark, sf0001, tmp_path):
+    rows, table = read_table(spark, sf0001, "interactions"), str(tmp_path / "current")
+    write_batch(rows, table, "s-0")
+    current = read_current_table(spark, table)
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+    assert _rows(current) == _rows(latest_version(rows))
+
+
 def test_streams_read_a_file_and_a_folder_alike(spark, sf0001, tmp_path):
     read_table(spark, sf0001, "interactions").repartition(3).write.parquet(str(tmp_path / "interactions.parquet"))
     for job in (stream_interactions_upsert, stream_daily_channel_counts):
