@@ -44,8 +44,9 @@ RUN_WORDS = 2
 RUN_BUCKETS = 1 << 18
 HISTOGRAM = 512
 
-#: Ways in which places choose the text that all others there are compared with first; a power of two.
-PIVOTS = 4
+#: Most texts that are paired by name where they meet; where more do, blocks of so many are compared.
+FEW = 16
+BLOCK = 256
 
 _STEP = 0xD1342543DE82EF95
 
@@ -102,16 +103,38 @@ def word_edits(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
     Banded alignment: only diagonals near those of the texts' ends are followed at
     first, which settles most near-duplicates; the band widens until ``most`` edits
     can't leave it. A narrow band may count more edits than the best alignment needs,
-    but never turns a pair down.
+    but never turns a pair down. What both texts begin and end with needs no edits, and
+    if that leaves little of one text, it is aligned word by word.
     """
     if len(a) > len(b):
         a, b = b, a
+    for _ in range(2):
+        differ = np.flatnonzero(a != b[: len(a)])
+        same = int(differ[0]) if len(differ) else len(a)
+        a, b = a[same:][::-1], b[same:][::-1]
+    if len(a) <= most:
+        return _edits_by_words(a, b, most)
     band = min(most, FIRST_BAND)
     while (found := _edits_in_band(a, b, band, most)) is None and band < most:
         band = min(most, 6 * band)
     return found
 
 
+def _edits_by_words(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
+    """Edits between ``a`` and the longer ``b``: a row of the table of all alignments for each word of ``a``."""
+    if len(b) - len(a) > most:
+        return None
+    places = np.arange(len(b) + 1)
+    row = places
+    for word in a:
+        best = row + 1
+        np.minimum(best[1:], row[:-1] + (b != word), out=best[1:])
+        row = np.minimum.accumulate(best - places) + places
+        if row.min() > most:
+            return None
+    return int(row[-1]) if row[-1] <= most else None
+
+
 def _edits_in_band(a: np.ndarray, b: np.ndarray, band: int, most: int) -> int | None:
     """Edits between ``a`` and the longer ``b`` on diagonals at most ``band`` beside those of their ends.
 
@@ -294,29 +317,75 @@ def rare_places(named: DataFrame, least: float) -> DataFrame:
     return named.select("name", "text").mapInArrow(spread, "name long, place long")
 
 
-def in_different_classes(places: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``places`` where texts of several classes meet, with each text's class."""
-    told = places.join(labels.select("name", "component"), "name")
-    mixed = told.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return told.join(mixed.select("place"), "place", "left_semi").checkpoint()
+def meetings(places: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``places`` where texts of several classes meet, as (place, name, component, n), n being how many do.
+
+    Texts that share a passage share many places; of those where exactly the same texts meet, one is kept.
+    """
+    told = places.join(labels.select("name", "component"), "name").checkpoint()
+    met = told.groupBy("place").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"), F.bit_xor("name").alias("x"), F.bit_xor(F.xxhash64("name")).alias("y")
+    )
+    return told.join(met.where("low < high").groupBy("n", "x", "y").agg(F.min("place").alias("place")).select("place", "n"), "place").checkpoint()
+
+
+def pairs_of_few(met: DataFrame, least: float) -> DataFrame:
+    """All pairs of names (a, b) of different classes that meet where at most :data:`FEW` texts do."""
+    texts = met.where(F.col("n") <= FEW).groupBy("place").agg(F.collect_list(F.struct("component", "name")).alias("texts"))
+    one = texts.select("texts", F.explode("texts").alias("one"))
+    others = F.filter("texts", lambda t: t["component"] > F.col("one.component"))
+    return different_pairs(one.select(F.col("one.name").alias("name"), F.explode(others).alias("other")).select("name", F.col("other.name").alias("other")), least)
 
 
-def pairs_with_pivots(places: DataFrame, least: float) -> DataFrame:
-    """Pairs of names (a, b): every text of a place with one of the others there.
+def crowded_places(met: DataFrame) -> DataFrame:
+    """The places where more than :data:`FEW` texts meet, without those whose texts all meet in one larger place.
 
-    Places choose in a few different ways, so texts that share many places meet a few others.
+    ``before`` names the largest place of a text, where it is another one: texts that
+    have it in common are compared there.
     """
-    turn = F.xxhash64("name", F.col("place").bitwiseAND(PIVOTS - 1))
-    chosen = places.groupBy("place").agg(F.min(F.struct(turn.alias("turn"), F.col("name").alias("other"), F.col("component").alias("met"))).alias("pivot"))
-    return different_pairs(places.join(chosen.select("place", "pivot.other", "pivot.met"), "place").where("component != met"), least)
+    crowded = met.where(F.col("n") > FEW)
+    largest = crowded.groupBy("name").agg(F.max(F.struct("n", "place")).alias("top"))
+    told = crowded.join(largest, "name")
+    tops = told.groupBy("n", "place").agg(F.min("top").alias("low"), F.max("top").alias("high"))
+    needed = tops.where((F.col("low") < F.col("high")) | (F.col("high.place") == F.col("place")))
+    before = F.when(F.col("top.place") != F.col("place"), F.col("top.place"))
+    return told.join(needed.select("place"), "place", "left_semi").select("place", "name", "component", "n", before.alias("before"))
 
 
-def pairs_between_classes(places: DataFrame, least: float) -> DataFrame:
-    """All pairs of names (a, b) that meet in a place and are in different classes."""
-    classes = places.select("place", "component").distinct()
-    meetings = classes.join(classes.withColumnRenamed("component", "met"), "place").where("component < met")
-    others = places.select("place", F.col("component").alias("met"), F.col("name").alias("other"))
-    return different_pairs(meetings.join(places, ["place", "component"]).join(others, ["place", "met"]), least)
+def links_in_blocks(crowded: DataFrame, named: DataFrame, least: float) -> DataFrame:
+    """Pairs of ids (a, b) that are :func:`similar` and join all classes that near-duplicates in a crowded place connect.
+
+    The texts of a place are dealt to blocks, and every two blocks are compared by a task
+    of their own, which holds no more than their texts. Texts that a link has already
+    joined there are not compared again.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK)
+    dealt = crowded.withColumn("block", F.pmod(F.xxhash64("name", F.lit(1)), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    told = dealt.select("name", "component", "place", "before", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block")
+
+    def compare(table: pa.Table) -> pa.Table:
+        texts = byte_rows(table.column("text").combine_chunks())
+        ids, block = table.column("id").to_pylist(), table.column("block").to_numpy()
+        across = len(np.unique(block)) > 1
+        hashes, histograms = [word_hashes(t) for t in texts], word_histograms(texts).astype(np.int16)
+        lengths = np.array([len(h) for h in hashes])
+        classes = np.unique(np.array(table.column("component").to_pylist(), dtype=object), return_inverse=True)[1]
+        before = table.column("before").combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+        found = []
+        for i in range(len(ids) - 1):
+            later = slice(i + 1, None)
+            may = may_be_similar(histograms[i], histograms[later], lengths[i], lengths[later], least)
+            if before[i] >= 0:
+                may &= before[later] != before[i]
+            if across:
+                may &= block[later] != block[i]
+            for j in np.flatnonzero(may) + i + 1:
+                if classes[i] != classes[j] and similar(hashes[i], hashes[j], least):
+                    found.append((ids[i], ids[j]))
+                    classes[classes == classes[j]] = classes[i]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+    return told.join(named, "name").groupBy("place", "low", "high").applyInArrow(compare, "a binary, b binary")
 
 
 def word_histograms(texts: Sequence[bytes | None]) -> np.ndarray:
@@ -333,7 +402,7 @@ def may_be_similar(a: np.ndarray, b: np.ndarray, len_a: np.ndarray, len_b: np.nd
     """
     longer = np.maximum(len_a, len_b)
     common = longer - (longer * (1 - least) + 1e-9).astype(np.int64)
-    return np.abs(a.astype(np.int64) - b).sum(axis=1) <= len_a + len_b - 2 * common
+    return np.abs(a.astype(np.int16) - b).sum(axis=1) <= len_a + len_b - 2 * common
 
 
 def plausible(pairs: DataFrame, named: DataFrame, least: float) -> DataFrame:
@@ -372,8 +441,8 @@ def text_classes(docs: DataFrame, text_col: str = "text", least: float = SIMILAR
     each of its groups, those with the smallest and the largest of :func:`short_names`,
     which settles groups of copies at two comparisons a member. Members that are still in
     different classes are then compared wherever their :func:`rare_runs` allow them to be
-    near-duplicates: first with a few others, which joins most large classes, then with
-    every text of another class. No such pair that shares a sketch is passed over.
+    near-duplicates: by pairs where few texts meet, in blocks where many do. No such pair
+    that shares a sketch is passed over.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(F.unhex(F.md5(F.col("text").cast("binary"))).alias("id"), "text")
@@ -393,10 +462,10 @@ def text_classes(docs: DataFrame, text_col: str = "text", least: float = SIMILAR
     rest = between.join(unsettled.select("first", "last"), ["first", "last"], "left_semi").select("name").checkpoint()
     named = named_texts(texts, sketched, rest).checkpoint()
     places = rare_places(named, least).checkpoint()
-    for search in (pairs_with_pivots, pairs_between_classes):
-        pairs = plausible(search(in_different_classes(places, labels), least), named, least).checkpoint()
-        labels = with_links(labels, verified(pairs, named, least).checkpoint())
-    return labels.select(F.col("id").alias("text_id"), "component").distinct()
+    met = meetings(places, labels)
+    pairs = plausible(pairs_of_few(met, least), named, least).checkpoint()
+    links = verified(pairs, named, least).union(links_in_blocks(crowded_places(met), named, least)).checkpoint()
+    return with_links(labels, links).select(F.col("id").alias("text_id"), "component").distinct()
 
 
 def fewer_links(links: DataFrame) -> DataFrame:

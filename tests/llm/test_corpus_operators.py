@@ -356,3 +356,30 @@ def test_near_duplicates_share_a_rare_run():
                 alike += 1
                 assert len(np.intersect1d(near_dedup.rare_runs(a, run, texts_with, least), near_dedup.rare_runs(b, run, texts_with, least)))
     assert alike > 100
+
+
+def test_texts_with_a_long_common_passage_are_compared_once(spark, monkeypatch):
+    """The passage alone makes some of these texts near-duplicates, and they share hundreds of runs."""
+    monkeypatch.setattr(near_dedup, "FEW", 4)
+    monkeypatch.setattr(near_dedup, "BLOCK", 16)
+    rng = random.Random(13)
+    passage = sentence(rng, 200, 5000)
+    rows = [(i, f"{sentence(rng, rng.randrange(20, 90), 10**6)} {passage}") for i in range(60)]
+    hashed, expected = [words.word_hashes(t.encode()) for _, t in rows], list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if near_dedup.similar(hashed[i], hashed[j]):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    assert 1 < len(set(expected)) < 60
+    got = {r["id"]: r["class_id"] for r in near_dedup.near_duplicates(docs(spark, rows)).collect()}
+    assert [got[i] for i in range(60)] == expected
+
+    texts = docs(spark, rows).select(F.unhex(F.md5(F.col("text").cast("binary"))).alias("id"), "text")
+    named = texts.join(near_dedup.sketched_texts(texts).select("id", "name"), "id").checkpoint()
+    places = near_dedup.rare_places(named, 0.8).checkpoint()
+    alone = named.select("name", F.col("id").alias("component"))
+    crowded = near_dedup.crowded_places(near_dedup.meetings(places, alone))
+    assert places.groupBy("place").count().where("count > 4").agg(F.sum("count")).first()[0] > 1000 and crowded.count() <= 120
+    apart = near_dedup.links_in_blocks(crowded, named, 0.8)
+    assert near_dedup.connected_components(apart, "a", "b").count() == sum(expected.count(c) > 1 and 1 for c in expected)
