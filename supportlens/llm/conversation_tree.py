@@ -1,10 +1,11 @@
 """Prefix tree of conversations, summed up by parallel tree contraction.
 
 Conversations that begin with the same turns share the nodes of those turns, which
-shows what a cache of prefixes would save. Subtree totals come from rounds of joins:
-each round rakes the leaves into their parents and takes nodes out of chains, so even
-a conversation of millions of turns needs few rounds. Nodes taken out are put back in
-the opposite order, each with the total of the node that followed it.
+shows what a cache of prefixes would save. Subtree totals come from rounds that each
+rake the leaves into their parents and take nodes out of chains, so even shared
+beginnings of millions of turns need few rounds. Nodes taken out are put back in the
+opposite order, each with the total of the node that followed it. Turns of a single
+conversation save nothing and lead to one leaf, so they take part in no round.
 """
 
 from __future__ import annotations
@@ -124,10 +125,14 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None,
         ((F.col("n_convs") - 1) * F.col("chars")).alias("saved"),
         F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"),
     ).checkpoint()
-    children = nodes.where("parent is not null").groupBy(F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("n_children"))
-    nodes = nodes.join(children, "id", "left").withColumn("n_children", F.coalesce("n_children", zero)).checkpoint()
-    totals = subtree_totals(nodes.select("id", "parent", F.when(F.col("n_children") == 0, 1).otherwise(0).cast("long").alias("leaves"), "saved", "n_children"))
-    return nodes.drop("saved").join(totals, "id").select(
+    is_shared = F.col("n_convs") > 1
+    children = nodes.where("parent is not null").groupBy(F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("n_children"), F.count_if(is_shared).alias("n_shared"))
+    nodes = nodes.join(children, "id", "left").fillna(0, ["n_children", "n_shared"]).checkpoint()
+    # What lies below a node of one conversation is a chain without savings.
+    lone = nodes.where(~is_shared).withColumns({"leaves": F.lit(1).cast("long"), "saved": zero})
+    own_leaves = F.when(F.col("n_children") == 0, 1).otherwise(F.col("n_children") - F.col("n_shared"))
+    totals = subtree_totals(nodes.where(is_shared).select("id", "parent", own_leaves.alias("leaves"), "saved", F.col("n_shared").alias("n_children")))
+    return lone.unionByName(nodes.where(is_shared).drop("saved").join(totals, "id")).select(
         "id.conv_id", "id.depth", F.col("parent.conv_id").alias("parent_conv_id"), "n_convs", "n_children",
         F.col("leaves").alias("n_leaves"), F.col("saved").alias("saved_tokens"), "ends_sha256",
     )
@@ -154,44 +159,38 @@ def subtree_totals(tree: DataFrame) -> DataFrame:
     live = tree.withColumns({"above_leaves": zero, "above_saved": zero})
     rounds = []
     while True:
-        leaf = F.col("n_children") == 0
-        raked = live.where(leaf).select("id", "leaves", "saved")
-        from_below = live.where("parent is not null").groupBy(F.col("parent").alias("id")).agg(
-            F.count_if(leaf).alias("gone"),
-            F.coalesce(F.sum(F.when(leaf, F.col("leaves") + F.col("above_leaves"))), zero).alias("more_leaves"),
-            F.coalesce(F.sum(F.when(leaf, F.col("saved") + F.col("above_saved"))), zero).alias("more_saved"),
-            F.min(F.when(~leaf, F.struct("id", "above_leaves", "above_saved"))).alias("child"),
+        # Every node keeps a row of its own and sends one to its parent; a round is two aggregates, as each shuffle costs the driver threads and memory.
+        leaf, own = F.col("n_children") == 0, F.col("own")
+        told = live.withColumn("own", F.explode(F.array(F.lit(True), F.lit(False)))).where(own | F.col("parent").isNotNull())
+        held = told.groupBy(F.when(own, F.col("id")).otherwise(F.col("parent")).alias("id")).agg(
+            F.max(F.when(own, F.col("parent"))).alias("parent"),
+            F.max(own & leaf).alias("raked"),
+            *[F.sum(F.when(own, F.col(c)).when(leaf, F.col(c) + F.col(f"above_{c}")).otherwise(zero)).alias(c) for c in ("leaves", "saved")],
+            F.sum(F.when(own, F.col("n_children")).when(leaf, -1).otherwise(zero)).alias("n_children"),
+            *[F.max(F.when(own, F.col(c))).alias(c) for c in ("above_leaves", "above_saved")],
+            F.min(F.when(~own & ~leaf, F.struct("id", "above_leaves", "above_saved"))).alias("child"),
         )
-        held = live.where(~leaf).join(from_below, "id").select(
-            "id", "parent", "child", "above_leaves", "above_saved",
-            (F.col("leaves") + F.col("more_leaves")).alias("leaves"),
-            (F.col("saved") + F.col("more_saved")).alias("saved"),
-            (F.col("n_children") - F.col("gone")).alias("n_children"),
-        )
         turn = turn_to_go(F.col("id.depth"))
         first = (turn < turn_to_go(F.col("child.id.depth"))) & (turn < turn_to_go(F.col("parent.depth")))
         held = held.withColumn("out", F.coalesce((F.col("n_children") == 1) & first, F.lit(False))).checkpoint()
-        out = held.where("out")
-        rounds.append((raked, out.select(
+        out = F.col("out")
+        rounds.append((held.where("raked").select("id", "leaves", "saved"), held.where(out).select(
             "id", F.col("child.id").alias("next"),
-            (F.col("leaves") + F.col("child.above_leaves")).alias("leaves"), (F.col("saved") + F.col("child.above_saved")).alias("saved"),
+            *[(F.col(c) + F.col(f"child.above_{c}")).alias(c) for c in ("leaves", "saved")],
         )))
+        held = held.where(~F.col("raked"))
         if held.isEmpty():
             break
-        moved = out.select(
-            F.col("child.id").alias("id"), F.col("parent").alias("new_parent"),
-            (F.col("leaves") + F.col("above_leaves")).alias("add_leaves"), (F.col("saved") + F.col("above_saved")).alias("add_saved"),
-        )
-        live = held.where(~F.col("out")).join(moved, "id", "left").select(
-            "id", F.coalesce("new_parent", "parent").alias("parent"), "leaves", "saved", "n_children",
-            *[(F.col(f"above_{c}") + F.coalesce(f"add_{c}", zero)).alias(f"above_{c}") for c in ("leaves", "saved")],
-        ).checkpoint()
-    known = None
+        # A node that is taken out hands its parent and what it has of its own to its only child.
+        live = held.groupBy(F.when(out, F.col("child.id")).otherwise(F.col("id")).alias("id")).agg(
+            F.coalesce(F.max(F.when(out, F.col("parent"))), F.max("parent")).alias("parent"),
+            *[F.max(F.when(~out, F.col(c))).alias(c) for c in ("leaves", "saved", "n_children")],
+            *[F.sum(F.when(out, F.col(c)).otherwise(zero) + F.col(f"above_{c}")).alias(f"above_{c}") for c in ("leaves", "saved")],
+        )
+    known, _ = rounds.pop()
     for raked, out in reversed(rounds):
-        if known is not None:
-            later = known.select(F.col("id").alias("next"), F.col("leaves").alias("next_leaves"), F.col("saved").alias("next_saved"))
-            back = out.join(later, "next").select("id", *[(F.col(c) + F.col(f"next_{c}")).alias(c) for c in ("leaves", "saved")])
-            raked = known.unionByName(raked).unionByName(back)
+        later = known.select(F.col("id").alias("next"), F.col("leaves").alias("next_leaves"), F.col("saved").alias("next_saved"))
+        back = out.join(later, "next").select("id", *[(F.col(c) + F.col(f"next_{c}")).alias(c) for c in ("leaves", "saved")])
         # What later rounds left is about as much as one round takes out, so writing it each time costs as much as writing the tree twice.
-        known = raked.checkpoint()
+        known = known.unionByName(raked).unionByName(back).checkpoint()
     return known

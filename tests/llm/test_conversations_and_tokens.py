@@ -69,6 +69,28 @@ def test_one_very_long_conversation_is_cut_and_put_together(spark, small_parts):
     assert tuple(tree.agg(F.count("*"), F.max("depth"), F.max("n_leaves"), F.max("n_children")).first()) == (3_001, 3_000, 1, 1)
 
 
+def test_long_beginnings_of_several_conversations(spark):
+    same = [("user", f"line {i}") for i in range(700)]
+    some = [(1, same), (2, same), (3, same[:400]), (4, [*same[:500], ("user", "other")]), (5, [*same[:500], ("user", "other"), ("user", "last")])]
+    assert {tuple(r) for r in conversation_tree.conversation_tree(turns(spark, some)).collect()} == brute_tree(some)
+
+
+def test_turns_of_one_conversation_need_no_further_rounds(spark):
+    """However long conversations go on after what they share, the tree takes as many jobs that write a checkpoint."""
+
+    def rounds(length):
+        some = [(c, [("user", "hi"), *[("user", f"{c} {i}") for i in range(length)]]) for c in range(4)]
+        frame, written = type(spark.range(1)), []
+        with pytest.MonkeyPatch.context() as patch:
+            write = frame.checkpoint
+            patch.setattr(frame, "checkpoint", lambda self, *a: written.append(1) or write(self, *a))
+            tree = conversation_tree.conversation_tree(turns(spark, some))
+        assert {tuple(r) for r in tree.collect()} == brute_tree(some)
+        return len(written)
+
+    assert rounds(1) == rounds(300)
+
+
 def brute_alignment(pair, rows):
     """Links and groups of each text, found token by token."""
     found, texts_with = [], Counter()
