@@ -303,7 +303,10 @@ def verified(pairs: DataFrame, named: DataFrame, least: float) -> DataFrame:
 
 
 def rare_places(named: DataFrame, least: float) -> DataFrame:
-    """The :func:`rare_runs` of each of the ``named`` texts as rows (name, place)."""
+    """The :func:`rare_runs` of each of the ``named`` texts as rows (name, place, earlier).
+
+    ``earlier`` is the text's run before this one in the order that all texts share, the first run being its own.
+    """
     # Where more words may differ, edits could change every longer run of a short text.
     size = RUN_WORDS if least >= 0.75 else 1
     sent = named.sparkSession.sparkContext.broadcast(bucket_counts(named, size))  # of fixed size
@@ -311,22 +314,26 @@ def rare_places(named: DataFrame, least: float) -> DataFrame:
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 64):
             places = [rare_runs(word_hashes(t), size, sent.value, least).view(np.int64) for t in byte_rows(batch.column(1))]
+            earlier = [np.concatenate((p[:1], p[:-1])) for p in places]
             rows = pa.array(np.repeat(np.arange(batch.num_rows), [len(p) for p in places]))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array(np.concatenate(places))], ["name", "place"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array(np.concatenate(places)), pa.array(np.concatenate(earlier))], ["name", "place", "earlier"])
 
-    return named.select("name", "text").mapInArrow(spread, "name long, place long")
+    return named.select("name", "text").mapInArrow(spread, "name long, place long, earlier long")
 
 
 def meetings(places: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``places`` where texts of several classes meet, as (place, name, component, n), n being how many do.
 
-    Texts that share a passage share many places; of those where exactly the same texts meet, one is kept.
+    Texts that share a passage share many places. A place is left out if all its texts have the
+    same earlier one, where they meet as well, and of those where exactly the same texts meet, one is kept.
     """
     told = places.join(labels.select("name", "component"), "name").checkpoint()
     met = told.groupBy("place").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"), F.bit_xor("name").alias("x"), F.bit_xor(F.xxhash64("name")).alias("y")
-    )
-    return told.join(met.where("low < high").groupBy("n", "x", "y").agg(F.min("place").alias("place")).select("place", "n"), "place").checkpoint()
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"), F.bit_xor("name").alias("x"), F.bit_xor(F.xxhash64("name")).alias("y"),
+        F.min("earlier").alias("from"), F.max("earlier").alias("to"),
+    )
+    needed = met.where((F.col("low") < F.col("high")) & ((F.col("from") < F.col("to")) | (F.col("from") == F.col("place"))))
+    return told.drop("earlier").join(needed.groupBy("n", "x", "y").agg(F.min("place").alias("place")).select("place", "n"), "place").checkpoint()
 
 
 def pairs_of_few(met: DataFrame, least: float) -> DataFrame:

@@ -383,3 +383,20 @@ def test_texts_with_a_long_common_passage_are_compared_once(spark, monkeypatch):
     assert places.groupBy("place").count().where("count > 4").agg(F.sum("count")).first()[0] > 1000 and crowded.count() <= 120
     apart = near_dedup.links_in_blocks(crowded, named, 0.8)
     assert near_dedup.connected_components(apart, "a", "b").count() == sum(expected.count(c) > 1 and 1 for c in expected)
+
+
+def test_texts_of_one_passage_meet_in_few_places(spark):
+    """Each text has a few words of its own and as many runs of the passage as its length adds, so hardly two places have the same texts."""
+    rng = random.Random(14)
+    passage = sentence(rng, 200, 5000)
+    rows = [(i, f"{sentence(rng, i + 1, 10**6)} {passage}") for i in range(40)]
+    texts = docs(spark, rows).select(F.unhex(F.md5(F.col("text").cast("binary"))).alias("id"), "text")
+    named = texts.join(near_dedup.sketched_texts(texts).select("id", "name"), "id").checkpoint()
+    places = near_dedup.rare_places(named, 0.8).checkpoint()
+    met = near_dedup.meetings(places, named.select("name", F.col("id").alias("component")))
+
+    def pairs(rows):
+        return {tuple(p) for p in rows.alias("a").join(rows.alias("b"), "place").where("a.name < b.name").select("a.name", "b.name").distinct().collect()}
+
+    assert pairs(met) == pairs(places) and len(pairs(places)) > 500
+    assert places.count() > 2000 and met.count() <= 200
